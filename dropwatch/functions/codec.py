@@ -1,4 +1,4 @@
-"""JSON codec for file records and events, as column expressions.
+"""JSON codec for file records and events.
 
 Decoding is strict in the way an object decoder bound to a fixed record class
 is strict: unknown or wrongly cased field names, objects or arrays where text
@@ -8,215 +8,244 @@ truncated toward zero for an integer field, and a string holding a plain
 integer is accepted for one.  Text after the first object is ignored and a
 repeated field keeps its last value.
 
-Everything here is built from Spark's own JSON and variant functions, so the
-work stays in the JVM and inside whole-stage code generation where Spark
-allows it.  Plain ``from_json`` is too lenient for this (it accepts unknown
-fields, empty text and objects in string fields), so each value is parsed
-once into variant fields, which keep the JSON type of every field, and its
+Everything is built from Spark's own JSON and variant functions, so the work
+stays in the JVM.  Plain ``from_json`` is too lenient on its own (it accepts
+unknown fields, empty text and objects in string fields), so a value is
+parsed once into variant fields, which keep each field's JSON type, and its
 top-level field names are read with ``json_object_keys``.
+
+Decoding runs in three steps -- parse, inspect the field types, decide -- and
+the first two are materialized as columns, so each expensive parse runs once
+per value.  They are produced by a one-row ``inline`` generator: a filter on
+the decoded result (the usual next step) then stays above them instead of
+being rewritten into a condition that repeats every parse.  Nested file lists
+are decoded the same way inside ``transform``.  The expressions are written
+as SQL text, which Spark parses in one call per step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import FILE_FIELDS, FILE_TYPE
+from ..schemas import EVENT_TYPE, FILE_FIELDS, FILE_TYPE
 
-# Options shared by every parse: no single quotes and no NaN/Infinity, which
-# a default strict JSON decoder refuses, plus a column that marks broken text.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowComments": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
+FILE_DDL = FILE_TYPE.simpleString()
+EVENT_DDL = EVENT_TYPE.simpleString()
 
+# Options of every parse: no single quotes, unquoted names, comments or
+# NaN/Infinity, which a default strict JSON decoder refuses, plus a column
+# that marks broken text.
+_PARSE_OPTIONS = (
+    "map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', "
+    "'allowNonNumericNumbers', 'false', 'allowUnquotedFieldNames', 'false', "
+    "'allowComments', 'false', 'columnNameOfCorruptRecord', '_corrupt')"
+)
 _FILE_VARIANT_SCHEMA = ", ".join(f"{f} variant" for f in FILE_FIELDS) + ", _corrupt string"
-_EVENT_VARIANT_SCHEMA = "name variant, eventType variant, filelist variant, _corrupt string"
-
 _EVENT_FIELDS = ("name", "eventType", "filelist")
-_FILE_DDL = FILE_TYPE.simpleString()
+_EVENT_VARIANT_SCHEMA = "name variant, eventType variant, filelist variant, _corrupt string"
 _FILELIST_FIELDS = ("size", "file")
 
-# JSON white space: space, tab, line feed and carriage return.
-_JSON_WS_TRIM = r"^[ \t\r\n]+|[ \t\r\n]+$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-_INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# JSON white space: space, tab, carriage return and line feed.
+_JSON_WS = "' \\t\\r\\n'"
+_PLAIN_INTEGER = "'^[+-]?[0-9]+$'"
+_INTEGER_VARIANT_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
-def bytes_to_text(value: Column) -> Column:
-    """UTF-8 text of a binary column; null when the bytes are not valid UTF-8."""
-    text = value.cast("string")
-    return F.when(_is_valid_utf8(text), text)
+def _names(names: tuple[str, ...]) -> str:
+    return "array(" + ", ".join(f"'{n}'" for n in names) + ")"
 
 
-def _is_valid_utf8(text: Column) -> Column:
-    return F.call_function("is_valid_utf8", text)
+def materialize(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add the SQL expression ``sql`` as column ``name``, computed once per row.
 
+    The column comes out of a one-row generator, which keeps the optimizer
+    from inlining the expression into later filters.
+    """
+    return df.selectExpr("*", f"inline(array(named_struct('{name}', {sql})))")
 
-def _variant_type(v: Column) -> Column:
-    return F.call_function("schema_of_variant", v)
 
+# ---------------------------------------------------------------- stage 1
+def _text_state(t: str) -> str:
+    """'none' for null or the text null, 'bad' for invalid UTF-8, else 'parse'."""
+    return (
+        f"CASE WHEN {t} IS NULL THEN 'none' WHEN NOT is_valid_utf8({t}) THEN 'bad' "
+        f"WHEN btrim({t}, {_JSON_WS}) = 'null' THEN 'none' ELSE 'parse' END"
+    )
 
-def _is_absent(v: Column) -> Column:
-    """A field that was missing or JSON null."""
-    return v.isNull() | (_variant_type(v) == F.lit("VOID"))
 
+def _parse_text(t: str, schema: str) -> str:
+    """``struct<state, lead, p, keys>``: the one parse of a value."""
+    return (
+        f"named_struct('state', {_text_state(t)}, "
+        f"'lead', startswith(btrim({t}, {_JSON_WS}), '{{'), "
+        f"'p', from_json({t}, '{schema}', {_PARSE_OPTIONS}), "
+        f"'keys', json_object_keys({t}))"
+    )
 
-def _is_container(v: Column) -> Column:
-    t = _variant_type(v)
-    return t.startswith("OBJECT") | t.startswith("ARRAY")
 
+# ---------------------------------------------------------------- stage 2
+def _inspect(v: str) -> str:
+    """``struct<t, s>``: the JSON type of a variant field and its text."""
+    return f"named_struct('t', schema_of_variant({v}), 's', cast({v} as string))"
 
-def _text_field(v: Column) -> tuple[Column, Column]:
-    """(ok, value) of a text field: strings, numbers and booleans as text."""
-    ok = _is_absent(v) | ~_is_container(v)
-    return ok, F.when(ok, v.cast("string"))
 
+def _inspect_fields(variants: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{n}', {_inspect(v)}" for n, v in variants.items()) + ")"
 
-def _integer_field(v: Column, width: str) -> tuple[Column, Column]:
-    """(ok, value) of an integer field of the given width ('bigint' or 'int').
 
-    Accepts a JSON integer within the width, a number whose fraction is
-    truncated toward zero, or a string holding a plain integer.
-    """
-    t = _variant_type(v)
-    text = v.cast("string")
-    as_decimal = text.try_cast("decimal(38,18)")
-    as_double = text.try_cast("double")
-    value = (
-        F.when(_is_absent(v), F.lit(None))
-        .when(t.isin(*_INTEGER_VARIANT_TYPES), text.try_cast(width))
-        .when(t.startswith("DECIMAL"), as_decimal.try_cast(width))
-        .when(t.isin("DOUBLE", "FLOAT"), as_double.try_cast(width))
-        .when((t == F.lit("STRING")) & text.rlike(_PLAIN_INTEGER), text.try_cast(width))
-    )
-    ok = _is_absent(v) | value.isNotNull()
-    return ok, value
+# ---------------------------------------------------------------- stage 3
+def _absent(f: str) -> str:
+    """A field that was missing or JSON null."""
+    return f"({f}.t IS NULL OR {f}.t = 'VOID')"
+
+
+def _text_ok(f: str) -> str:
+    return f"({_absent(f)} OR NOT (startswith({f}.t, 'OBJECT') OR startswith({f}.t, 'ARRAY')))"
+
+
+def _text_value(f: str) -> str:
+    """Strings, numbers and booleans as text; objects and arrays fail."""
+    return f"CASE WHEN {_text_ok(f)} THEN {f}.s END"
 
 
-def _object_check(text: Column, corrupt: Column, allowed: tuple[str, ...]) -> Column:
-    """The text starts with one well-formed JSON object whose names are allowed."""
-    trimmed = F.regexp_replace(text, _JSON_WS_TRIM, "")
-    keys = F.json_object_keys(text)
-    allowed_lit = F.array(*[F.lit(a) for a in allowed])
+def _integer_value(f: str, width: str) -> str:
+    """A JSON integer within ``width``, a number truncated toward zero, or a
+    string holding a plain integer; anything else is null."""
     return (
-        trimmed.startswith("{")
-        & corrupt.isNull()
-        & keys.isNotNull()
-        & F.forall(keys, lambda k: F.array_contains(allowed_lit, k))
+        f"CASE WHEN {_absent(f)} THEN CAST(NULL AS {width}) "
+        f"WHEN {f}.t IN {_INTEGER_VARIANT_TYPES} THEN try_cast({f}.s AS {width}) "
+        f"WHEN startswith({f}.t, 'DECIMAL') THEN try_cast(try_cast({f}.s AS decimal(38,18)) AS {width}) "
+        f"WHEN {f}.t IN ('DOUBLE', 'FLOAT') THEN try_cast(try_cast({f}.s AS double) AS {width}) "
+        f"WHEN {f}.t = 'STRING' AND {f}.s RLIKE {_PLAIN_INTEGER} THEN try_cast({f}.s AS {width}) END"
     )
 
 
-def is_null_text(text: Column) -> Column:
-    """The JSON text ``null``, which decodes to no record."""
-    return F.regexp_replace(text, _JSON_WS_TRIM, "") == F.lit("null")
+def _integer_ok(f: str, width: str) -> str:
+    return f"({_absent(f)} OR ({_integer_value(f, width)}) IS NOT NULL)"
 
 
-def decode_file_text(text: Column) -> Column:
-    """Decode JSON text into ``struct<ok, record>``.
-
-    ``ok`` is false for text that a strict decoder rejects; ``record`` holds
-    the five fields of a file record when ``ok``.  Null text and the text
-    ``null`` give a null struct: there is no record to decode.
-    """
-    parsed = F.from_json(text, _FILE_VARIANT_SCHEMA, _PARSE_OPTIONS)
-    checks = [_object_check(text, parsed["_corrupt"], FILE_FIELDS)]
+def _file_decision(shape_ok: str, keys: str, fields: str) -> str:
+    """``struct<ok, record>`` from a parsed object's shape, names and fields."""
+    checks = [shape_ok, f"{keys} IS NOT NULL", f"forall({keys}, k -> array_contains({_names(FILE_FIELDS)}, k))"]
     values = []
     for name in FILE_FIELDS:
-        field = parsed[name]
+        f = f"{fields}.{name}"
         if name == "size":
-            ok, value = _integer_field(field, "bigint")
+            checks.append(_integer_ok(f, "bigint"))
+            values.append(f"'{name}', {_integer_value(f, 'bigint')}")
         else:
-            ok, value = _text_field(field)
-        checks.append(ok)
-        values.append(value.alias(name))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    ok = F.coalesce(ok, F.lit(False))
-    record = F.when(ok, F.struct(*values))
-    return F.when(text.isNull() | is_null_text(text), F.lit(None)).otherwise(
-        F.struct(ok.alias("ok"), record.alias("record"))
-    )
+            checks.append(_text_ok(f))
+            values.append(f"'{name}', {_text_value(f)}")
+    ok = "coalesce(" + " AND ".join(checks) + ", false)"
+    return f"named_struct('ok', {ok}, 'record', CASE WHEN {ok} THEN named_struct({', '.join(values)}) END)"
 
 
-def decode_file_value(value: Column) -> Column:
-    """Decode a binary log value; invalid UTF-8 is a reject, not a null."""
-    text = value.cast("string")
-    rejected = F.struct(F.lit(False).alias("ok"), F.lit(None).cast(_FILE_DDL).alias("record"))
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(~_is_valid_utf8(text), rejected)
-        .otherwise(decode_file_text(text))
-    )
+def _outcome(state: str, decided: str, rejected: str) -> str:
+    return f"CASE WHEN {state} = 'none' THEN NULL WHEN {state} = 'bad' THEN {rejected} ELSE {decided} END"
+
+
+# ---------------------------------------------------------------- records
+def with_decoded_file(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add column ``out`` = ``struct<ok, record>`` decoding binary column ``value``.
+
+    ``out`` is null when the value is null or the JSON text ``null`` (there
+    is no record); ``ok`` is false when a strict decoder rejects the value.
+    """
+    s1, s2 = f"_{out}_parse", f"_{out}_fields"
+    text = f"cast(`{value}` as string)"
+    staged = materialize(df, s1, _parse_text(text, _FILE_VARIANT_SCHEMA))
+    staged = materialize(staged, s2, _inspect_fields({f: f"{s1}.p.{f}" for f in FILE_FIELDS}))
+    decided = _file_decision(f"({s1}.lead AND {s1}.p._corrupt IS NULL)", f"{s1}.keys", s2)
+    rejected = f"named_struct('ok', false, 'record', CAST(NULL AS {FILE_DDL}))"
+    return staged.withColumn(out, F.expr(_outcome(f"{s1}.state", decided, rejected))).drop(s1, s2)
 
 
 def encode_file(record: Column) -> Column:
     """Compact JSON of a file record, fields in declared order, nulls written."""
-    return F.when(
-        record.isNotNull(),
-        F.to_json(
-            F.struct(*[record[f].alias(f) for f in FILE_FIELDS]),
-            {"ignoreNullFields": "false"},
-        ),
+    return F.to_json(record.cast(FILE_DDL), {"ignoreNullFields": "false"})
+
+
+# ---------------------------------------------------------------- events
+def _decided_elements(elements: str) -> str:
+    """Per element of an ``array<variant>`` of file objects: ``struct<ok, record>``.
+
+    A JSON null element stays a null entry.
+    """
+    as_maps = (
+        f"transform({elements}, e -> named_struct('is_null', is_variant_null(e), "
+        f"'m', try_variant_get(e, '$', 'map<string,variant>')))"
     )
+    fields = _inspect_fields({f: f"try_element_at(x.m, '{f}')" for f in FILE_FIELDS})
+    inspected = (
+        f"transform({as_maps}, x -> named_struct('is_null', x.is_null, 'shape_ok', x.m IS NOT NULL, "
+        f"'keys', map_keys(x.m), 'fields', {fields}))"
+    )
+    null_entry = f"named_struct('ok', true, 'record', CAST(NULL AS {FILE_DDL}))"
+    decision = _file_decision("y.shape_ok", "y.keys", "y.fields")
+    return f"transform({inspected}, y -> CASE WHEN y.is_null THEN {null_entry} ELSE {decision} END)"
 
 
-def decode_event_value(value: Column) -> Column:
-    """Decode a binary event value into ``struct<ok, event, list_present>``.
+def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add column ``out`` = ``struct<ok, event, list_present>`` decoding ``value``.
 
-    ``event`` is ``struct<name, eventType, filelist: struct<size, file>>``
-    with defaults filled: a missing or null ``filelist`` gives a null size and
-    an empty list, a missing or null ``file`` an empty list.  ``size`` is kept
-    as given.  ``list_present`` tells whether both ``filelist`` and ``file``
-    were present and not null in the text.
+    ``event`` is ``struct<name, eventType, filelist: struct<size, file>>`` with
+    defaults filled: a missing or null ``filelist`` gives a null size and an
+    empty list, a missing or null ``file`` an empty list; ``size`` is kept as
+    given.  ``list_present`` is true when both ``filelist`` and ``file`` were
+    present and not null.  ``out`` is null for a null value or the text
+    ``null``.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _EVENT_VARIANT_SCHEMA, _PARSE_OPTIONS)
-    top_ok = _object_check(text, parsed["_corrupt"], _EVENT_FIELDS)
-    name_ok, name = _text_field(parsed["name"])
-    type_ok, event_type = _text_field(parsed["eventType"])
-
-    fl = parsed["filelist"]
-    fl_absent = _is_absent(fl)
-    fl_is_object = _variant_type(fl).startswith("OBJECT")
-    fl_keys = F.json_object_keys(F.to_json(fl))
-    allowed = F.array(*[F.lit(a) for a in _FILELIST_FIELDS])
-    fl_ok = fl_absent | (fl_is_object & F.forall(fl_keys, lambda k: F.array_contains(allowed, k)))
-
-    size_v = F.try_variant_get(fl, "$.size", "variant")
-    size_ok, list_size = _integer_field(size_v, "int")
-
-    file_v = F.try_variant_get(fl, "$.file", "variant")
-    file_absent = _is_absent(file_v)
-    file_is_array = _variant_type(file_v).startswith("ARRAY")
-    elements = F.try_variant_get(file_v, "$", "array<variant>")
-    decoded = F.transform(elements, lambda e: decode_file_text(F.to_json(e)))
-    elements_ok = F.forall(decoded, lambda d: d.isNull() | d["ok"])
-    files = F.transform(decoded, lambda d: d["record"])
-    file_ok = file_absent | (file_is_array & elements_ok)
-
-    ok = top_ok & name_ok & type_ok & fl_ok & (fl_absent | (size_ok & file_ok))
-    ok = F.coalesce(ok, F.lit(False))
-    empty_files = F.array().cast(f"array<{_FILE_DDL}>")
-    filelist = F.struct(
-        F.when(fl_absent, F.lit(None).cast("int")).otherwise(list_size).alias("size"),
-        F.when(fl_absent | file_absent, empty_files).otherwise(files).alias("file"),
+    s1, s2, s3 = f"_{out}_parse", f"_{out}_fields", f"_{out}_list"
+    text = f"cast(`{value}` as string)"
+    fl_v = f"{s1}.p.filelist"
+    staged = materialize(df, s1, _parse_text(text, _EVENT_VARIANT_SCHEMA))
+    staged = materialize(
+        staged,
+        s2,
+        f"named_struct('top', {_inspect_fields({f: f'{s1}.p.{f}' for f in ('name', 'eventType')})}, "
+        f"'fl_absent', ({fl_v} IS NULL OR is_variant_null({fl_v})), "
+        f"'fl', try_variant_get({fl_v}, '$', 'map<string,variant>'))",
+    )
+    file_v = f"try_element_at({s2}.fl, 'file')"
+    elements = f"try_variant_get({file_v}, '$', 'array<variant>')"
+    staged = materialize(
+        staged,
+        s3,
+        f"named_struct('size', {_inspect(f'try_element_at({s2}.fl, {chr(39)}size{chr(39)})')}, "
+        f"'file_absent', ({file_v} IS NULL OR is_variant_null({file_v})), "
+        f"'file_is_array', {elements} IS NOT NULL, "
+        f"'decided', {_decided_elements(elements)})",
     )
-    event = F.struct(name.alias("name"), event_type.alias("eventType"), filelist.alias("filelist"))
-    valid_utf8 = _is_valid_utf8(text)
-    ok = valid_utf8 & ok
-    return F.when(value.isNull() | (valid_utf8 & is_null_text(text)), F.lit(None)).otherwise(
-        F.struct(
-            ok.alias("ok"),
-            F.when(ok, event).alias("event"),
-            F.when(ok, ~fl_absent & ~file_absent).alias("list_present"),
-        )
+    fl_absent = f"{s2}.fl_absent"
+    no_list = f"({fl_absent} OR {s3}.file_absent)"
+    checks = [
+        f"{s1}.lead",
+        f"{s1}.p._corrupt IS NULL",
+        f"{s1}.keys IS NOT NULL",
+        f"forall({s1}.keys, k -> array_contains({_names(_EVENT_FIELDS)}, k))",
+        _text_ok(f"{s2}.top.name"),
+        _text_ok(f"{s2}.top.eventType"),
+        f"({fl_absent} OR ({s2}.fl IS NOT NULL AND forall(map_keys({s2}.fl), k -> array_contains({_names(_FILELIST_FIELDS)}, k))))",
+        f"({fl_absent} OR ({_integer_ok(f'{s3}.size', 'int')} AND ({s3}.file_absent OR "
+        f"({s3}.file_is_array AND forall({s3}.decided, d -> d.ok)))))",
+    ]
+    ok = "coalesce(" + " AND ".join(checks) + ", false)"
+    event = (
+        f"named_struct('name', {_text_value(f'{s2}.top.name')}, "
+        f"'eventType', {_text_value(f'{s2}.top.eventType')}, "
+        f"'filelist', named_struct("
+        f"'size', CASE WHEN {fl_absent} THEN CAST(NULL AS int) ELSE {_integer_value(f'{s3}.size', 'int')} END, "
+        f"'file', CASE WHEN {no_list} THEN CAST(array() AS array<{FILE_DDL}>) "
+        f"ELSE transform({s3}.decided, d -> d.record) END))"
     )
+    decided = (
+        f"named_struct('ok', {ok}, 'event', CASE WHEN {ok} THEN {event} END, "
+        f"'list_present', CASE WHEN {ok} THEN NOT {no_list} END)"
+    )
+    rejected = f"named_struct('ok', false, 'event', CAST(NULL AS {EVENT_DDL}), 'list_present', CAST(NULL AS boolean))"
+    result = _outcome(f"{s1}.state", decided, rejected)
+    return staged.withColumn(out, F.expr(result)).drop(s1, s2, s3)
 
 
 def encode_event(event: Column) -> Column:
@@ -225,21 +254,4 @@ def encode_event(event: Column) -> Column:
     Nulls are written and an empty list is ``[]``; the same text is the
     output-log value and the HTTP body.
     """
-    fl = event["filelist"]
-    return F.when(
-        event.isNotNull(),
-        F.to_json(
-            F.struct(
-                event["name"].alias("name"),
-                event["eventType"].alias("eventType"),
-                F.struct(
-                    fl["size"].alias("size"),
-                    F.transform(
-                        fl["file"],
-                        lambda r: F.struct(*[r[f].alias(f) for f in FILE_FIELDS]),
-                    ).alias("file"),
-                ).alias("filelist"),
-            ),
-            {"ignoreNullFields": "false"},
-        ),
-    )
+    return F.to_json(event.cast(EVENT_DDL), {"ignoreNullFields": "false"})

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -35,12 +38,12 @@ def duration_micros(duration: str) -> int:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, zone-free."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The timestamp_ntz ``micros`` microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
 def window_start_micros(ts: Column, width: str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codec import decode_file_value
+from ..functions.codec import with_decoded_file
 from ..functions.text import key_text
 
 POSITION = ("topic", "partition", "offset")
@@ -37,15 +37,14 @@ def distinct_positions(log: DataFrame) -> DataFrame:
 
 def with_decoded(log: DataFrame) -> DataFrame:
     """Add ``key_text``, ``reason``, ``valid`` and the decoded ``file`` struct."""
-    decoded = decode_file_value(F.col("value"))
     reason: Column = (
         F.when(F.col("key").isNull(), F.lit(REASON_NULL_KEY))
         .when(F.col("_decoded").isNull(), F.lit(REASON_NULL_VALUE))
         .when(~F.col("_decoded.ok"), F.lit(REASON_BAD_VALUE))
     )
     return (
-        log.withColumn("key_text", key_text(F.col("key")))
-        .withColumn("_decoded", decoded)
+        with_decoded_file(log, "value", "_decoded")
+        .withColumn("key_text", key_text(F.col("key")))
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("file", F.when(F.col("valid"), F.col("_decoded.record")))
@@ -89,8 +88,7 @@ def decoded_files(log: DataFrame) -> DataFrame:
     Records with a null key are included: decoding does not depend on the key.
     """
     return (
-        distinct_positions(log)
-        .withColumn("_d", decode_file_value(F.col("value")))
+        with_decoded_file(distinct_positions(log), "value", "_d")
         .where(F.col("_d.ok"))
         .select(
             "partition",
@@ -103,10 +101,8 @@ def decoded_files(log: DataFrame) -> DataFrame:
 
 def decode_rejects(log: DataFrame) -> DataFrame:
     """Positions whose value is present but cannot be decoded, with raw bytes."""
-    decoded = decode_file_value(F.col("value"))
     return (
-        distinct_positions(log)
-        .withColumn("_d", decoded)
+        with_decoded_file(distinct_positions(log), "value", "_d")
         .where(F.col("_d").isNotNull() & ~F.col("_d.ok"))
         .select("partition", "offset", key_text(F.col("key")).alias("key_text"), F.col("value").alias("raw"))
     )
