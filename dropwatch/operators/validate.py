@@ -82,8 +82,8 @@ def flat_file_columns(prefix: str = "file") -> list[Column]:
     ]
 
 
-def decoded_files(log: DataFrame) -> DataFrame:
-    """Decoded file records, one per position whose value decodes.
+def decoded_records(log: DataFrame) -> DataFrame:
+    """Positions whose value decodes, with envelope columns and the ``record``.
 
     Records with a null key are included: decoding does not depend on the key.
     """
@@ -91,14 +91,21 @@ def decoded_files(log: DataFrame) -> DataFrame:
         with_decoded_file(distinct_positions(log), "value", "_d")
         .where(F.col("_d.ok"))
         .select(
+            "topic",
             "partition",
             "offset",
+            "timestamp",
             key_text(F.col("key")).alias("key_text"),
-            *flat_file_columns("_d.record"),
+            F.col("_d.record").alias("record"),
         )
     )
 
 
+def decoded_files(log: DataFrame) -> DataFrame:
+    """Decoded file records as flat columns, one per position whose value decodes."""
+    return decoded_records(log).select("partition", "offset", "key_text", *flat_file_columns("record"))
+
+
 def decode_rejects(log: DataFrame) -> DataFrame:
     """Positions whose value is present but cannot be decoded, with raw bytes."""
     return (

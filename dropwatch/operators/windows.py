@@ -11,20 +11,18 @@ Semantics, for a window width ``W`` and a grace period ``G``:
 * a window is *closed*, and its event final, when ``window_end + G <= as_of``,
   ``as_of`` being the largest timestamp of any valid record.
 
-The per-partition running maximum is the only ordered computation.  Running
-it as one window partitioned by log partition would put a whole partition on
-one task, and one partition can hold a large share of the log.  Instead the
-offsets are cut into fixed-size buckets: the running maximum is taken inside
-each ``(partition, bucket)`` and combined with the maximum of all earlier
-buckets of the partition, read from a summary of one row per bucket.
+The per-partition running maximum is the only ordered computation; it runs on
+fixed-size offset ranges (see :mod:`.ordered`), so one large log partition is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timing import add_duration, diff_millis, window_start
+from .ordered import running_max
 
 DEFAULT_WIDTH = "1 minute"
 DEFAULT_GRACE = "1 minute"
@@ -47,27 +45,13 @@ def with_stream_time(
 
     ``valid`` must hold one row per log position (copies removed).
     """
-    bucket = F.floor(F.col("offset") / F.lit(bucket_offsets))
-    with_bucket = valid.withColumn("_bucket", bucket)
-    in_bucket = (
-        Window.partitionBy("partition", "_bucket")
-        .orderBy("offset")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    earlier_buckets = (
-        Window.partitionBy("partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    summary = (
-        with_bucket.groupBy("partition", "_bucket")
-        .agg(F.max("timestamp").alias("_bucket_max"))
-        .withColumn("_before", F.max("_bucket_max").over(earlier_buckets))
-        .select("partition", "_bucket", "_before")
-    )
-    return (
-        with_bucket.withColumn("_in_bucket", F.max("timestamp").over(in_bucket))
-        .join(summary, ["partition", "_bucket"], "left")
-        .withColumn("stream_time", F.greatest("_in_bucket", "_before"))
-        .drop("_bucket", "_in_bucket", "_before")
+    return running_max(
+        valid,
+        by=["partition"],
+        order=["offset"],
+        value="timestamp",
+        bucket=F.floor(F.col("offset") / F.lit(bucket_offsets)),
+        out="stream_time",
     )
 
 
