@@ -10,3 +10,19 @@ Structured Streaming jobs over a live log.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's code with Python tasks instead of importing it there.
+
+    Executors then need no installed copy: functions and classes used by
+    ``mapInPandas`` and stateful stream operators travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
