@@ -64,3 +64,37 @@ def running_max(
         .withColumn(out, F.greatest("_rm_within", "_rm_before"))
         .drop("_rm_bucket", "_rm_value", "_rm_within", "_rm_before")
     )
+
+
+def previous_value(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    value: str,
+    bucket: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row just before in ``order`` within the group.
+
+    ``order`` must be unique within a group and ``bucket`` must not decrease
+    along it.  Inside a bucket this is ``lag``; the first row of a bucket
+    takes the last value of the nearest earlier non-empty bucket, read from a
+    summary with one row per bucket.
+    """
+    by = list(by)
+    with_bucket = df.withColumn("_pv_bucket", bucket)
+    inside = Window.partitionBy(*by, "_pv_bucket").orderBy(order)
+    earlier = Window.partitionBy(*by).orderBy("_pv_bucket")
+    summary = (
+        with_bucket.groupBy(*by, "_pv_bucket")
+        .agg(F.max_by(value, order).alias("_pv_last"))
+        .withColumn("_pv_before", F.lag("_pv_last").over(earlier))
+        .select(*by, "_pv_bucket", "_pv_before")
+    )
+    return (
+        with_bucket.withColumn("_pv_rank", F.row_number().over(inside))
+        .withColumn("_pv_within", F.lag(value).over(inside))
+        .join(summary, [*by, "_pv_bucket"], "left")
+        .withColumn(out, F.when(F.col("_pv_rank") == 1, F.col("_pv_before")).otherwise(F.col("_pv_within")))
+        .drop("_pv_bucket", "_pv_rank", "_pv_within", "_pv_before")
+    )
