@@ -14,9 +14,8 @@ unknown fields, empty text and objects in string fields), so a value is
 parsed once into variant fields, which keep each field's JSON type, and its
 top-level field names are read with ``json_object_keys``.
 
-Decoding runs in three steps -- parse, inspect the field types, decide -- and
-the first two are materialized as columns, so each expensive parse runs once
-per value.  They are produced by a one-row ``inline`` generator: a filter on
+Decoding parses a value once and materializes the result as a column, so
+the parse runs once per value whatever later steps refer to it.  They are produced by a one-row ``inline`` generator: a filter on
 the decoded result (the usual next step) then stays above them instead of
 being rewritten into a condition that repeats every parse.  Nested file lists
 are decoded the same way inside ``transform``.  The expressions are written
@@ -65,26 +64,7 @@ def materialize(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(named_struct('{name}', {sql})))")
 
 
-# ---------------------------------------------------------------- stage 1
-def _text_state(t: str) -> str:
-    """'none' for null or the text null, 'bad' for invalid UTF-8, else 'parse'."""
-    return (
-        f"CASE WHEN {t} IS NULL THEN 'none' WHEN NOT is_valid_utf8({t}) THEN 'bad' "
-        f"WHEN btrim({t}, {_JSON_WS}) = 'null' THEN 'none' ELSE 'parse' END"
-    )
-
-
-def _parse_text(t: str, schema: str) -> str:
-    """``struct<state, lead, p, keys>``: the one parse of a value."""
-    return (
-        f"named_struct('state', {_text_state(t)}, "
-        f"'lead', startswith(btrim({t}, {_JSON_WS}), '{{'), "
-        f"'p', from_json({t}, '{schema}', {_PARSE_OPTIONS}), "
-        f"'keys', json_object_keys({t}))"
-    )
-
-
-# ---------------------------------------------------------------- stage 2
+# ------------------------------------------------- variant fields (events)
 def _inspect(v: str) -> str:
     """``struct<t, s>``: the JSON type of a variant field and its text."""
     return f"named_struct('t', schema_of_variant({v}), 's', cast({v} as string))"
@@ -94,7 +74,6 @@ def _inspect_fields(variants: dict[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{n}', {_inspect(v)}" for n, v in variants.items()) + ")"
 
 
-# ---------------------------------------------------------------- stage 3
 def _absent(f: str) -> str:
     """A field that was missing or JSON null."""
     return f"({f}.t IS NULL OR {f}.t = 'VOID')"
@@ -141,24 +120,88 @@ def _file_decision(shape_ok: str, keys: str, fields: str) -> str:
     return f"named_struct('ok', {ok}, 'record', CASE WHEN {ok} THEN named_struct({', '.join(values)}) END)"
 
 
+# ---------------------------------------------------------------- records
+_FILE_TEXT_SCHEMA = ", ".join(f"{f} string" for f in FILE_FIELDS) + ", _corrupt string"
+
+
+def _text_state(t: str) -> str:
+    """'none' for null or the text null, 'bad' for invalid UTF-8, else 'parse'."""
+    return (
+        f"CASE WHEN {t} IS NULL THEN 'none' WHEN NOT is_valid_utf8({t}) THEN 'bad' "
+        f"WHEN btrim({t}, {_JSON_WS}) = 'null' THEN 'none' ELSE 'parse' END"
+    )
+
+
+def _parse_text(t: str, schema: str) -> str:
+    """``struct<state, lead, p, keys>``: the one parse of a value."""
+    return (
+        f"named_struct('state', {_text_state(t)}, "
+        f"'lead', startswith(btrim({t}, {_JSON_WS}), '{{'), "
+        f"'p', from_json({t}, '{schema}', {_PARSE_OPTIONS}), "
+        f"'keys', json_object_keys({t}))"
+    )
+
+
+def _record_decision(t: str, s1: str) -> tuple[str, str]:
+    """(ok, record) expressions of a file record parsed as text fields.
+
+    A text parse turns an object or array into its JSON text and a quoted
+    number into the same text as a bare one.  The JSON type is looked up in a
+    second, variant parse only where that matters: a text field starting with
+    ``{`` or ``[``, or a size that is not a plain integer.  That parse sits
+    inside the ``CASE`` branches, so clean records never run it.
+    """
+    typed = f"from_json({t}, '{_FILE_VARIANT_SCHEMA}', {_PARSE_OPTIONS})"
+    checks = [
+        f"{s1}.lead",
+        f"{s1}.p._corrupt IS NULL",
+        f"{s1}.keys IS NOT NULL",
+        f"size(array_except({s1}.keys, {_names(FILE_FIELDS)})) = 0",
+    ]
+    values = []
+    for name in FILE_FIELDS:
+        v = f"{s1}.p.{name}"
+        vtype = f"schema_of_variant({typed}.{name})"
+        if name == "size":
+            value = (
+                f"CASE WHEN {v} IS NULL THEN CAST(NULL AS bigint) "
+                f"WHEN {v} RLIKE {_PLAIN_INTEGER} THEN try_cast({v} AS bigint) "
+                f"ELSE CASE WHEN startswith({vtype}, 'DECIMAL') "
+                f"THEN try_cast(try_cast({v} AS decimal(38,18)) AS bigint) "
+                f"WHEN {vtype} IN ('DOUBLE', 'FLOAT') THEN try_cast(try_cast({v} AS double) AS bigint) END END"
+            )
+            checks.append(f"({v} IS NULL OR ({value}) IS NOT NULL)")
+        else:
+            container = (
+                f"((startswith({v}, '{{') OR startswith({v}, '[')) "
+                f"AND coalesce({vtype} != 'STRING', true))"
+            )
+            checks.append(f"({v} IS NULL OR NOT {container})")
+            value = v
+        values.append(f"'{name}', {value}")
+    ok = "coalesce(" + " AND ".join(checks) + ", false)"
+    return ok, f"named_struct({', '.join(values)})"
+
+
 def _outcome(state: str, decided: str, rejected: str) -> str:
     return f"CASE WHEN {state} = 'none' THEN NULL WHEN {state} = 'bad' THEN {rejected} ELSE {decided} END"
 
 
-# ---------------------------------------------------------------- records
 def with_decoded_file(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add column ``out`` = ``struct<ok, record>`` decoding binary column ``value``.
 
     ``out`` is null when the value is null or the JSON text ``null`` (there
     is no record); ``ok`` is false when a strict decoder rejects the value.
     """
-    s1, s2 = f"_{out}_parse", f"_{out}_fields"
+    s1, s2 = f"_{out}_parse", f"_{out}_ok"
     text = f"cast(`{value}` as string)"
-    staged = materialize(df, s1, _parse_text(text, _FILE_VARIANT_SCHEMA))
-    staged = materialize(staged, s2, _inspect_fields({f: f"{s1}.p.{f}" for f in FILE_FIELDS}))
-    decided = _file_decision(f"({s1}.lead AND {s1}.p._corrupt IS NULL)", f"{s1}.keys", s2)
+    staged = materialize(df, s1, _parse_text(text, _FILE_TEXT_SCHEMA))
+    ok, record = _record_decision(text, s1)
+    staged = staged.withColumn(s2, F.expr(ok))
+    decided = f"named_struct('ok', {s2}, 'record', CASE WHEN {s2} THEN {record} END)"
     rejected = f"named_struct('ok', false, 'record', CAST(NULL AS {FILE_DDL}))"
-    return staged.withColumn(out, F.expr(_outcome(f"{s1}.state", decided, rejected))).drop(s1, s2)
+    result = _outcome(f"{s1}.state", decided, rejected)
+    return staged.withColumn(out, F.expr(result)).drop(s1, s2)
 
 
 def encode_file(record: Column) -> Column:

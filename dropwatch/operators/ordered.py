@@ -51,7 +51,13 @@ def running_max(
         spec = spec.rowsBetween(Window.unboundedPreceding, end)
     earlier = Window.partitionBy(*by).orderBy("_rm_bucket").rowsBetween(Window.unboundedPreceding, -1)
 
-    with_bucket = df.withColumn("_rm_bucket", bucket).withColumn("_rm_value", value_col)
+    # One exchange feeds both the bucketed window and the bucket summary, so
+    # Spark computes the input once and reuses the shuffle for the summary.
+    with_bucket = (
+        df.withColumn("_rm_bucket", bucket)
+        .withColumn("_rm_value", value_col)
+        .repartition(*by, "_rm_bucket")
+    )
     summary = (
         with_bucket.groupBy(*by, "_rm_bucket")
         .agg(F.max("_rm_value").alias("_rm_bucket_max"))
@@ -82,7 +88,7 @@ def previous_value(
     summary with one row per bucket.
     """
     by = list(by)
-    with_bucket = df.withColumn("_pv_bucket", bucket)
+    with_bucket = df.withColumn("_pv_bucket", bucket).repartition(*by, "_pv_bucket")
     inside = Window.partitionBy(*by, "_pv_bucket").orderBy(order)
     earlier = Window.partitionBy(*by).orderBy("_pv_bucket")
     summary = (

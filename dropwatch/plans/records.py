@@ -26,6 +26,7 @@ from ..operators.windows import (
     with_window,
 )
 from ..sources.tables import read_path_rules, read_record_log
+from ..workspace import stage_table
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +122,13 @@ def classify_by_rule_table(spark: SparkSession, folder: str) -> DataFrame:
     return classify_keys(_distinct_keys(spark, folder), read_path_rules(spark, folder))
 
 
+def _staged_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records written once, for jobs that read them in several branches."""
+    return stage_table(spark, _valid(spark, folder), "valid_records")
+
+
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return with_late_flag(_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
+    return with_late_flag(_staged_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +150,7 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kept_groups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(kept records, valid records): valid records minus late ones."""
-    valid = _valid(spark, folder)
+    valid = _staged_valid(spark, folder)
     kept = with_late_flag(valid, DEFAULT_WIDTH, DEFAULT_GRACE).where(~F.col("late"))
     return kept, valid
 
@@ -186,7 +192,13 @@ def closed_file_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Where every record went: null key or value, rejected, late, emitted or open."""
-    checked = validate.validated_records(read_record_log(spark, folder))
+    checked = stage_table(
+        spark,
+        validate.validated_records(read_record_log(spark, folder)).select(
+            "topic", "partition", "offset", "timestamp", "key_text", "file", "reason", "valid"
+        ),
+        "checked_records",
+    )
     valid = checked.where(F.col("valid")).select(
         "topic", "partition", "offset", "timestamp", "key_text", "file"
     )

@@ -28,8 +28,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A large table yields many more splits than cores and is returned as is;
+    a small export in one file (one row group, one task) would otherwise run
+    every per-row step -- decoding above all -- on a single core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spread(spark, spark.read.schema(schema).parquet(table_path(folder, name)))
 
 
 def read_record_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/dropwatch/{name}/{uuid.uuid4().hex}"
+
+
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    Used where a job reads the same derived rows in several branches (a
+    running maximum and its summary, a global maximum): the expensive steps
+    before the table run once, each branch scans only the columns it needs,
+    and the lineage is cut, so a lost executor does not replay them.
+    """
+    path = new_work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
