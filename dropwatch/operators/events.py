@@ -37,6 +37,14 @@ def decoded_events(log: DataFrame) -> DataFrame:
     )
 
 
+def undecodable_events(log: DataFrame) -> DataFrame:
+    """Positions with a key and a value that does not decode, with the raw bytes."""
+    decoded = with_decoded_event(distinct_positions(log.where(F.col("key").isNotNull())), "value", "_e")
+    return decoded.where(F.col("_e.ok") == F.lit(False)).select(
+        "topic", "partition", "offset", "timestamp", key_text(F.col("key")).alias("key_text"), F.col("value").alias("raw")
+    )
+
+
 def postable_events(log: DataFrame) -> DataFrame:
     """Events that delivery posts: key and value present and the value decodes."""
     return decoded_events(log).where(F.col("key_text").isNotNull())

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import encode_file
 from ..functions.text import iso_local_datetime, last_component, parent_path, strip_file_scheme
-from ..functions.timing import from_instant
 
 # Categories of arrivals that common file sources skip, in the order in which
 # they are assigned.
@@ -114,12 +113,14 @@ def list_directories(spark: SparkSession, paths: list[str], recursive: bool = Fa
 def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
     """File records of arrivals in the log envelope, keyed by directory.
 
-    Entries whose size could not be read are left out.  Both detection times
-    are the time of this run, written as ISO local date-times; the log
-    timestamp is the same instant.  Records are spread over ``partitions``
-    log partitions by key and numbered in arrival order within each.
+    Entries whose size could not be read are left out.  A listing is read
+    after the fact, so an entry's detection time is taken to be its
+    modification time: both time fields of the record and the log timestamp
+    carry it (the time fields as ISO local date-times), which puts each file
+    in the window of its arrival.  Records are spread over ``partitions`` log
+    partitions by key and numbered in arrival order within each.
     """
-    detected = from_instant(F.current_timestamp())
+    detected = F.col("modificationTime")
     record = F.struct(
         F.col("directory").alias("directory"),
         F.col("name").alias("filename"),

@@ -1,0 +1,56 @@
+"""Replaying an exported log through the streaming pipeline in slices.
+
+A log export (one table) can be fed to a stream in slices, each appended to
+the stream's input folder before a run, so a backfill uses exactly the code
+of the live job and can stop and resume between slices.
+
+Slices are aligned in time across partitions: a record goes to the slice of
+its partition's clock *including* itself (the largest timestamp of the
+partition up to and including its offset), cut at fixed time boundaries.
+The clock never decreases along a partition, so every partition still
+arrives in offset order; and every slice carries all partitions up to the
+same time, so Spark's global watermark never runs ahead of a partition's own
+clock -- the streamed result equals the batch result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.timing import epoch_micros
+from ..operators.ordered import running_max
+from ..operators.windows import DEFAULT_BUCKET_OFFSETS
+from ..sources.logs import LOG_COLUMNS
+
+
+def slice_log(log: DataFrame, slices: int) -> DataFrame:
+    """Add ``slice`` (0 .. slices-1) to log rows, aligned in time across partitions."""
+    clocked = running_max(
+        log.withColumn("_us", epoch_micros(F.col("timestamp"))),
+        by=["partition"],
+        order=["offset"],
+        value="_us",
+        bucket=F.floor(F.col("offset") / F.lit(DEFAULT_BUCKET_OFFSETS)),
+        out="_clock",
+        inclusive=True,
+    )
+    bounds = log.agg(
+        F.min(epoch_micros(F.col("timestamp"))).alias("lo"),
+        F.max(epoch_micros(F.col("timestamp"))).alias("hi"),
+    )
+    span = bounds.select(F.struct("lo", "hi")).scalar()
+    width = F.greatest((span["hi"] - span["lo"]) / F.lit(slices), F.lit(1))
+    index = F.least(F.floor((F.col("_clock") - span["lo"]) / width), F.lit(slices - 1))
+    return clocked.withColumn("slice", F.greatest(index, F.lit(0)).cast("int")).drop("_us", "_clock")
+
+
+def write_slices(log: DataFrame, path: str, slices: int) -> None:
+    """Write the log once, partitioned into ``slices`` time-aligned folders."""
+    slice_log(log, slices).select(*LOG_COLUMNS, "slice").write.partitionBy("slice").parquet(path)
+
+
+def publish_slice(spark: SparkSession, sliced_path: str, index: int, input_path: str) -> None:
+    """Append slice ``index`` to a stream's input folder as new files."""
+    part = spark.read.parquet(f"{sliced_path}/slice={index}").select(*LOG_COLUMNS)
+    part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(input_path)
