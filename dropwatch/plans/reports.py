@@ -23,11 +23,12 @@ from ..functions.timing import (
     epoch_micros,
     window_start,
 )
-from ..operators import validate
+from ..operators import patterns, validate
 from ..operators.classify import classify_keys, rule_matches
 from ..operators.ordered import previous_value, running_max
 from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH, with_late_flag, with_window
 from ..sources.tables import read_path_rules, read_record_log
+from ..workspace import stage_table
 
 # Quiet spell: a gap between consecutive arrivals of a directory longer than this.
 QUIET_GAP_HOURS = 6
@@ -458,3 +459,18 @@ def file_size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def _hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directory-hour counts, written once: the models read them several times."""
+    return stage_table(spark, patterns.hourly_counts(_valid(spark, folder)), "hourly_counts")
+
+
+def arrival_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Files each directory is expected to receive per hour of the next day."""
+    return patterns.forecast_next_day(_hourly_counts(spark, folder))
+
+
+def arrival_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory-hours departing from the directory's learned hour-of-day pattern."""
+    return patterns.anomalous_hours(_hourly_counts(spark, folder))
