@@ -10,7 +10,7 @@ the directory's own span.
 * Forecast: for each hour of the next day, a recency-weighted mean of the
   directory's counts at that hour of the day (weight ``decay ** age_in_days``).
 * Anomalies: an hour is flagged when its count departs from the directory's
-  mean for that hour of the day by more than ``z`` standard deviations (a
+  median for that hour of the day by more than ``z`` robust deviations (a
   flood, or a missing drop where files were expected), or when the mean size
   of its files departs that much from the directory's usual log-size.
 """
@@ -26,6 +26,8 @@ DEFAULT_DECAY = 0.9
 DEFAULT_Z = 3.0
 # Smallest absolute departure, in files, that counts as a flood or a gap.
 MIN_FILES_DEPARTURE = 5
+# Scale from a median absolute deviation to a standard deviation (normal data).
+MAD_TO_SD = 1.4826
 
 
 def hourly_counts(valid: DataFrame) -> DataFrame:
@@ -93,16 +95,22 @@ def anomalous_hours(counts: DataFrame, z: float = DEFAULT_Z) -> DataFrame:
         .withColumn("files", F.coalesce(F.col("files"), F.lit(0)))
         .withColumn("hour", F.pmod(F.floor(F.col("hour_us") / F.lit(MICROS_PER_HOUR)), F.lit(24)))
     )
+    # Median and median absolute deviation: one flood or gap must not hide
+    # another in the same hour of the day, as it would inflate a mean and a
+    # standard deviation.
     by_hour = Window.partitionBy("key_text", "hour")
     by_key = Window.partitionBy("key_text")
-    scored = (
-        filled.withColumn("expected_files", F.avg("files").over(by_hour))
-        .withColumn("sd", F.coalesce(F.stddev_pop("files").over(by_hour), F.lit(0.0)))
-        .withColumn("size_mean", F.avg("mean_log_size").over(by_key))
-        .withColumn("size_sd", F.coalesce(F.stddev_pop("mean_log_size").over(by_key), F.lit(0.0)))
+    centred = (
+        filled.withColumn("expected_files", F.median("files").over(by_hour))
+        .withColumn("size_mid", F.median("mean_log_size").over(by_key))
+    )
+    scored = centred.withColumn(
+        "sd", MAD_TO_SD * F.median(F.abs(F.col("files") - F.col("expected_files"))).over(by_hour)
+    ).withColumn(
+        "size_sd", MAD_TO_SD * F.median(F.abs(F.col("mean_log_size") - F.col("size_mid"))).over(by_key)
     )
     count_score = (F.col("files") - F.col("expected_files")) / F.greatest(F.col("sd"), F.lit(1.0))
-    size_score = (F.col("mean_log_size") - F.col("size_mean")) / F.greatest(F.col("size_sd"), F.lit(0.25))
+    size_score = (F.col("mean_log_size") - F.col("size_mid")) / F.greatest(F.col("size_sd"), F.lit(0.25))
     departure = F.abs(F.col("files") - F.col("expected_files"))
     kind = (
         F.when((count_score > z) & (departure >= MIN_FILES_DEPARTURE), F.lit("flood"))
