@@ -26,7 +26,7 @@ from ..operators.windows import (
     with_window,
 )
 from ..sources.tables import read_path_rules, read_record_log
-from ..workspace import stage_table
+from ..workspace import new_work_folder, stage_table
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +43,32 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return validate.decode_rejects(read_record_log(spark, folder))
 
 
-def validate_record_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every position once, with its class (valid or the reason it is not)."""
-    return validate.validation_report(read_record_log(spark, folder))
+def validate_record_log(spark: SparkSession, folder: str, quarantine: bool = True) -> DataFrame:
+    """Split the log into a clean table and a quarantine; return both, each position once.
+
+    With ``quarantine=False`` the job stops with an error at the first
+    undecodable value instead.
+    """
+    root = new_work_folder(spark, "validate_record_log")
+    checked = validate.validated_records(read_record_log(spark, folder))
+    validate.write_split(checked, f"{root}/clean", f"{root}/quarantine" if quarantine else None)
+    clean = spark.read.parquet(f"{root}/clean")
+    parts = [clean]
+    if quarantine:
+        parts.append(spark.read.parquet(f"{root}/quarantine").drop("raw"))
+    report = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return report.select(
+        "partition",
+        "offset",
+        "key_text",
+        "valid",
+        "reason",
+        "directory",
+        "filename",
+        "last_modified_time",
+        "creation_time",
+        "size",
+    )
 
 
 def encode_files(spark: SparkSession, folder: str) -> DataFrame:

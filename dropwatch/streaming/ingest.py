@@ -27,23 +27,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.codec import FILE_DDL, encode_file
 from ..functions.timing import add_duration, duration_micros, epoch_micros, from_epoch_micros
-from ..operators.validate import with_decoded
+from ..operators.validate import fail_on_bad_values, with_decoded
 from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH, with_window
 
-_CLOCK_INPUT = [
-    "topic",
-    "partition",
-    "offset",
-    "timestamp",
-    "key_text",
-    "reason",
-    "valid",
-    "raw",
-    "record_json",
-    "ts_us",
-    "closes_us",
-]
-
 _CLOCK_OUTPUT_DDL = (
     "topic string, partition int, offset bigint, timestamp timestamp_ntz, key_text string, "
     "reason string, valid boolean, raw binary, record_json string, "
@@ -84,11 +70,10 @@ def _partition_clock(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     has_clock = before != _NO_TIME
     closes = batch["closes_us"].to_numpy(dtype=np.int64)
     late = valid & has_clock & (closes <= before)
-    out = batch.drop(columns=["ts_us", "closes_us"]).assign(
-        stream_time_us=pd.array(np.where(has_clock & valid, before, 0), dtype="Int64"),
-        late=late,
-    )
-    out.loc[~(has_clock & valid), "stream_time_us"] = pd.NA
+    clocked = has_clock & valid
+    stream_time = pd.array(np.where(clocked, before, 0), dtype="Int64")
+    stream_time[~clocked] = pd.NA
+    out = batch.drop(columns=["ts_us", "closes_us"]).assign(stream_time_us=stream_time, late=late)
     new_max_ts = max(prior, int(running[-1]))
     state.update((int(batch["offset"].iloc[-1]), None if new_max_ts == _NO_TIME else new_max_ts))
     yield out[
@@ -109,10 +94,17 @@ def _partition_clock(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def validated_stream(
-    log: DataFrame, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE
+    log: DataFrame, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE, quarantine: bool = True
 ) -> DataFrame:
-    """Validated records of a streaming (or batch) log, one row per position."""
-    decoded = with_window(with_decoded(log), width)
+    """Validated records of a streaming log, one row per position.
+
+    With ``quarantine=False`` the query stops with an error at the first
+    undecodable value instead of routing it to the quarantine.
+    """
+    checked = with_decoded(log)
+    if not quarantine:
+        checked = fail_on_bad_values(checked)
+    decoded = with_window(checked, width)
     prepared = decoded.select(
         "topic",
         "partition",

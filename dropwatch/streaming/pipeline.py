@@ -94,10 +94,22 @@ def start_ingest(
     paths: PipelinePaths,
     available_now: bool = True,
     interval: str = "10 seconds",
+    quarantine: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest query: validate, run partition clocks, write the validated table."""
-    validated = validated_stream(log).withColumn(
-        "status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    """Start the ingest query: validate, run partition clocks, write the validated table.
+
+    Per micro-batch the query reports, as observed metrics named ``ingest``
+    in its progress, the records written, those quarantined and those late.
+    """
+    validated = (
+        validated_stream(log, quarantine=quarantine)
+        .withColumn("status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
+        .observe(
+            "ingest",
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(~F.col("valid")).alias("quarantined"),
+            F.count_if(F.col("late")).alias("late"),
+        )
     )
     writer = (
         validated.writeStream.format("parquet")
