@@ -50,6 +50,11 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return validate.valid_records(read_record_log(spark, folder))
 
 
+def _staged_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records written once, for reports that read them in several branches."""
+    return stage_table(spark, _valid(spark, folder), "valid_records")
+
+
 def _size() -> Column:
     return F.col("file.size")
 
@@ -148,7 +153,7 @@ def event_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Share of valid records each log partition loses to the grace rule."""
-    flagged = with_late_flag(_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
+    flagged = with_late_flag(_staged_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
     return (
         flagged.groupBy("partition")
         .agg(
@@ -221,7 +226,7 @@ def key_directory_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def _instants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (key, timestamp) instants with epoch micros and an hour bucket."""
     return (
-        _valid(spark, folder)
+        _staged_valid(spark, folder)
         .select("key_text", "timestamp")
         .distinct()
         .withColumn("_us", epoch_micros(F.col("timestamp")))
@@ -250,7 +255,7 @@ def quiet_directories(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals of a directory grouped into bursts: gaps of at most 30 seconds."""
-    records = with_window(_valid(spark, folder), DEFAULT_WIDTH).withColumn(
+    records = with_window(_staged_valid(spark, folder), DEFAULT_WIDTH).withColumn(
         "_us", epoch_micros(F.col("timestamp"))
     )
     bucket = F.floor(F.col("_us") / F.lit(ORDER_BUCKET_MICROS))
@@ -391,7 +396,7 @@ def unclassified_directories(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far each log partition's time lags the whole log, and its disorder."""
-    valid = _valid(spark, folder)
+    valid = _staged_valid(spark, folder)
     with_prev = previous_value(
         valid.select("partition", "offset", "timestamp"),
         by=["partition"],
@@ -424,7 +429,7 @@ def heavy_hitter_directories(spark: SparkSession, folder: str) -> DataFrame:
     Counts per key are combined on the map side before the shuffle, so the
     exact share costs one small aggregation and no sketch error.
     """
-    valid = _valid(spark, folder)
+    valid = _staged_valid(spark, folder)
     total = valid.agg(F.count(F.lit(1))).scalar()
     return (
         valid.groupBy("key_text")

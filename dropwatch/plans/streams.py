@@ -27,9 +27,15 @@ def _log_glob(folder: str) -> str:
     return table_path(folder, "record_log").removesuffix(".parquet") + "*.parquet"
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks to spread an exported log over: a file export may be one split."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _ingested(spark: SparkSession, folder: str, name: str) -> pl.PipelinePaths:
     paths = pl.PipelinePaths.fresh(spark, name)
-    pl.start_ingest(spark, pl.read_log_stream(spark, _log_glob(folder)), paths).awaitTermination()
+    log = pl.read_log_stream(spark, _log_glob(folder))
+    pl.start_ingest(spark, log, paths, rebalance=_cores(spark)).awaitTermination()
     return paths
 
 
@@ -74,7 +80,7 @@ def resume_file_events(spark: SparkSession, folder: str, slices: int = 4) -> Dat
     replay.write_slices(read_record_log(spark, folder), sliced, slices)
     for index in range(slices):
         replay.publish_slice(spark, sliced, index, source)
-        pl.run_available(spark, pl.read_log_stream(spark, source), paths)
+        pl.run_available(spark, pl.read_log_stream(spark, source), paths, rebalance=_cores(spark))
     return pl.read_events(spark, paths).select(*EVENT_COLUMNS)
 
 
@@ -131,7 +137,7 @@ def end_to_end_file_events(
     input_log = f"{paths.root}/input_log"
     arrived = arrivals(read_dir_entries(spark, folder), since)
     write_log(to_log_rows(arrival_records(arrived, LOG_PARTITIONS), "key_text", "json"), input_log)
-    pl.run_available(spark, pl.read_log_stream(spark, input_log), paths)
+    pl.run_available(spark, pl.read_log_stream(spark, input_log), paths, rebalance=_cores(spark))
     if transport is None and root_url is None:
         transport, root_url = _spool(paths.root)
     events = pl.read_events(spark, paths).select(

@@ -94,13 +94,22 @@ def _partition_clock(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def validated_stream(
-    log: DataFrame, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE, quarantine: bool = True
+    log: DataFrame,
+    width: str = DEFAULT_WIDTH,
+    grace: str = DEFAULT_GRACE,
+    quarantine: bool = True,
+    rebalance: int | None = None,
 ) -> DataFrame:
     """Validated records of a streaming log, one row per position.
 
     With ``quarantine=False`` the query stops with an error at the first
-    undecodable value instead of routing it to the quarantine.
+    undecodable value instead of routing it to the quarantine.  ``rebalance``
+    spreads each micro-batch round-robin over that many tasks before
+    decoding, for sources that arrive in few or uneven splits (one large
+    file, a topic with a hot partition); the clock's own shuffle follows.
     """
+    if rebalance:
+        log = log.repartition(rebalance)
     checked = with_decoded(log)
     if not quarantine:
         checked = fail_on_bad_values(checked)

@@ -95,6 +95,7 @@ def start_ingest(
     available_now: bool = True,
     interval: str = "10 seconds",
     quarantine: bool = True,
+    rebalance: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest query: validate, run partition clocks, write the validated table.
 
@@ -102,7 +103,7 @@ def start_ingest(
     in its progress, the records written, those quarantined and those late.
     """
     validated = (
-        validated_stream(log, quarantine=quarantine)
+        validated_stream(log, quarantine=quarantine, rebalance=rebalance)
         .withColumn("status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
         .observe(
             "ingest",
@@ -142,9 +143,11 @@ def start_aggregate(
     return _trigger(writer, available_now, interval).start()
 
 
-def run_available(spark: SparkSession, log: DataFrame, paths: PipelinePaths) -> None:
+def run_available(
+    spark: SparkSession, log: DataFrame, paths: PipelinePaths, rebalance: int | None = None
+) -> None:
     """Process everything the log holds now through both queries, then stop."""
-    start_ingest(spark, log, paths).awaitTermination()
+    start_ingest(spark, log, paths, rebalance=rebalance).awaitTermination()
     start_aggregate(spark, paths).awaitTermination()
 
 
