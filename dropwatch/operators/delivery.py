@@ -15,8 +15,10 @@ with the same ``attempt_id`` are copies of one attempt.
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -33,8 +35,10 @@ from .ordered import running_max
 EVENT_PATH = "/api/generateFile"
 CONTENT_TYPE = "application/json;charset=UTF-8"
 
+OUTCOME_COLUMNS = ["partition", "offset", "key", "body", "ok", "status", "error"]
 OUTCOME_DDL = (
-    "partition int, offset bigint, key string, body string, ok boolean, status int, error string"
+    "partition int, offset bigint, key string, body string, ok boolean, status int, error string, "
+    "url string, attempted_at timestamp_ntz, elapsed_ms int"
 )
 
 
@@ -80,8 +84,10 @@ def _poster(transport, url: str):
 
     def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            oks, statuses, errors = [], [], []
+            oks, statuses, errors, started, elapsed = [], [], [], [], []
             for body in batch["body"]:
+                started.append(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
+                clock = time.perf_counter()
                 try:
                     status = int(transport.post(url, body.encode("utf-8"), headers))
                     ok = 200 <= status < 300
@@ -92,10 +98,14 @@ def _poster(transport, url: str):
                     oks.append(False)
                     statuses.append(None)
                     errors.append(f"{type(err).__name__}: {err}")
+                elapsed.append(int((time.perf_counter() - clock) * 1000))
             yield batch.assign(
-                ok=pd.Series(oks, dtype="boolean"),
-                status=pd.Series(statuses, dtype="Int32"),
-                error=pd.Series(errors, dtype="object"),
+                ok=pd.Series(oks, dtype="boolean", index=batch.index),
+                status=pd.Series(statuses, dtype="Int32", index=batch.index),
+                error=pd.Series(errors, dtype="object", index=batch.index),
+                url=url,
+                attempted_at=pd.Series(pd.to_datetime(started), index=batch.index),
+                elapsed_ms=pd.Series(elapsed, dtype="Int32", index=batch.index),
             )
 
     return post_all
@@ -105,7 +115,7 @@ def post_events(events: DataFrame, root_url: str, transport=None, keep_key_order
     """Post every row's ``body`` once to ``<root_url>/api/generateFile``.
 
     ``events`` has ``partition, offset, key, body``.  Returns one outcome row
-    per event (``ok, status, error`` added).  By default events are spread
+    per event (``ok, status, error, url, attempted_at, elapsed_ms`` added).  By default events are spread
     over tasks by log position; ``keep_key_order`` sends each directory's
     events from one task, in log order, at the cost of one task per busy
     directory.  The result is lazy: write it once to store the outcomes.

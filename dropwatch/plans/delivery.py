@@ -15,7 +15,8 @@ from ..operators import events as ev
 from ..operators.validate import distinct_positions
 from ..functions.text import key_text
 from ..sources.tables import read_event_log, read_post_attempts
-from ..workspace import new_work_folder
+from ..schemas import POST_ATTEMPTS_SCHEMA
+from ..workspace import new_work_folder, stage_table
 
 
 def _attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def redeliver_failed_events(spark: SparkSession, folder: str) -> DataFrame:
+def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
     """Postable events no attempt delivered, with their attempts and last error."""
     events = _postable(spark, folder).select("partition", "offset", "timestamp", "key_text", "body")
     return (
@@ -87,6 +88,41 @@ def redeliver_failed_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redeliver_failed_events(
+    spark: SparkSession, folder: str, root_url: str | None = None, transport=None
+) -> DataFrame:
+    """Post every undelivered event once more and append the outcomes to the attempt table.
+
+    The attempt table is copied into the run's folder first and the new
+    attempts are appended there, numbered after the largest attempt id.
+    Without an endpoint the requests are spooled to a folder of the run.
+    Returns the events that were posted, as listed before posting.
+    """
+    work = new_work_folder(spark, "redeliver_failed_events")
+    todo = stage_table(spark, undelivered_events(spark, folder), "undelivered")
+    if transport is None and root_url is None:
+        transport = dl.SpoolTransport(f"{work}/spool".removeprefix("file:"))
+        root_url = "spool://events"
+    attempts_table = f"{work}/post_attempts"
+    read_post_attempts(spark, folder).write.parquet(attempts_table)
+    last_id = spark.read.schema(POST_ATTEMPTS_SCHEMA).parquet(attempts_table).agg(F.max("attempt_id")).scalar()
+    posted = dl.post_events(todo.select("partition", "offset", "key", "body"), root_url, transport)
+    new_attempts = posted.select(
+        (F.coalesce(last_id, F.lit(0)) + F.lit(1) + F.monotonically_increasing_id()).alias("attempt_id"),
+        F.col("partition").alias("event_partition"),
+        F.col("offset").alias("event_offset"),
+        "key",
+        "url",
+        "attempted_at",
+        "status",
+        "ok",
+        "error",
+        "elapsed_ms",
+    )
+    stage_table(spark, new_attempts, "new_attempts").write.mode("append").parquet(attempts_table)
+    return todo
+
+
 def deliver_events(spark: SparkSession, folder: str, root_url: str | None = None, transport=None) -> DataFrame:
     """Post every postable event once and store one outcome per event.
 
@@ -103,7 +139,7 @@ def deliver_events(spark: SparkSession, folder: str, root_url: str | None = None
     )
     outcomes = dl.post_events(events, root_url, transport)
     outcomes.write.parquet(f"{work}/outcomes")
-    return spark.read.schema(dl.OUTCOME_DDL).parquet(f"{work}/outcomes")
+    return spark.read.schema(dl.OUTCOME_DDL).parquet(f"{work}/outcomes").select(*dl.OUTCOME_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) for

@@ -109,3 +109,25 @@ def backfill_event_log(spark: SparkSession, folder: str) -> DataFrame:
         .where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
         .drop("day")
     )
+
+
+def repeated_positions(log: DataFrame) -> DataFrame:
+    """Log positions that occur in more than one row, with their number of copies."""
+    return (
+        log.groupBy(*POSITION)
+        .agg(F.count(F.lit(1)).cast("int").alias("copies"), F.first("key").alias("_key"))
+        .where(F.col("copies") >= 2)
+        .select(*POSITION, F.col("_key").cast("string").alias("key_text"), "copies")
+    )
+
+
+def redelivered_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of the input log export read more than once, before de-duplication."""
+    return repeated_positions(read_record_log(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the repeated-positions report.
+REPEATED_POSITIONS_SQL = """
+SELECT topic, "partition", "offset", decode(first(key)) AS key_text, CAST(count(*) AS INTEGER) AS copies
+FROM record_log GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""

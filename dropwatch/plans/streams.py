@@ -148,4 +148,8 @@ def end_to_end_file_events(
     )
     outcomes = delivery_ops.post_events(events, root_url, transport)
     outcomes.write.parquet(f"{paths.root}/outcomes")
-    return spark.read.schema(delivery_ops.OUTCOME_DDL).parquet(f"{paths.root}/outcomes").drop("partition", "offset")
+    return (
+        spark.read.schema(delivery_ops.OUTCOME_DDL)
+        .parquet(f"{paths.root}/outcomes")
+        .select("key", "body", "ok", "status", "error")
+    )

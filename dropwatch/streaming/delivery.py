@@ -62,4 +62,5 @@ def start_delivery(
 
 
 def stored_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
-    return spark.read.schema(OUTCOME_TABLE_DDL).parquet(outcomes_path).drop("batch_id")
+    """One outcome per posted event: ``partition, offset, key, body, ok, status, error``."""
+    return spark.read.schema(OUTCOME_TABLE_DDL).parquet(outcomes_path).select(*dl.OUTCOME_COLUMNS)
