@@ -159,3 +159,21 @@ def read_validated(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
 def read_events(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
     """The events table as a batch (committed files only)."""
     return spark.read.parquet(paths.events)
+
+
+def start_kafka_sink(
+    events: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Publish a stream of envelope rows (``key``, ``value``) to a Kafka topic.
+
+    Works on the events table read as a stream, so publication is decoupled
+    from aggregation and has its own checkpoint.  Needs the Kafka connector.
+    """
+    writer = (
+        events.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, "10 seconds").start()

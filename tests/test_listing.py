@@ -37,3 +37,24 @@ def test_ingest_publishes_every_sized_arrival(spark, data_root):
         assert value["directory"] == r["key"]
         assert value["filename"] == r["filename"]
         assert value["size"] == r["size"] == arrived[(r["key"], r["filename"])]
+
+
+def test_full_listing_reports_what_file_sources_skip(spark, tmp_path):
+    from dropwatch.sources import dirlisting
+    from dropwatch.sources.listing import arrivals, list_directories
+
+    watched = tmp_path / "drop"
+    (watched / "sub").mkdir(parents=True)
+    names = {"a.txt": b"abc", "sp ace+%.txt": b"x", "empty.txt": b"", ".hid": b"h", "_us": b"u", "c._COPYING_": b"c"}
+    for name, data in names.items():
+        (watched / name).write_bytes(data)
+    (watched / "sub" / "n.txt").write_bytes(b"nested")
+    dirlisting.register(spark)
+    entries = spark.read.format("dirlisting").option("paths", json.dumps([str(watched)])).load()
+    got = {r["name"]: (r["length"], r["is_dir"]) for r in arrivals(entries, "1970-01-01 00:00:00").collect()}
+    expected = {name: (len(data), False) for name, data in names.items()}
+    expected["sub"] = (4096, True)
+    assert got == expected
+    assert {r["directory"] for r in arrivals(entries, "1970-01-01 00:00:00").collect()} == {str(watched)}
+    seen_by_file_source = {r["path"].rsplit("/", 1)[-1] for r in list_directories(spark, [str(watched)]).collect()}
+    assert seen_by_file_source == {"a.txt", "sp ace+%.txt"}
