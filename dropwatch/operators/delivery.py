@@ -220,7 +220,7 @@ def first_success(attempts: DataFrame) -> DataFrame:
     )
 
 
-def error_streaks(attempts: DataFrame, min_length: int = 3, bucket_minutes: int = 60) -> DataFrame:
+def error_streaks(attempts: DataFrame, min_length: int = 3, bucket_minutes: int = 1) -> DataFrame:
     """Runs of consecutive failed attempts per endpoint, ``min_length`` or longer.
 
     Attempts are ordered by ``(attempted_at, attempt_id)`` per endpoint.  A

@@ -42,8 +42,9 @@ LARGEST_EVENTS = 50
 # Upper bounds of the file-count buckets of the event size histogram; the
 # last bucket is open.
 HISTOGRAM_BOUNDS = (1, 2, 4, 8, 16, 32, 64, 128, 256)
-# Time buckets for ordered per-directory computations.
-ORDER_BUCKET_MICROS = MICROS_PER_MINUTE * 60
+# Time buckets for ordered per-directory computations: one minute of one
+# directory is the most one task sorts, however busy the directory is.
+ORDER_BUCKET_MICROS = MICROS_PER_MINUTE
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import encode_file
 from ..functions.text import iso_local_datetime, last_component, parent_path, strip_file_scheme
+from ..functions.timing import MICROS_PER_MINUTE, epoch_micros
 
 # Categories of arrivals that common file sources skip, in the order in which
 # they are assigned.
@@ -118,7 +119,10 @@ def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
     modification time: both time fields of the record and the log timestamp
     carry it (the time fields as ISO local date-times), which puts each file
     in the window of its arrival.  Records are spread over ``partitions`` log
-    partitions by key and numbered in arrival order within each.
+    partitions by key and numbered in arrival order within each: the offset
+    is the minute of arrival times 2**24 plus the rank within that minute,
+    so numbering sorts one minute of one partition at a time and offsets
+    rise with arrival order, with gaps between minutes.
     """
     detected = F.col("modificationTime")
     record = F.struct(
@@ -128,11 +132,13 @@ def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
         iso_local_datetime(detected).alias("creationTime"),
         F.col("length").alias("size"),
     )
-    numbered = Window.partitionBy("partition").orderBy("modificationTime", "name", "path")
+    minute = F.floor(epoch_micros(detected) / F.lit(MICROS_PER_MINUTE))
+    numbered = Window.partitionBy("partition", "_minute").orderBy("modificationTime", "name", "path")
     return (
         arrived.where(F.col("length").isNotNull())
         .withColumn("partition", F.pmod(F.xxhash64("directory"), F.lit(partitions)).cast("int"))
-        .withColumn("offset", F.row_number().over(numbered) - 1)
+        .withColumn("_minute", minute)
+        .withColumn("offset", F.col("_minute") * F.lit(1 << 24) + F.row_number().over(numbered) - 1)
         .select(
             F.col("directory").alias("key_text"),
             encode_file(record).alias("json"),
