@@ -80,13 +80,6 @@ def int_field(v, lo=MIN_LONG, hi=MAX_LONG):
     return False, None
 
 
-def unwrap(v):
-    """Turn parsed objects back into plain values (for nested lists)."""
-    if isinstance(v, tuple) and v and v[0] == "obj":
-        return v
-    return v
-
-
 def decode_file_pairs(pairs):
     rec = {f: None for f in FIELDS}
     for k, _ in pairs:
