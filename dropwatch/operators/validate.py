@@ -62,10 +62,13 @@ def valid_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid records: ``topic, partition, offset, timestamp, key_text, file``.
 
     With ``dedupe=False`` copies of a position are kept, for callers that
-    collapse them inside their own aggregation and so save a shuffle.
+    collapse them inside their own aggregation and so save a shuffle.  Rows
+    without a key or value are dropped first, a filter the Parquet scan
+    applies itself, so they are neither shuffled nor decoded.
     """
+    present = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return (
-        validated_records(log, dedupe)
+        validated_records(present, dedupe)
         .where(F.col("valid"))
         .select("topic", "partition", "offset", "timestamp", "key_text", "file")
     )
