@@ -14,6 +14,7 @@ from ..operators import delivery as dl
 from ..operators import events as ev
 from ..operators.validate import distinct_positions
 from ..functions.text import key_text
+from ..functions.timing import window_start
 from ..sources.tables import read_event_log, read_post_attempts
 from ..schemas import POST_ATTEMPTS_SCHEMA
 from ..workspace import new_work_folder, stage_table
@@ -197,3 +198,23 @@ SELECT url, min(attempted_at) AS started_at, max(attempted_at) AS ended_at,
        CAST(count(*) FILTER (WHERE status IS NULL) AS INTEGER) AS no_response
 FROM o WHERE NOT ok GROUP BY url, island HAVING count(*) >= 3
 """
+
+
+def delivery_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Postable events no attempt has reached yet, per publication hour, oldest first.
+
+    Sizes a redelivery run: how many events and listed files wait, and since
+    when.  Columns: ``hour_start, events, files, oldest``.
+    """
+    events = ev.postable_events(read_event_log(spark, folder)).select(
+        "partition", "offset", "timestamp", F.size("files").alias("files")
+    )
+    attempted = _attempts(spark, folder).select(
+        F.col("event_partition").alias("partition"), F.col("event_offset").alias("offset")
+    ).distinct()
+    waiting = events.join(attempted, ["partition", "offset"], "left_anti")
+    return waiting.groupBy(window_start(F.col("timestamp"), "1 hour").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("files").cast("bigint").alias("files"),
+        F.min("timestamp").alias("oldest"),
+    )

@@ -480,3 +480,26 @@ def arrival_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Directory-hours departing from the directory's learned hour-of-day pattern."""
     return patterns.anomalous_hours(_hourly_counts(spark, folder))
+
+
+def directory_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory keys whose rule-table label differs from the built-in label.
+
+    Shows what switching from the built-in rules to the rule table would
+    change, with each key's traffic.  Columns: ``key_text, builtin_type,
+    table_code, rule_priority, files``.
+    """
+    labels = classify_keys(_all_keys(spark, folder), read_path_rules(spark, folder))
+    per_key = _valid(spark, folder).groupBy("key_text").agg(F.count(F.lit(1)).alias("files"))
+    return (
+        labels.withColumn("builtin_type", classify(F.col("key_text")))
+        .where(F.col("builtin_type") != F.col("code"))
+        .join(per_key, "key_text", "left")
+        .select(
+            "key_text",
+            "builtin_type",
+            F.col("code").alias("table_code"),
+            "rule_priority",
+            F.coalesce(F.col("files"), F.lit(0)).alias("files"),
+        )
+    )

@@ -71,3 +71,20 @@ def test_post_events_records_one_outcome_per_event(spark, tmp_path):
     assert len(posted) == 4
     assert {p["url"] for p in posted} == {"http://receiver.test/api/generateFile"}
     assert {p["headers"]["Content-Type"] for p in posted} == {"application/json;charset=UTF-8"}
+
+
+def test_backlog_counts_unattempted_postable_events(spark, data_root):
+    folder = f"{data_root}/odd"
+    attempted = {(r["event_partition"], r["event_offset"]) for r in brute.load(folder, "post_attempts")}
+    waiting = []
+    for (t, p, o), r in brute.positions(brute.load(folder, "event_log")).items():
+        d = brute.decode_event(r["value"])
+        if r["key"] is None or d in (brute.BAD, brute.NO_RECORD) or (p, o) in attempted:
+            continue
+        waiting.append((r["timestamp"].replace(minute=0, second=0, microsecond=0), len(d[0]["file"])))
+    got = {r["hour_start"]: (r["events"], r["files"]) for r in delivery.delivery_backlog(spark, folder).collect()}
+    want = {}
+    for hour, files in waiting:
+        n, f = want.get(hour, (0, 0))
+        want[hour] = (n + 1, f + files)
+    assert got == want

@@ -247,3 +247,17 @@ def test_sketch_reports_within_bounds(spark, case):
             exact = math.ceil(p * m)
             ranks = [i + 1 for i, v in enumerate(xs) if v == q[k][col]]
             assert ranks and min(abs(r - exact) for r in ranks) <= tol
+
+
+def test_rule_drift(spark, case):
+    folder, rows, recs = case
+    rules = brute.load(folder, "path_rules")
+    files = Counter(k for _, _, _, k in recs)
+    want = {}
+    for k in {brute.key_text(r["key"]) for r in rows if r["key"] is not None}:
+        m = sorted((r["priority"], r["code"]) for r in rules if r["pattern"] is not None and r["pattern"] in k)
+        code = m[0][1] if m else "none"
+        if code != brute.classify(k):
+            want[k] = (brute.classify(k), code, files.get(k, 0))
+    got = {r["key_text"]: (r["builtin_type"], r["table_code"], r["files"]) for r in reports.directory_rule_drift(spark, folder).collect()}
+    assert got == want
