@@ -42,13 +42,11 @@ _PARSE_OPTIONS = (
 )
 _FILE_VARIANT_SCHEMA = ", ".join(f"{f} variant" for f in FILE_FIELDS) + ", _corrupt string"
 _EVENT_FIELDS = ("name", "eventType", "filelist")
-_EVENT_VARIANT_SCHEMA = "name variant, eventType variant, filelist variant, _corrupt string"
 _FILELIST_FIELDS = ("size", "file")
 
 # JSON white space: space, tab, carriage return and line feed.
 _JSON_WS = "' \\t\\r\\n'"
 _PLAIN_INTEGER = "'^[+-]?[0-9]+$'"
-_INTEGER_VARIANT_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
 def _names(names: tuple[str, ...]) -> str:
@@ -64,62 +62,6 @@ def materialize(df: DataFrame, name: str, sql: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(named_struct('{name}', {sql})))")
 
 
-# ------------------------------------------------- variant fields (events)
-def _inspect(v: str) -> str:
-    """``struct<t, s>``: the JSON type of a variant field and its text."""
-    return f"named_struct('t', schema_of_variant({v}), 's', cast({v} as string))"
-
-
-def _inspect_fields(variants: dict[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{n}', {_inspect(v)}" for n, v in variants.items()) + ")"
-
-
-def _absent(f: str) -> str:
-    """A field that was missing or JSON null."""
-    return f"({f}.t IS NULL OR {f}.t = 'VOID')"
-
-
-def _text_ok(f: str) -> str:
-    return f"({_absent(f)} OR NOT (startswith({f}.t, 'OBJECT') OR startswith({f}.t, 'ARRAY')))"
-
-
-def _text_value(f: str) -> str:
-    """Strings, numbers and booleans as text; objects and arrays fail."""
-    return f"CASE WHEN {_text_ok(f)} THEN {f}.s END"
-
-
-def _integer_value(f: str, width: str) -> str:
-    """A JSON integer within ``width``, a number truncated toward zero, or a
-    string holding a plain integer; anything else is null."""
-    return (
-        f"CASE WHEN {_absent(f)} THEN CAST(NULL AS {width}) "
-        f"WHEN {f}.t IN {_INTEGER_VARIANT_TYPES} THEN try_cast({f}.s AS {width}) "
-        f"WHEN startswith({f}.t, 'DECIMAL') THEN try_cast(try_cast({f}.s AS decimal(38,18)) AS {width}) "
-        f"WHEN {f}.t IN ('DOUBLE', 'FLOAT') THEN try_cast(try_cast({f}.s AS double) AS {width}) "
-        f"WHEN {f}.t = 'STRING' AND {f}.s RLIKE {_PLAIN_INTEGER} THEN try_cast({f}.s AS {width}) END"
-    )
-
-
-def _integer_ok(f: str, width: str) -> str:
-    return f"({_absent(f)} OR ({_integer_value(f, width)}) IS NOT NULL)"
-
-
-def _file_decision(shape_ok: str, keys: str, fields: str) -> str:
-    """``struct<ok, record>`` from a parsed object's shape, names and fields."""
-    checks = [shape_ok, f"{keys} IS NOT NULL", f"forall({keys}, k -> array_contains({_names(FILE_FIELDS)}, k))"]
-    values = []
-    for name in FILE_FIELDS:
-        f = f"{fields}.{name}"
-        if name == "size":
-            checks.append(_integer_ok(f, "bigint"))
-            values.append(f"'{name}', {_integer_value(f, 'bigint')}")
-        else:
-            checks.append(_text_ok(f))
-            values.append(f"'{name}', {_text_value(f)}")
-    ok = "coalesce(" + " AND ".join(checks) + ", false)"
-    return f"named_struct('ok', {ok}, 'record', CASE WHEN {ok} THEN named_struct({', '.join(values)}) END)"
-
-
 # ---------------------------------------------------------------- records
 _FILE_TEXT_SCHEMA = ", ".join(f"{f} string" for f in FILE_FIELDS) + ", _corrupt string"
 
@@ -142,7 +84,7 @@ def _parse_text(t: str, schema: str) -> str:
     )
 
 
-def _record_decision(t: str, s1: str) -> tuple[str, str]:
+def _record_decision(t: str, s1: str, whole_text: bool = True) -> tuple[str, str]:
     """(ok, record) expressions of a file record parsed as text fields.
 
     A text parse turns an object or array into its JSON text and a quoted
@@ -154,10 +96,11 @@ def _record_decision(t: str, s1: str) -> tuple[str, str]:
     typed = f"from_json({t}, '{_FILE_VARIANT_SCHEMA}', {_PARSE_OPTIONS})"
     checks = [
         f"{s1}.lead",
-        f"{s1}.p._corrupt IS NULL",
         f"{s1}.keys IS NOT NULL",
         f"size(array_except({s1}.keys, {_names(FILE_FIELDS)})) = 0",
     ]
+    if whole_text:
+        checks.append(f"{s1}.p._corrupt IS NULL")
     values = []
     for name in FILE_FIELDS:
         v = f"{s1}.p.{name}"
@@ -210,23 +153,15 @@ def encode_file(record: Column) -> Column:
 
 
 # ---------------------------------------------------------------- events
-def _decided_elements(elements: str) -> str:
-    """Per element of an ``array<variant>`` of file objects: ``struct<ok, record>``.
+_FILE_TEXT_STRUCT = "struct<" + ", ".join(f"{f}: string" for f in FILE_FIELDS) + ">"
+_EVENT_TEXT_SCHEMA = "name string, eventType string, filelist struct<size: string>, _corrupt string"
+_FILELIST_TEXT_SCHEMA = f"file array<{_FILE_TEXT_STRUCT}>, _corrupt string"
 
-    A JSON null element stays a null entry.
-    """
-    as_maps = (
-        f"transform({elements}, e -> named_struct('is_null', is_variant_null(e), "
-        f"'m', try_variant_get(e, '$', 'map<string,variant>')))"
-    )
-    fields = _inspect_fields({f: f"try_element_at(x.m, '{f}')" for f in FILE_FIELDS})
-    inspected = (
-        f"transform({as_maps}, x -> named_struct('is_null', x.is_null, 'shape_ok', x.m IS NOT NULL, "
-        f"'keys', map_keys(x.m), 'fields', {fields}))"
-    )
-    null_entry = f"named_struct('ok', true, 'record', CAST(NULL AS {FILE_DDL}))"
-    decision = _file_decision("y.shape_ok", "y.keys", "y.fields")
-    return f"transform({inspected}, y -> CASE WHEN y.is_null THEN {null_entry} ELSE {decision} END)"
+
+def _text_field_ok(t: str, schema: str, v: str, name: str) -> str:
+    """A text field is absent, or not an object or array (checked lazily, as for records)."""
+    vtype = f"schema_of_variant(from_json({t}, '{schema}', {_PARSE_OPTIONS}).{name})"
+    return f"({v} IS NULL OR NOT ((startswith({v}, '{{') OR startswith({v}, '[')) AND coalesce({vtype} != 'STRING', true)))"
 
 
 def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -238,57 +173,86 @@ def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
     given.  ``list_present`` is true when both ``filelist`` and ``file`` were
     present and not null.  ``out`` is null for a null value or the text
     ``null``.
+
+    Typed text parses enforce the shape (``filelist`` an object, ``file`` an
+    array of objects); ``json_object_keys`` on the raw text of the event, of
+    its file list and of each file checks the names; each file is then
+    decided by the record rules.
     """
-    s1, s2, s3 = f"_{out}_parse", f"_{out}_fields", f"_{out}_list"
-    text = f"cast(`{value}` as string)"
-    fl_v = f"{s1}.p.filelist"
-    staged = materialize(df, s1, _parse_text(text, _EVENT_VARIANT_SCHEMA))
+    s1, s2, s3, s4 = (f"_{out}_{n}" for n in ("parse", "list", "files", "ok"))
+    t = f"cast(`{value}` as string)"
     staged = materialize(
-        staged,
-        s2,
-        f"named_struct('top', {_inspect_fields({f: f'{s1}.p.{f}' for f in ('name', 'eventType')})}, "
-        f"'fl_absent', ({fl_v} IS NULL OR is_variant_null({fl_v})), "
-        f"'fl', try_variant_get({fl_v}, '$', 'map<string,variant>'))",
+        df,
+        s1,
+        f"named_struct('state', {_text_state(t)}, "
+        f"'lead', startswith(btrim({t}, {_JSON_WS}), '{{'), "
+        f"'p', from_json({t}, '{_EVENT_TEXT_SCHEMA}', {_PARSE_OPTIONS}), "
+        f"'keys', json_object_keys({t}), "
+        f"'fl', get_json_object({t}, '$.filelist'))",
     )
-    file_v = f"try_element_at({s2}.fl, 'file')"
-    elements = f"try_variant_get({file_v}, '$', 'array<variant>')"
     staged = materialize(
         staged,
-        s3,
-        f"named_struct('size', {_inspect(f'try_element_at({s2}.fl, {chr(39)}size{chr(39)})')}, "
-        f"'file_absent', ({file_v} IS NULL OR is_variant_null({file_v})), "
-        f"'file_is_array', {elements} IS NOT NULL, "
-        f"'decided', {_decided_elements(elements)})",
+        s2,
+        f"named_struct('keys', json_object_keys({s1}.fl), "
+        f"'parsed', from_json({s1}.fl, '{_FILELIST_TEXT_SCHEMA}', {_PARSE_OPTIONS}), "
+        f"'texts', from_json({s1}.fl, 'file array<string>').file)",
     )
-    fl_absent = f"{s2}.fl_absent"
-    no_list = f"({fl_absent} OR {s3}.file_absent)"
+    element = (
+        f"transform({s2}.texts, (e, i) -> named_struct('t', e, "
+        f"'lead', startswith(btrim(e, {_JSON_WS}), '{{'), "
+        f"'p', try_element_at({s2}.parsed.file, i + 1), "
+        f"'keys', json_object_keys(e)))"
+    )
+    staged = materialize(staged, s3, element)
+    ok_e, record_e = _record_decision("x.t", "x", whole_text=False)
+    decided = f"transform({s3}, x -> named_struct('ok', x.t IS NULL OR {ok_e}, 'x', x))"
+    staged = materialize(staged, s4, decided)
+
+    size_text = f"{s1}.p.filelist.size"
+    size_type = (
+        f"schema_of_variant(variant_get(from_json({t}, 'filelist variant', {_PARSE_OPTIONS}).filelist, '$.size'))"
+    )
+    list_size = (
+        f"CASE WHEN {size_text} IS NULL THEN CAST(NULL AS int) "
+        f"WHEN {size_text} RLIKE {_PLAIN_INTEGER} THEN try_cast({size_text} AS int) "
+        f"ELSE CASE WHEN startswith({size_type}, 'DECIMAL') "
+        f"THEN try_cast(try_cast({size_text} AS decimal(38,18)) AS int) "
+        f"WHEN {size_type} IN ('DOUBLE', 'FLOAT') THEN try_cast(try_cast({size_text} AS double) AS int) END END"
+    )
+    fl_absent = f"({s1}.p.filelist IS NULL)"
+    file_absent = f"({s2}.parsed.file IS NULL)"
+    names_schema = "name variant, eventType variant"
     checks = [
         f"{s1}.lead",
         f"{s1}.p._corrupt IS NULL",
         f"{s1}.keys IS NOT NULL",
-        f"forall({s1}.keys, k -> array_contains({_names(_EVENT_FIELDS)}, k))",
-        _text_ok(f"{s2}.top.name"),
-        _text_ok(f"{s2}.top.eventType"),
-        f"({fl_absent} OR ({s2}.fl IS NOT NULL AND forall(map_keys({s2}.fl), k -> array_contains({_names(_FILELIST_FIELDS)}, k))))",
-        f"({fl_absent} OR ({_integer_ok(f'{s3}.size', 'int')} AND ({s3}.file_absent OR "
-        f"({s3}.file_is_array AND forall({s3}.decided, d -> d.ok)))))",
+        f"size(array_except({s1}.keys, {_names(_EVENT_FIELDS)})) = 0",
+        _text_field_ok(t, names_schema, f"{s1}.p.name", "name"),
+        _text_field_ok(t, names_schema, f"{s1}.p.eventType", "eventType"),
+        f"({fl_absent} OR ({s1}.fl IS NOT NULL AND {s2}.keys IS NOT NULL "
+        f"AND size(array_except({s2}.keys, {_names(_FILELIST_FIELDS)})) = 0 "
+        f"AND {s2}.parsed._corrupt IS NULL "
+        f"AND ({size_text} IS NULL OR ({list_size}) IS NOT NULL) "
+        f"AND ({file_absent} OR forall({s4}, d -> d.ok))))",
     ]
     ok = "coalesce(" + " AND ".join(checks) + ", false)"
+    no_list = f"({fl_absent} OR {file_absent})"
+    files = f"transform({s4}, d -> CASE WHEN d.x.t IS NULL THEN CAST(NULL AS {FILE_DDL}) ELSE {record_e.replace('x.', 'd.x.')} END)"
     event = (
-        f"named_struct('name', {_text_value(f'{s2}.top.name')}, "
-        f"'eventType', {_text_value(f'{s2}.top.eventType')}, "
+        f"named_struct('name', {s1}.p.name, 'eventType', {s1}.p.eventType, "
         f"'filelist', named_struct("
-        f"'size', CASE WHEN {fl_absent} THEN CAST(NULL AS int) ELSE {_integer_value(f'{s3}.size', 'int')} END, "
-        f"'file', CASE WHEN {no_list} THEN CAST(array() AS array<{FILE_DDL}>) "
-        f"ELSE transform({s3}.decided, d -> d.record) END))"
+        f"'size', CASE WHEN {fl_absent} THEN CAST(NULL AS int) ELSE {list_size} END, "
+        f"'file', CASE WHEN {no_list} THEN CAST(array() AS array<{FILE_DDL}>) ELSE {files} END))"
     )
-    decided = (
-        f"named_struct('ok', {ok}, 'event', CASE WHEN {ok} THEN {event} END, "
-        f"'list_present', CASE WHEN {ok} THEN NOT {no_list} END)"
+    staged = staged.withColumn(f"_{out}_okall", F.expr(ok))
+    okc = f"_{out}_okall"
+    decided_event = (
+        f"named_struct('ok', {okc}, 'event', CASE WHEN {okc} THEN {event} END, "
+        f"'list_present', CASE WHEN {okc} THEN NOT {no_list} END)"
     )
     rejected = f"named_struct('ok', false, 'event', CAST(NULL AS {EVENT_DDL}), 'list_present', CAST(NULL AS boolean))"
-    result = _outcome(f"{s1}.state", decided, rejected)
-    return staged.withColumn(out, F.expr(result)).drop(s1, s2, s3)
+    result = _outcome(f"{s1}.state", decided_event, rejected)
+    return staged.withColumn(out, F.expr(result)).drop(s1, s2, s3, s4, okc)
 
 
 def encode_event(event: Column) -> Column:

@@ -91,3 +91,54 @@ def test_edge_cases_match_the_reference_decoder(spark):
         else:
             assert result is not None and result[0] is True, value
             assert result[1].asDict() == want, value
+
+
+# Events made up for the test, one per decoding rule.
+EVENT_CASES = [
+    b'{"name":"d","eventType":"FIRST","filelist":{"size":1,"file":[{"filename":"a","size":1}]}}',
+    b"{}",
+    b'{"name":"d","filelist":{"size":5}}',
+    b'{"name":"d","filelist":null}',
+    b'{"name":"d","filelist":{"file":null}}',
+    b'{"name":"d","filelist":{"size":0,"file":[]}}',
+    b'{"name":"d","filelist":"{\\"size\\":1}"}',
+    b'{"name":"d","filelist":{"size":1,"file":"[]"}}',
+    b'{"name":"d","filelist":{"size":1,"file":["{\\"size\\":1}"]}}',
+    b'{"name":"d","filelist":{"size":1,"file":[{"filename":"a","x":1}]}}',
+    b'{"name":"d","filelist":{"size":2,"file":[null,{"filename":"a"}]}}',
+    b'{"name":"d","filelist":{"size":1,"file":[{"filename":{"a":1}}]}}',
+    b'{"name":{"a":1}}',
+    b'{"name":7,"eventType":true}',
+    b'{"name":"d","filelist":{"size":"12","file":[]}}',
+    b'{"name":"d","filelist":{"size":1.5,"file":[]}}',
+    b'{"name":"d","filelist":{"size":3000000000,"file":[]}}',
+    b'{"name":"d","filelist":{"size":"x","file":[]}}',
+    b'{"name":"d","filelist":{"size":1,"file":[],"extra":1}}',
+    b'{"name":"d","other":1}',
+    b'{"name":"d"} trailing',
+    b'{"name":"d","filelist":{"size":1,"file":[{"size":"7"}]}}',
+    b'{"name":"d","filelist":{"size":1,"file":[{"size":1.9}]}}',
+    b"[]",
+    b"null",
+    b"",
+    b"\xff",
+    None,
+]
+
+
+def test_event_cases_match_the_reference_decoder(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(EVENT_CASES)], "i int, value binary")
+    got = [r["e"] for r in codec.with_decoded_event(df, "value", "e").orderBy("i").collect()]
+    for value, result in zip(EVENT_CASES, got):
+        want = brute.decode_event(value)
+        if want is brute.NO_RECORD:
+            assert result is None, value
+        elif want is brute.BAD:
+            assert result is not None and result["ok"] is False, value
+        else:
+            event, present = want
+            assert result is not None and result["ok"] is True, value
+            e = result["event"]
+            assert (e["name"], e["eventType"], e["filelist"]["size"]) == (event["name"], event["eventType"], event["size"]), value
+            assert [None if f is None else f.asDict() for f in e["filelist"]["file"]] == event["file"], value
+            assert result["list_present"] == present, value
