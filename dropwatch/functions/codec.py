@@ -8,18 +8,20 @@ truncated toward zero for an integer field, and a string holding a plain
 integer is accepted for one.  Text after the first object is ignored and a
 repeated field keeps its last value.
 
-Everything is built from Spark's own JSON and variant functions, so the work
-stays in the JVM.  Plain ``from_json`` is too lenient on its own (it accepts
-unknown fields, empty text and objects in string fields), so a value is
-parsed once into variant fields, which keep each field's JSON type, and its
-top-level field names are read with ``json_object_keys``.
-
-Decoding parses a value once and materializes the result as a column, so
-the parse runs once per value whatever later steps refer to it.  They are produced by a one-row ``inline`` generator: a filter on
-the decoded result (the usual next step) then stays above them instead of
-being rewritten into a condition that repeats every parse.  Nested file lists
-are decoded the same way inside ``transform``.  The expressions are written
-as SQL text, which Spark parses in one call per step.
+Everything is built from Spark's own JSON functions, so the work stays in
+the JVM.  Plain ``from_json`` is too lenient on its own (it accepts unknown
+fields, empty text and objects in string fields), so decoding adds three
+checks: ``json_object_keys`` reads the field names; a text parse shows each
+value's text, and only a value whose text starts like an object or array, or
+a size that is not a plain integer, is looked up again in a variant parse
+that tells the JSON types apart -- clean values never pay for it; typed
+schemas enforce the shape of an event (an object ``filelist`` holding an
+array of objects ``file``).
+
+Each parse is materialized once as a column through a one-row ``inline``
+generator: a filter on the decoded result (the usual next step) then stays
+above it instead of being rewritten into a condition that repeats the parse.
+The expressions are SQL text, which Spark parses in one call per step.
 """
 
 from __future__ import annotations
