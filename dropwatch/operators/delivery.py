@@ -62,7 +62,8 @@ class SpoolTransport:
 
     A spool folder on shared storage decouples the job from the receiving
     service: a forwarder can pick the files up later.  Each file holds the
-    URL, the headers and the body of one request.
+    URL, the headers and the body of one request.  The folder is a local path
+    or a URI that ``pyarrow.fs`` understands (``file:``, ``hdfs:``, ``s3:``).
     """
 
     ACCEPTED = 202
@@ -71,14 +72,21 @@ class SpoolTransport:
         self.folder = folder
 
     def post(self, url: str, body: bytes, headers: dict[str, str]) -> int:
-        os.makedirs(self.folder, exist_ok=True)
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else _local_uri(self.folder))
+        filesystem.create_dir(root, recursive=True)
         record = {"url": url, "headers": headers, "body": body.decode("utf-8")}
-        name = os.path.join(self.folder, f"{uuid.uuid4().hex}.json")
-        with open(name, "w", encoding="utf-8") as out:
-            json.dump(record, out)
+        with filesystem.open_output_stream(f"{root}/{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps(record).encode("utf-8"))
         return self.ACCEPTED
 
 
+def _local_uri(path: str) -> str:
+    """``file:`` URI of a local path (also accepts ``file:/x`` as Spark writes it)."""
+    return "file://" + os.path.abspath(path.removeprefix("file:"))
+
+
 def _poster(transport, url: str):
     headers = {"Content-Type": CONTENT_TYPE}
 

@@ -102,7 +102,7 @@ def redeliver_failed_events(
     work = new_work_folder(spark, "redeliver_failed_events")
     todo = stage_table(spark, undelivered_events(spark, folder), "undelivered")
     if transport is None and root_url is None:
-        transport = dl.SpoolTransport(f"{work}/spool".removeprefix("file:"))
+        transport = dl.SpoolTransport(f"{work}/spool")
         root_url = "spool://events"
     attempts_table = f"{work}/post_attempts"
     read_post_attempts(spark, folder).write.parquet(attempts_table)
@@ -133,7 +133,7 @@ def deliver_events(spark: SparkSession, folder: str, root_url: str | None = None
     """
     work = new_work_folder(spark, "deliver_events")
     if transport is None and root_url is None:
-        transport = dl.SpoolTransport(f"{work}/spool".removeprefix("file:"))
+        transport = dl.SpoolTransport(f"{work}/spool")
         root_url = "spool://events"
     events = _postable(spark, folder).select(
         "partition", "offset", F.col("key_text").alias("key"), "body"

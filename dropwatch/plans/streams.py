@@ -96,7 +96,7 @@ def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _spool(root: str):
     """A spool transport in the run's folder, for runs without an endpoint."""
-    return delivery_ops.SpoolTransport(f"{root}/spool".removeprefix("file:")), "spool://events"
+    return delivery_ops.SpoolTransport(f"{root}/spool"), "spool://events"
 
 
 def deliver_event_stream(

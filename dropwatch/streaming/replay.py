@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.timing import epoch_micros
 from ..operators.ordered import running_max
 from ..operators.windows import DEFAULT_BUCKET_OFFSETS
+from ..schemas import LOG_SCHEMA
 from ..sources.logs import LOG_COLUMNS
 
 
@@ -51,6 +52,15 @@ def write_slices(log: DataFrame, path: str, slices: int) -> None:
 
 
 def publish_slice(spark: SparkSession, sliced_path: str, index: int, input_path: str) -> None:
-    """Append slice ``index`` to a stream's input folder as new files."""
-    part = spark.read.parquet(f"{sliced_path}/slice={index}").select(*LOG_COLUMNS)
+    """Append slice ``index`` to a stream's input folder as new files.
+
+    A slice with no rows still appends an empty file, so every run sees the
+    input folder.
+    """
+    part = (
+        spark.read.schema(LOG_SCHEMA)
+        .parquet(sliced_path)
+        .where(F.col("slice") == F.lit(index))
+        .select(*LOG_COLUMNS)
+    )
     part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(input_path)
