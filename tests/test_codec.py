@@ -1,4 +1,4 @@
-"""The JSON codec: round trips of generated records and hand-picked edge cases."""
+"""The JSON codec: round trips of generated records, and edge cases against the plain-Python decoder."""
 
 import json
 
@@ -80,7 +80,7 @@ EDGE_CASES = [
 ]
 
 
-def test_edge_cases_match_the_reference_decoder(spark):
+def test_edge_cases_match_the_plain_python_decoder(spark):
     got = _decode_all(spark, EDGE_CASES)
     for value, result in zip(EDGE_CASES, got):
         want = brute.decode_file(value)
@@ -126,7 +126,7 @@ EVENT_CASES = [
 ]
 
 
-def test_event_cases_match_the_reference_decoder(spark):
+def test_event_cases_match_the_plain_python_decoder(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(EVENT_CASES)], "i int, value binary")
     got = [r["e"] for r in codec.with_decoded_event(df, "value", "e").orderBy("i").collect()]
     for value, result in zip(EVENT_CASES, got):
