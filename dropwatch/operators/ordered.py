@@ -11,8 +11,10 @@ Here the order is cut into buckets that grow with the order (offset ranges,
 minutes).  The running maximum is taken inside each ``(group, bucket)`` and
 combined with the maximum of all earlier buckets of the group, read from a
 summary with one row per bucket.  The summary is small next to the data (one
-row per group and bucket) and Spark broadcasts it when it is small enough;
-otherwise the join reuses the partitioning of the bucketed window.
+row per group and bucket, combined on the map side before its shuffle) and
+Spark broadcasts it when it is small enough; otherwise the join reuses the
+partitioning of the bucketed window.  The input is read by both the window
+and the summary, so callers stage an expensive input as a table first.
 """
 
 from __future__ import annotations
@@ -51,13 +53,7 @@ def running_max(
         spec = spec.rowsBetween(Window.unboundedPreceding, end)
     earlier = Window.partitionBy(*by).orderBy("_rm_bucket").rowsBetween(Window.unboundedPreceding, -1)
 
-    # One exchange feeds both the bucketed window and the bucket summary, so
-    # Spark computes the input once and reuses the shuffle for the summary.
-    with_bucket = (
-        df.withColumn("_rm_bucket", bucket)
-        .withColumn("_rm_value", value_col)
-        .repartition(*by, "_rm_bucket")
-    )
+    with_bucket = df.withColumn("_rm_bucket", bucket).withColumn("_rm_value", value_col)
     summary = (
         with_bucket.groupBy(*by, "_rm_bucket")
         .agg(F.max("_rm_value").alias("_rm_bucket_max"))
@@ -88,7 +84,7 @@ def previous_value(
     summary with one row per bucket.
     """
     by = list(by)
-    with_bucket = df.withColumn("_pv_bucket", bucket).repartition(*by, "_pv_bucket")
+    with_bucket = df.withColumn("_pv_bucket", bucket)
     inside = Window.partitionBy(*by, "_pv_bucket").orderBy(order)
     earlier = Window.partitionBy(*by).orderBy("_pv_bucket")
     summary = (
