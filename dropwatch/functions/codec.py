@@ -207,7 +207,10 @@ def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
     )
     staged = materialize(staged, s3, element)
     ok_e, record_e = _record_decision("x.t", "x", whole_text=False)
-    decided = f"transform({s3}, x -> named_struct('ok', x.t IS NULL OR {ok_e}, 'x', x))"
+    decided = (
+        f"transform({s3}, x -> named_struct('ok', x.t IS NULL OR {ok_e}, "
+        f"'record', CASE WHEN x.t IS NULL THEN CAST(NULL AS {FILE_DDL}) ELSE {record_e} END))"
+    )
     staged = materialize(staged, s4, decided)
 
     size_text = f"{s1}.p.filelist.size"
@@ -239,7 +242,7 @@ def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
     ]
     ok = "coalesce(" + " AND ".join(checks) + ", false)"
     no_list = f"({fl_absent} OR {file_absent})"
-    files = f"transform({s4}, d -> CASE WHEN d.x.t IS NULL THEN CAST(NULL AS {FILE_DDL}) ELSE {record_e.replace('x.', 'd.x.')} END)"
+    files = f"transform({s4}, d -> d.record)"
     event = (
         f"named_struct('name', {s1}.p.name, 'eventType', {s1}.p.eventType, "
         f"'filelist', named_struct("
