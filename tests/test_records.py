@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dropwatch.plans import records
 
@@ -161,3 +162,19 @@ def test_rule_table_classification(spark, case):
         assert got[k] == expected
     builtin = {r["key_text"]: r["event_type"] for r in records.classify_paths(spark, folder).collect()}
     assert builtin == {k: brute.classify(k) for k in keys}
+
+
+def test_reordering_and_repartitioning_the_log_changes_nothing(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    shuffled = str(tmp_path)
+    (
+        spark.read.parquet(f"{folder}/record_log.parquet")
+        .orderBy(F.rand(7))
+        .repartition(7)
+        .write.parquet(f"{shuffled}/record_log.parquet")
+    )
+    original = sorted((r["name"], r["window_start"], r["payload"]) for r in records.file_events(spark, folder).collect())
+    again = sorted((r["name"], r["window_start"], r["payload"]) for r in records.file_events(spark, shuffled).collect())
+    assert original == again
+    late = sorted((r["partition"], r["offset"]) for r in records.late_records(spark, folder).collect())
+    assert late == sorted((r["partition"], r["offset"]) for r in records.late_records(spark, shuffled).collect())
