@@ -99,3 +99,65 @@ def test_running_counts_revise_hours_once_per_position(spark, tmp_path):
         counts.start_counts(spark, pl.read_validated_stream(spark, paths), changes, str(tmp_path / "ck")).awaitTermination()
     got = {r["key_text"]: (r["files"], r["bytes"]) for r in counts.current_counts(spark, changes).collect()}
     assert got == {"A": (6, 0 + 1 + 2 + 4 + 6 + 7), "B": (3, 3 + 5 + 8)}
+
+
+class RecordingTransport:
+    """Accepts every post and keeps its body in a folder (made-up endpoint for the test)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def post(self, url, body, headers):
+        import os
+        import uuid
+
+        os.makedirs(self.folder, exist_ok=True)
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "wb") as out:
+            out.write(body)
+        return 200
+
+
+def _event_rows(offsets):
+    rows = []
+    for o in offsets:
+        event = {"name": f"/d/{o}", "eventType": "none", "filelist": {"size": 1, "file": [{"filename": f"f{o}"}]}}
+        rows.append((f"/d/{o}".encode(), json.dumps(event).encode(), "file_events", 0, o, EPOCH + dt.timedelta(minutes=o)))
+    return rows
+
+
+def test_delivery_resumes_without_posting_again(spark, tmp_path):
+    import os
+
+    from dropwatch.streaming import delivery
+
+    source, outcomes, calls = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "calls")
+    transport = RecordingTransport(calls)
+    # A bad value, made up for the test, goes to the quarantine.
+    first = _event_rows([0, 1, 2]) + [(b"/d/x", b"{'broken", "file_events", 0, 3, EPOCH)]
+    for batch in [first, _event_rows([2, 4, 5])]:
+        spark.createDataFrame(batch, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        delivery.start_delivery(
+            spark,
+            pl.read_log_stream(spark, source),
+            outcomes,
+            str(tmp_path / "ck"),
+            "http://receiver.test",
+            transport,
+            quarantine_path=str(tmp_path / "quarantine"),
+        ).awaitTermination()
+    stored = delivery.stored_outcomes(spark, outcomes).collect()
+    assert sorted(r["offset"] for r in stored) == [0, 1, 2, 4, 5]
+    assert len(os.listdir(calls)) == 5
+    assert [r["offset"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [3]
+
+
+def test_ingest_reports_audit_metrics(spark, tmp_path):
+    paths = pl.PipelinePaths(str(tmp_path / "p"))
+    source = str(tmp_path / "in")
+    spark.createDataFrame(_rows(RECORDS), LOG_SCHEMA).coalesce(1).write.parquet(source)
+    query = pl.start_ingest(spark, pl.read_log_stream(spark, source), paths)
+    query.awaitTermination()
+    metrics = [p["observedMetrics"]["ingest"] for p in query.recentProgress if "ingest" in p.get("observedMetrics", {})]
+    assert sum(m["records"] for m in metrics) == len(RECORDS)
+    assert sum(m["late"] for m in metrics) == 1
+    assert sum(m["quarantined"] for m in metrics) == 0
