@@ -130,21 +130,26 @@ def validation_report(log: DataFrame) -> DataFrame:
     )
 
 
-def fail_on_bad_values(checked: DataFrame) -> DataFrame:
-    """Stop the job with an error at the first undecodable value.
-
-    For jobs that run without a quarantine, as a strict decoder would: the
-    check is part of the plan, so it runs on the executors as rows flow.
-    """
+def _bad_value_error() -> Column:
     message = F.concat(
         F.lit("undecodable value at partition "),
         F.col("partition").cast("string"),
         F.lit(" offset "),
         F.col("offset").cast("string"),
     )
+    return F.raise_error(message)
+
+
+def fail_on_bad_values(checked: DataFrame) -> DataFrame:
+    """Stop the job with an error at the first undecodable value.
+
+    For jobs that run without a quarantine, as a strict decoder would: the
+    check is part of the plan, so it runs on the executors as rows flow.
+    Every row must reach the sink for the check to see it.
+    """
     return checked.withColumn(
         "reason",
-        F.when(F.col("reason") == REASON_BAD_VALUE, F.raise_error(message)).otherwise(F.col("reason")),
+        F.when(F.col("reason") == REASON_BAD_VALUE, _bad_value_error()).otherwise(F.col("reason")),
     )
 
 
@@ -152,13 +157,12 @@ def write_split(checked: DataFrame, clean_path: str, quarantine_path: str | None
     """Write valid records to the clean table and the rest, with raw bytes, to the quarantine.
 
     Without a quarantine the write stops with an error on an undecodable
-    value; records with a null key or value are still kept apart.
+    value, and records with a null key or value are left out.
     """
-    if quarantine_path is None:
-        checked = fail_on_bad_values(checked)
     columns = ["topic", "partition", "offset", "timestamp", "key_text", "reason", "valid", *flat_file_columns("file")]
-    clean = checked.where(F.col("valid")).select(*columns)
-    rest = checked.where(~F.col("valid")).select(*columns, F.col("value").alias("raw"))
-    clean.write.parquet(clean_path)
-    if quarantine_path is not None:
-        rest.write.parquet(quarantine_path)
+    if quarantine_path is None:
+        keep = F.col("valid") | F.when(F.col("reason") == REASON_BAD_VALUE, _bad_value_error()).otherwise(F.lit(False))
+        checked.where(keep).select(*columns).write.parquet(clean_path)
+        return
+    checked.where(F.col("valid")).select(*columns).write.parquet(clean_path)
+    checked.where(~F.col("valid")).select(*columns, F.col("value").alias("raw")).write.parquet(quarantine_path)

@@ -178,3 +178,15 @@ def test_reordering_and_repartitioning_the_log_changes_nothing(spark, data_root,
     assert original == again
     late = sorted((r["partition"], r["offset"]) for r in records.late_records(spark, folder).collect())
     assert late == sorted((r["partition"], r["offset"]) for r in records.late_records(spark, shuffled).collect())
+
+
+def test_validation_without_quarantine_stops_on_a_bad_value(spark, data_root, tmp_path):
+    from dropwatch.operators import validate
+    from dropwatch.sources.tables import read_record_log
+
+    checked = validate.validated_records(read_record_log(spark, f"{data_root}/odd"))
+    with pytest.raises(Exception, match="undecodable value"):
+        validate.write_split(checked, str(tmp_path / "clean"), None)
+    clean_only = checked.where(F.col("reason").isNull() | (F.col("reason") != "bad_value"))
+    validate.write_split(clean_only, str(tmp_path / "clean2"), None)
+    assert spark.read.parquet(str(tmp_path / "clean2")).count() == clean_only.where(F.col("valid")).count()

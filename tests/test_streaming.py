@@ -161,3 +161,16 @@ def test_ingest_reports_audit_metrics(spark, tmp_path):
     assert sum(m["records"] for m in metrics) == len(RECORDS)
     assert sum(m["late"] for m in metrics) == 1
     assert sum(m["quarantined"] for m in metrics) == 0
+
+
+def test_ingest_without_quarantine_stops_on_a_bad_value(spark, tmp_path):
+    import pytest
+
+    paths = pl.PipelinePaths(str(tmp_path / "p"))
+    source = str(tmp_path / "in")
+    # The single-quoted value is made up for the test: a strict decoder rejects it.
+    rows = _rows(RECORDS[:2]) + [(b"A", b"{'size':1}", "file_arrivals", 0, 2, EPOCH + dt.timedelta(seconds=70))]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(source)
+    query = pl.start_ingest(spark, pl.read_log_stream(spark, source), paths, quarantine=False)
+    with pytest.raises(Exception, match="undecodable value"):
+        query.awaitTermination()
