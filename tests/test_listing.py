@@ -58,3 +58,41 @@ def test_full_listing_reports_what_file_sources_skip(spark, tmp_path):
     assert {r["directory"] for r in arrivals(entries, "1970-01-01 00:00:00").collect()} == {str(watched)}
     seen_by_file_source = {r["path"].rsplit("/", 1)[-1] for r in list_directories(spark, [str(watched)]).collect()}
     assert seen_by_file_source == {"a.txt", "sp ace+%.txt"}
+
+
+def test_listing_stream_reports_each_new_entry_once(spark, tmp_path):
+    import os
+
+    from dropwatch.sources import dirlisting
+
+    watched = tmp_path / "watch"
+    watched.mkdir()
+    old = watched / "before.txt"
+    old.write_bytes(b"old")
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    dirlisting.register(spark)
+    stream = (
+        spark.readStream.format("dirlisting")
+        .option("paths", json.dumps([str(watched)]))
+        .option("since", "2020-01-01T00:00:00")
+        .load()
+    )
+    out = str(tmp_path / "out")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        (watched / "a.txt").write_bytes(b"abc")
+        (watched / ".hidden").write_bytes(b"")
+        query.processAllAvailable()
+        (watched / "b.txt").write_bytes(b"b")
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    names = sorted(r["path"].rsplit("/", 1)[-1] for r in spark.read.parquet(out).collect())
+    assert names == [".hidden", "a.txt", "b.txt"]
