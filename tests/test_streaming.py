@@ -174,3 +174,24 @@ def test_ingest_without_quarantine_stops_on_a_bad_value(spark, tmp_path):
     query = pl.start_ingest(spark, pl.read_log_stream(spark, source), paths, quarantine=False)
     with pytest.raises(Exception, match="undecodable value"):
         query.awaitTermination()
+
+
+def test_delivery_without_quarantine_stops_on_an_undecodable_event(spark, tmp_path):
+    import pytest
+
+    from dropwatch.streaming import delivery
+
+    source = str(tmp_path / "log")
+    # The broken value is made up for the test.
+    rows = _event_rows([0]) + [(b"/d/x", b"{'broken", "file_events", 0, 1, EPOCH)]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(source)
+    query = delivery.start_delivery(
+        spark,
+        pl.read_log_stream(spark, source),
+        str(tmp_path / "out"),
+        str(tmp_path / "ck"),
+        "http://receiver.test",
+        RecordingTransport(str(tmp_path / "calls")),
+    )
+    with pytest.raises(Exception, match="undecodable event"):
+        query.awaitTermination()
