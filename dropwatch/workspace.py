@@ -38,7 +38,10 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     running maximum and its summary, a global maximum): the expensive steps
     before the table run once, each branch scans only the columns it needs,
     and the lineage is cut, so a lost executor does not replay them.
+    The folder is removed when the session's JVM ends.
     """
     path = new_work_folder(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
