@@ -20,6 +20,26 @@ def may_link(bound: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, percen
     return bound * (100 + percent) >= percent * (sizes_a + sizes_b)
 
 
+def fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """Count vectors (one a row) over fewer groups; both numbers of groups are powers of two."""
+    return counts.reshape(len(counts), -1, groups).sum(axis=1, dtype=np.int64)
+
+
+def overlap_bounds(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """The most elements that each pair of sets can share, by their count vectors of one byte a group.
+
+    Of two vectors with different numbers of groups the finer one is folded.
+    """
+    widths = np.array([[len(x), len(y)] for x, y in zip(a, b, strict=True)]).reshape(-1, 2)
+    out = np.zeros(len(widths), np.int64)
+    for width_a, width_b in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == (width_a, width_b)).all(axis=1))
+        groups = min(width_a, width_b)
+        sides = (np.frombuffer(b"".join(x[i] for i in rows), np.uint8).reshape(-1, w) for x, w in ((a, width_a), (b, width_b)))
+        out[rows] = np.minimum(*(fold(x, groups) for x in sides)).sum(axis=1)
+    return out
+
+
 class CountTree:
     """Points packed into leaves by set size and then by their counts; inner nodes hold the largest counts below."""
 

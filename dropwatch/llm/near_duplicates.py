@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from ..workspace import stage_table
 from .components import connected_components
-from .count_tree import CountTree, may_link
+from .count_tree import CountTree, fold, may_link, overlap_bounds
 from .tables import new_name, read_documents, steps
 from .words import mix, shingles
 
-#: Hash groups of a count vector.
-GROUPS = 128
+#: Least number of hash groups of a count vector, and elements of a group on average in larger sets, at most.
+GROUPS, ELEMENTS = 128, 4
 #: Shingles in a task's counting buffer, and how often one must occur in it to be reported as frequent.
 BUFFER, REPEATS = 4_000_000, 8
 #: The most frequent shingles that are sorted behind all others (8 bytes each on every executor).
@@ -80,6 +80,15 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
 
 
+def count_vector(shingles: np.ndarray) -> bytes:
+    """How many of a set's hashes fall into each group, a byte each; larger sets have more groups.
+
+    Distinct hashes spread evenly, so no group of about ``ELEMENTS`` comes near 255.
+    """
+    groups = max(GROUPS, 1 << (len(shingles) // ELEMENTS).bit_length())
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+
+
 def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         common = frequent.value
@@ -92,7 +101,6 @@ def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batche
             if len(common) and len(values):
                 at = np.minimum(np.searchsorted(common, values), len(common) - 1)
                 rank = np.where(common[at] == values, order[at] + 1, 0)
-            groups = (values % np.uint64(GROUPS)).astype(np.int64)
             tokens = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
             names = mix(values ^ np.uint64(0x5851F42D4C957F2D))
             first, classes, counts, prefixes = 0, [], [], []
@@ -101,7 +109,7 @@ def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batche
                 keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 by_rank = np.argsort(rank[first:last], kind="stable")[:keep]
                 classes.append(int(names[first:last].sum().view(np.int64)) if len(s) else 0)
-                counts.append(np.minimum(np.bincount(groups[first:last], minlength=GROUPS), 65535).astype("<u2").tobytes())
+                counts.append(count_vector(s))
                 prefixes.append(tokens[first:last][by_rank])
                 first = last
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -121,20 +129,13 @@ def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batche
     return run
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, GROUPS)
-
-
 def _bounded(percent: int) -> Callable[[Batches], Batches]:
     """Drop pairs whose count vectors rule out the similarity."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            a, b = (_vectors(batch.column(c)) for c in ("counts_a", "counts_b"))
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            # a count at the limit of its 16 bits may stand for more
-            bound = np.where((a == 65535) | (b == 65535), np.maximum(n_a, n_b)[:, None], np.minimum(a, b)).sum(axis=1)
-            keep = may_link(bound.astype(np.int64), n_a, n_b, percent)
+            bound = overlap_bounds(*(batch.column(c).to_pylist() for c in ("counts_a", "counts_b")))
+            keep = may_link(bound, *(batch.column(c).to_numpy() for c in ("n_a", "n_b")), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -167,8 +168,8 @@ def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
 
     def join(block: pa.Table) -> Iterator[pa.RecordBatch]:
         names, component = block["class"].to_numpy(), block["component"].to_numpy()
-        counts, sizes = _vectors(block["counts"]).astype(np.int64), block["n_shingles"].to_numpy()
-        counts = np.where(counts == 65535, sizes[:, None], counts)
+        vectors, sizes = block["counts"].to_pylist(), block["n_shingles"].to_numpy()
+        counts = np.concatenate([fold(np.frombuffer(v, np.uint8)[None], GROUPS) for v in vectors])
         side = block["side"].to_numpy()
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1)
@@ -176,7 +177,9 @@ def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
         for i, j in tree.join(CountTree(counts[right], sizes[right]), percent) if len(right) else tree.join(tree, percent):
             i, j = left[i], (right if len(right) else left)[j]
             new = component[i] != component[j]
-            a, b = names[i][new], names[j][new]
+            i, j = i[new], j[new]
+            likely = may_link(overlap_bounds([vectors[x] for x in i], [vectors[x] for x in j]), sizes[i], sizes[j], percent)
+            a, b = names[i][likely], names[j][likely]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     def run(batches: Batches) -> Batches:
