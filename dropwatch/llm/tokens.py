@@ -29,7 +29,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Most words that the lexicon holds, and how often a task must see a word to report it.
 LEXICON_WORDS, REPEATS = 200_000, 4
 #: Words whose ids a task keeps at hand.
-AT_HAND = 1_000_000
+AT_HAND = 300_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -82,30 +82,31 @@ class Vocabulary:
         return [w for part in parts for w in ([part] if part in self.special else regex.findall(WORDS, part))]
 
 
-def _count_words(vocabulary) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        counts: Counter = Counter()
+def _count_words(batches: Batches) -> Batches:
+    counts: Counter = Counter()
 
-        def report() -> pa.RecordBatch:
-            often = [(w, n) for w, n in counts.items() if n >= REPEATS]
-            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
+    def report() -> pa.RecordBatch:
+        often = [(f" {w}", n) for w, n in counts.items() if n >= REPEATS and w.isalpha()]
+        return pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
-        for batch in steps(batches):
-            for text in batch.column("text").to_pylist():
-                counts.update(vocabulary.value.words(text or ""))
-            if len(counts) > AT_HAND:
-                yield report()
-                counts.clear()
-        yield report()
+    for batch in steps(batches):
+        for text in batch.column("text").to_pylist():
+            counts.update((text or "").split(" "))
+        if len(counts) > AT_HAND:
+            yield report()
+            counts.clear()
+    yield report()
 
-    return run
 
+def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
+    """The words of letters after a space that occur most often in all documents, with that space.
 
-def frequent_words(docs: DataFrame, vocabulary, most: int = LEXICON_WORDS) -> list[str]:
-    """The words that occur most often in all documents. Each task reports those that repeat; long ones are left out."""
+    Each task reports those that repeat; long ones are left out.  The choice
+    only decides which words are looked up instead of merged.
+    """
     top = (
         docs.select("text")
-        .mapInArrow(_count_words(vocabulary), "word string, n long")
+        .mapInArrow(_count_words, "word string, n long")
         .where("length(word) <= 40")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
@@ -147,7 +148,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    frequent = frequent_words(docs.select(F.col(text_column).alias("text")), shared)
+    frequent = frequent_words(docs.select(F.col(text_column).alias("text")))
     entries = sorted((w.encode(), vocabulary.merge(w)) for w in frequent if w not in vocabulary.special)
     with tempfile.NamedTemporaryFile(prefix="lexicon-", delete=False) as f:
         lexicon.save(lexicon.build(entries), f.name)
