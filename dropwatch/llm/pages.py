@@ -26,6 +26,8 @@ from .tables import read_pages, steps
 
 #: Pages of a host, and share of them, that a class must cover to belong to the template.
 PAGES, SHARE = 3, 0.5
+#: Parts that the pages of each host are dealt into when they meet its template.
+PARTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page; it ends at their end tag, whatever it holds.
@@ -183,7 +185,9 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     """
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")).withColumn("host", host_of(F.col("url")))
     id_type = pages.schema["id"].dataType.simpleString()
-    return pages.join(templates(pages), "host", "left").select("id", "url", "html", "texts").mapInArrow(_extract, f"id {id_type}, url string, text string")
+    parted = pages.withColumn("part", F.pmod(F.xxhash64("id", "url"), F.lit(PARTS)))
+    everywhere = templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+    return parted.join(everywhere, ["host", "part"], "left").select("id", "url", "html", "texts").mapInArrow(_extract, f"id {id_type}, url string, text string")
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
