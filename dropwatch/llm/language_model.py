@@ -5,7 +5,8 @@ the first; for pairs that the table lacks it is ``BACKOFF`` times the word's
 share of all words.  Pairs are dealt by their hash over buckets.  A bucket
 holds all occurrences of its pairs, so it can count them, join each occurrence
 with its count, and add up what each document gets.  The sums of all buckets
-are then added per document.
+are then added per document.  Documents travel in runs, whose pairs in one bucket
+are one row, so the number of rows stays small.
 
 Words are the most frequent ones of the corpus and one symbol for all others,
 so the table of single words has a fixed size.
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,84 +85,105 @@ def count_words(docs: DataFrame) -> Words:
     return Words(hashes[order], np.concatenate([[int(total or 0) - known.sum()], known]))
 
 
+#: What tasks hand on: of a run of documents its pairs in one bucket (pairs, and the place of each one's
+#: document), or what a bucket adds to each document, or the documents themselves with their first sums.
+ROWS = "run long, bucket int, pairs binary, owners binary, sums binary, ids array<{}>, sizes binary"
+
+
+def _row(schema: pa.Schema, **values) -> pa.RecordBatch:
+    """One row with the given values (or an array of one) and nulls."""
+    given = (values.get(f.name) for f in schema)
+    return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array([x], f.type) for f, x in zip(schema, given, strict=True)], schema=schema)
+
+
+def _schema(id_type: pa.DataType) -> pa.Schema:
+    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(id_type), pa.binary())
+    return pa.schema(zip(("run", "bucket", "pairs", "owners", "sums", "ids", "sizes"), kinds, strict=True))
+
+
 def _deal(words, buckets: int) -> Callable[[Batches], Batches]:
     """Send the pairs of each run of documents to their buckets, one row for each bucket."""
 
     def run(batches: Batches) -> Batches:
         model = words.value
-        for batch in steps(batches):
+        number = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(steps(batches), number):
+            schema = _schema(batch.column("id").type)
             hashes, first = _word_hashes(batch.column("text"))
             symbols = model.symbols(hashes)
             sizes = np.diff(first)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
+            owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
             inside = np.flatnonzero(owner[1:] == owner[:-1])
             pairs = symbols[inside].astype(np.uint64) << np.uint64(16) | symbols[inside + 1].astype(np.uint64)
             bucket = mix(pairs + np.uint64(1)) % np.uint64(buckets)
             order = np.argsort(bucket << np.uint64(32) | pairs)
-            pairs, owners = pairs[order].astype(np.uint32), owner[inside][order].astype(np.uint32)
+            pairs, owner = pairs[order].astype(np.uint32), owner[inside][order]
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            rows = np.flatnonzero(np.diff(cuts))
-            numbers = batch.column("row").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(rows, pa.int32()),
-                    pa.array([pairs[cuts[b] : cuts[b + 1]].tobytes() for b in rows], pa.binary()),
-                    pa.array([_numbered(owners[cuts[b] : cuts[b + 1]], numbers) for b in rows], pa.binary()),
-                    pa.array(np.full(len(rows), numbers[0]), pa.int64()),
-                    pa.nulls(len(rows), pa.float64()),
-                    pa.nulls(len(rows), pa.int64()),
-                    pa.nulls(len(rows), batch.column("id").type),
-                ],
-                ["bucket", "pairs", "owners", "row", "score", "n_words", "id"],
-            )
+            for b in np.flatnonzero(np.diff(cuts)).tolist():
+                yield _row(schema, run=number, bucket=b, pairs=pairs[cuts[b] : cuts[b + 1]].tobytes(), owners=owner[cuts[b] : cuts[b + 1]].tobytes())
             # Each document's first word has no word before it.
-            starts = np.zeros(len(sizes))
-            some = sizes > 0
+            starts, some = np.zeros(len(sizes)), sizes > 0
             starts[some] = np.log(model.counts[symbols[first[:-1][some]]] / model.counts.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers % buckets, pa.int32()), pa.nulls(len(sizes), pa.binary()), pa.nulls(len(sizes), pa.binary()), pa.array(numbers), pa.array(starts), pa.array(sizes, pa.int64()), batch.column("id")],
-                ["bucket", "pairs", "owners", "row", "score", "n_words", "id"],
-            )
+            ids = pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), batch.column("id"))
+            yield _row(schema, run=number, bucket=number % buckets, sums=starts.tobytes(), ids=ids, sizes=sizes.astype(np.int64).tobytes())
 
     return run
 
 
-def _numbered(owners: np.ndarray, numbers: np.ndarray) -> bytes:
-    """Distances of the owners' row numbers from the first row; they fit into 32 bits since the rows lie close together."""
-    return (numbers[owners] - numbers[0]).astype(np.uint32).tobytes()
-
-
 def _score(words) -> Callable[[Batches], Batches]:
     """Join the pairs of each bucket with their counts and add up each document's share. Rows come sorted by bucket."""
 
-    def join(held: list[tuple[bytes, bytes, int]], model: Words, id_type: pa.DataType) -> pa.RecordBatch:
-        pairs = np.concatenate([np.frombuffer(p, np.uint32) for p, _, _ in held])
-        rows = np.concatenate([np.frombuffer(o, np.uint32).astype(np.int64) + first for _, o, first in held])
+    def join(held: list[dict], schema: pa.Schema, model: Words) -> Batches:
+        pairs = np.concatenate([np.frombuffer(x["pairs"], np.uint32) for x in held])
         _, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         counts = counts[which]
         before, after = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
         score = np.where(counts >= LEAST, np.log(counts / model.counts[before]), np.log(BACKOFF * model.counts[after] / model.counts.sum()))
-        documents, which = np.unique(rows, return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(documents), pa.array(np.bincount(which, score)), pa.nulls(len(documents), pa.int64()), pa.nulls(len(documents), id_type)], ["row", "score", "n_words", "id"])
+        at = 0
+        for x in held:
+            owners = np.frombuffer(x["owners"], np.uint32)
+            yield _row(schema, run=x["run"], sums=np.bincount(owners, score[at : at + len(owners)]).tobytes())
+            at += len(owners)
 
     def run(batches: Batches) -> Batches:
-        model, held, current, id_type = words.value, [], None, None
+        model, held, schema = words.value, [], None
         for batch in batches:
+            schema = batch.schema
             plain = batch.column("pairs").is_null()
-            id_type = batch.column("id").type
-            yield batch.filter(plain).select(["row", "score", "n_words", "id"])
-            for row in batch.filter(pa.compute.invert(plain)).select(["bucket", "pairs", "owners", "row"]).to_pylist():
-                if row["bucket"] != current and held:
-                    yield join(held, model, id_type)
+            yield batch.filter(plain)
+            for row in batch.filter(pa.compute.invert(plain)).select(["run", "bucket", "pairs", "owners"]).to_pylist():
+                if held and row["bucket"] != held[0]["bucket"]:
+                    yield from join(held, schema, model)
                     held = []
-                current = row["bucket"]
-                held.append((row["pairs"], row["owners"], row["row"]))
+                held.append(row)
         if held:
-            yield join(held, model, id_type)
+            yield from join(held, schema, model)
 
     return run
 
 
+def _add_up(batches: Batches) -> Batches:
+    """Add what the buckets found to each run's documents. Rows come sorted by run, its documents first."""
+
+    def result(documents: tuple[pa.Array, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        ids, sizes, sums = documents
+        scores = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+        return pa.RecordBatch.from_arrays([ids, pa.array(sizes), scores], ["id", "n_words", "score"])
+
+    documents = None
+    for batch in batches:
+        for i in range(batch.num_rows):
+            sums = np.frombuffer(batch.column("sums")[i].as_py())
+            if batch.column("ids")[i].is_valid:
+                if documents:
+                    yield result(documents)
+                documents = batch.column("ids")[i].values, np.frombuffer(batch.column("sizes")[i].as_py(), np.int64), sums.copy()
+            else:
+                documents[2][: len(sums)] += sums
+    if documents:
+        yield result(documents)
+
+
 def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_words`` and ``score`` of each row: the mean logarithm of its words' backoff scores.
 
@@ -169,15 +192,15 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     its own.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     model = count_words(docs)
     words = spark.sparkContext.broadcast(model)
     buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(model.counts.sum()) // BUCKET)
     id_type = docs.schema["id"].dataType.simpleString()
-    dealt = docs.mapInArrow(_deal(words, buckets), f"bucket int, pairs binary, owners binary, row long, score double, n_words long, id {id_type}")
-    scored = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_score(words), f"row long, score double, n_words long, id {id_type}")
-    sums = scored.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), F.max("n_words").alias("n_words"), F.sum("score").alias("total"))
-    return sums.select("id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))
+    dealt = docs.mapInArrow(_deal(words, buckets), ROWS.format(id_type))
+    scored = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_score(words), ROWS.format(id_type))
+    by_run = scored.select("run", "sums", "ids", "sizes").repartition("run").sortWithinPartitions("run", F.col("ids").isNull())
+    return by_run.mapInArrow(_add_up, f"id {id_type}, n_words long, score double")
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:

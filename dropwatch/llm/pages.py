@@ -185,8 +185,8 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     """
     pages = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")).withColumn("host", host_of(F.col("url")))
     id_type = pages.schema["id"].dataType.simpleString()
-    parted = pages.withColumn("part", F.pmod(F.xxhash64("id", "url"), F.lit(PARTS)))
-    everywhere = templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+    parted = pages.withColumn("part", F.pmod(F.hash("id", "url"), F.lit(PARTS)))
+    everywhere = templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     return parted.join(everywhere, ["host", "part"], "left").select("id", "url", "html", "texts").mapInArrow(_extract, f"id {id_type}, url string, text string")
 
 
