@@ -21,14 +21,9 @@ from .windows import DEFAULT_WIDTH, with_window
 def ordered_files(records: DataFrame, width: str = DEFAULT_WIDTH) -> DataFrame:
     """``name, window_start, window_end, files``: each group's files in log order.
 
-    ``records`` are valid records and may still hold copies of a position:
-    copies are identical, sort next to each other and are removed with
-    ``array_distinct`` inside the group, so deduplication needs no shuffle of
-    its own.
+    ``records`` are valid records, one row per log position.
     """
-    items = F.array_distinct(
-        F.array_sort(F.collect_list(F.struct("partition", "offset", "topic", "file")))
-    )
+    items = F.array_sort(F.collect_list(F.struct("partition", "offset", "topic", "file")))
     return (
         with_window(records, width)
         .groupBy(F.col("key_text").alias("name"), "window_start", "window_end")

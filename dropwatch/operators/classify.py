@@ -24,7 +24,6 @@ def pattern_lengths(rules: DataFrame) -> list[int]:
     rows = (
         rules.where(F.col("pattern").isNotNull())
         .select(F.length("pattern").alias("n"))
-        .where(F.col("n") > 0)
         .distinct()
         .collect()
     )

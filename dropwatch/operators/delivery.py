@@ -74,7 +74,7 @@ class SpoolTransport:
     def post(self, url: str, body: bytes, headers: dict[str, str]) -> int:
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(self.folder if "://" in self.folder else _local_uri(self.folder))
+        filesystem, root = fs.FileSystem.from_uri(_uri(self.folder))
         filesystem.create_dir(root, recursive=True)
         record = {"url": url, "headers": headers, "body": body.decode("utf-8")}
         with filesystem.open_output_stream(f"{root}/{uuid.uuid4().hex}.json") as out:
@@ -82,9 +82,11 @@ class SpoolTransport:
         return self.ACCEPTED
 
 
-def _local_uri(path: str) -> str:
-    """``file:`` URI of a local path (also accepts ``file:/x`` as Spark writes it)."""
-    return "file://" + os.path.abspath(path.removeprefix("file:"))
+def _uri(folder: str) -> str:
+    """The folder as ``pyarrow`` names it: ``s3:`` for ``s3a:``, ``file:`` for a local path (also ``file:/x`` as Spark writes it)."""
+    if "://" in folder:
+        return folder.replace("s3a://", "s3://", 1)
+    return "file://" + os.path.abspath(folder.removeprefix("file:"))
 
 
 def _poster(transport, url: str):

@@ -52,23 +52,20 @@ def with_decoded(log: DataFrame) -> DataFrame:
     )
 
 
-def validated_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every record with its class; one row per position when ``dedupe``."""
-    base = distinct_positions(log) if dedupe else log
-    return with_decoded(base)
+def validated_records(log: DataFrame) -> DataFrame:
+    """Every record with its class; one row per position."""
+    return with_decoded(distinct_positions(log))
 
 
-def valid_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def valid_records(log: DataFrame) -> DataFrame:
     """Valid records: ``topic, partition, offset, timestamp, key_text, file``.
 
-    With ``dedupe=False`` copies of a position are kept, for callers that
-    collapse them inside their own aggregation and so save a shuffle.  Rows
-    without a key or value are dropped first, a filter the Parquet scan
+    Rows without a key or value are dropped first, a filter the Parquet scan
     applies itself, so they are neither shuffled nor decoded.
     """
     present = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return (
-        validated_records(present, dedupe)
+        validated_records(present)
         .where(F.col("valid"))
         .select("topic", "partition", "offset", "timestamp", "key_text", "file")
     )

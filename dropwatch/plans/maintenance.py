@@ -84,7 +84,6 @@ def backfill_events(
     # window later; reading only those lets the scan skip the other days.
     records = validate.valid_records(
         log.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi + F.expr("INTERVAL 1 MINUTE"))),
-        dedupe=False,
     )
     fresh = aggregate.file_events(records).where(in_range)
     first_day = dt.date.fromisoformat(start[:10])
@@ -99,7 +98,7 @@ def backfill_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily events table, backfill one day twice, return that day's rows."""
     table = new_work_folder(spark, "events_by_day")
     log = read_record_log(spark, folder)
-    write_events_by_day(aggregate.file_events(validate.valid_records(log, dedupe=False)), table)
+    write_events_by_day(aggregate.file_events(validate.valid_records(log)), table)
     backfill_events(spark, log, table, BACKFILL_START, BACKFILL_END)
     backfill_events(spark, log, table, BACKFILL_START, BACKFILL_END)
     lo = F.lit(BACKFILL_START).cast("timestamp_ntz")

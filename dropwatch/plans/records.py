@@ -86,7 +86,7 @@ def encode_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_events(spark: SparkSession, folder: str) -> DataFrame:
     """Batch events of every key and one-minute window, no lateness rule."""
-    records = validate.valid_records(read_record_log(spark, folder), dedupe=False)
+    records = validate.valid_records(read_record_log(spark, folder))
     return aggregate.file_events(records, DEFAULT_WIDTH)
 
 
@@ -113,7 +113,7 @@ def group_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_file_lists(spark: SparkSession, folder: str) -> DataFrame:
     """File names of each key and window in log order, repeats and nulls kept."""
-    records = validate.valid_records(read_record_log(spark, folder), dedupe=False)
+    records = validate.valid_records(read_record_log(spark, folder))
     return aggregate.ordered_files(records, DEFAULT_WIDTH).select(
         "name", "window_start", F.transform("files", lambda f: f["filename"]).alias("filenames")
     )

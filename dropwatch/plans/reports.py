@@ -446,11 +446,12 @@ def distinct_names_approx(spark: SparkSession, folder: str) -> DataFrame:
     A theta sketch keeps exact hashes up to its nominal size (16384 entries
     here), so small directories are counted exactly; beyond that the
     relative error is below one percent.  Sketches merge on the map side, so
-    a hot directory costs one sketch per task, not one row per file.
+    a hot directory costs one sketch per task, not one row per file.  Sketches
+    skip empty strings, so every name gets a character in front.
     """
     named = _valid(spark, folder).where(F.col("file.filename").isNotNull())
     return named.groupBy("key_text").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("file.filename"), 14)).cast("double").alias("est_distinct")
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), F.col("file.filename")), 14)).cast("double").alias("est_distinct")
     )
 
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators import delivery as delivery_ops
 from ..operators.validate import flat_file_columns
 from ..sources.listing import arrival_records, arrivals
 from ..sources.logs import to_log_rows, write_log
+from ..sources.logs import LOG_COLUMNS
 from ..sources.tables import read_dir_entries, read_record_log, table_path
-from ..streaming import counts, replay
+from ..streaming import counts
 from ..streaming import delivery as delivery_stream
 from ..streaming import pipeline as pl
 from ..workspace import new_work_folder
@@ -27,15 +29,9 @@ def _log_glob(folder: str) -> str:
     return table_path(folder, "record_log").removesuffix(".parquet") + "*.parquet"
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks to spread an exported log over: a file export may be one split."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _ingested(spark: SparkSession, folder: str, name: str) -> pl.PipelinePaths:
     paths = pl.PipelinePaths.fresh(spark, name)
-    log = pl.read_log_stream(spark, _log_glob(folder))
-    pl.start_ingest(spark, log, paths, rebalance=_cores(spark)).awaitTermination()
+    pl.run_available(spark, pl.read_log_stream(spark, _log_glob(folder)), paths)
     return paths
 
 
@@ -45,7 +41,6 @@ EVENT_COLUMNS = ["name", "window_start", "window_end", "event_type", "file_count
 def stream_file_events(spark: SparkSession, folder: str) -> DataFrame:
     """Closed window events of the streaming pipeline after the whole log is read."""
     paths = _ingested(spark, folder, "stream_file_events")
-    pl.start_aggregate(spark, paths).awaitTermination()
     return pl.read_events(spark, paths).select(*EVENT_COLUMNS)
 
 
@@ -70,17 +65,22 @@ def stream_record_ingest_quarantine(spark: SparkSession, folder: str) -> DataFra
 def resume_file_events(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
     """Events after feeding the log in slices, stopping and restarting between them.
 
-    The log is cut into time-aligned slices (see
-    :mod:`dropwatch.streaming.replay`); each slice is appended to the stream's
-    input folder and both queries are restarted from their checkpoints to
-    process it.  The result is the events table after the last slice.
+    Each log partition is cut at offsets of its own, so partitions reach very
+    different times in a slice.  The slices are appended to the stream's input
+    folder one by one, and the pipeline restarts from its checkpoint for each.
     """
     paths = pl.PipelinePaths.fresh(spark, "resume_file_events")
     sliced, source = f"{paths.root}/sliced", f"{paths.root}/input"
-    replay.write_slices(read_record_log(spark, folder), sliced, slices)
-    for index in range(slices):
-        replay.publish_slice(spark, sliced, index, source)
-        pl.run_available(spark, pl.read_log_stream(spark, source), paths, rebalance=_cores(spark))
+    log = read_record_log(spark, folder)
+    ends = log.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    share = (F.col("offset") - F.col("first")) / (F.col("last") - F.col("first") + 1)
+    # The power moves the cuts of each partition: some deliver most of their records early, others late.
+    index = F.floor(F.pow(share, 1 + F.col("partition") % 3) * slices).cast("int")
+    log.join(ends, "partition").withColumn("slice", index).select(*LOG_COLUMNS, "slice").write.partitionBy("slice").parquet(sliced)
+    with_slice = StructType([*log.schema, StructField("slice", IntegerType())])
+    for i in range(slices):
+        spark.read.schema(with_slice).parquet(sliced).where(F.col("slice") == i).select(*LOG_COLUMNS).write.mode("append").parquet(source)
+        pl.run_available(spark, pl.read_log_stream(spark, source), paths, ended=i == slices - 1)
     return pl.read_events(spark, paths).select(*EVENT_COLUMNS)
 
 
@@ -137,19 +137,10 @@ def end_to_end_file_events(
     input_log = f"{paths.root}/input_log"
     arrived = arrivals(read_dir_entries(spark, folder), since)
     write_log(to_log_rows(arrival_records(arrived, LOG_PARTITIONS), "key_text", "json"), input_log)
-    pl.run_available(spark, pl.read_log_stream(spark, input_log), paths, rebalance=_cores(spark))
+    pl.run_available(spark, pl.read_log_stream(spark, input_log), paths)
     if transport is None and root_url is None:
         transport, root_url = _spool(paths.root)
-    events = pl.read_events(spark, paths).select(
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        F.col("name").alias("key"),
-        F.col("payload").alias("body"),
-    )
-    outcomes = delivery_ops.post_events(events, root_url, transport)
-    outcomes.write.parquet(f"{paths.root}/outcomes")
-    return (
-        spark.read.schema(delivery_ops.OUTCOME_DDL)
-        .parquet(f"{paths.root}/outcomes")
-        .select("key", "body", "ok", "status", "error")
-    )
+    delivery_stream.start_delivery(
+        spark, pl.read_log_stream(spark, paths.events), f"{paths.root}/outcomes", f"{paths.root}/checkpoints/delivery", root_url, transport
+    ).awaitTermination()
+    return delivery_stream.stored_outcomes(spark, f"{paths.root}/outcomes").select("key", "body", "ok", "status", "error")

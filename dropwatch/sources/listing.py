@@ -120,7 +120,7 @@ def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
     carry it (the time fields as ISO local date-times), which puts each file
     in the window of its arrival.  Records are spread over ``partitions`` log
     partitions by key and numbered in arrival order within each: the offset
-    is the minute of arrival times 2**24 plus the rank within that minute,
+    is the minute of arrival times 2**32 plus the rank within that minute,
     so numbering sorts one minute of one partition at a time and offsets
     rise with arrival order, with gaps between minutes.
     """
@@ -138,7 +138,7 @@ def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
         arrived.where(F.col("length").isNotNull())
         .withColumn("partition", F.pmod(F.xxhash64("directory"), F.lit(partitions)).cast("int"))
         .withColumn("_minute", minute)
-        .withColumn("offset", F.col("_minute") * F.lit(1 << 24) + F.row_number().over(numbered) - 1)
+        .withColumn("offset", F.col("_minute") * F.lit(1 << 32) + F.row_number().over(numbered) - 1)
         .select(
             F.col("directory").alias("key_text"),
             encode_file(record).alias("json"),

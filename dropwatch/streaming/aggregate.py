@@ -1,62 +1,39 @@
-"""Streaming aggregation: closed window events from the validated table.
-
-The second stage reads the validated table as a stream, keeps valid records
-that the grace rule does not drop, and groups them per directory key into
-tumbling windows with Spark's event-time watermark: with a delay equal to the
-grace period, a window is final once ``window_end + grace`` is at or before
-the largest record time read, and append mode emits it exactly once.  Open
-windows live in the state store and survive a restart from the checkpoint.
-
-Spark's watermark is global and moves between micro-batches, so a record of
-a log partition that lags the others by more than the grace period at a
-batch boundary can be dropped by the watermark although its own partition's
-clock keeps it; when each batch covers all partitions up to a similar time
-(or the backlog is read in one batch), the result equals the batch job.
-"""
+"""Events of windows that have closed, from the table of validated records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timing import from_instant, to_instant
-from ..operators.aggregate import to_events
-from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH
+from ..functions.timing import add_duration
+from ..operators.aggregate import file_events
 
 EVENT_TOPIC = "file_events"
+EVENTS_DDL = (
+    "name string, window_start timestamp_ntz, window_end timestamp_ntz, event_type string, file_count int, payload string, "
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
+)
+#: Events that one task of one run may number.
+ROWS_OF_TASK = 1 << 33
 
 
-def closed_events_stream(
-    validated: DataFrame, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE
-) -> DataFrame:
-    """Events of closed windows from a validated stream, with their log envelope.
+def closed_events(validated: DataFrame, after, until, width: str, grace: str, run: int) -> DataFrame:
+    """Events of the windows whose end plus grace is later than ``after`` and not later than ``until``.
 
-    Columns: ``name, window_start, window_end, event_type, file_count,
-    payload`` and the output-log envelope ``key, value, topic, timestamp``
-    (the key is the directory and the timestamp the window end).
+    ``after`` is None at first.  Late records are left out.  The rows carry an
+    output-log envelope: the task is the partition, and offsets rise with
+    ``run``, so every position is used once.
     """
-    kept = validated.where(F.col("valid") & ~F.col("late")).withColumn(
-        "event_time", to_instant(F.col("timestamp"))
-    )
-    items = F.array_distinct(
-        F.array_sort(F.collect_list(F.struct("partition", "offset", "topic", "file")))
-    )
-    grouped = (
-        kept.withWatermark("event_time", grace)
-        .groupBy(F.col("key_text").alias("name"), F.window("event_time", width).alias("w"))
-        .agg(items.alias("_items"))
-        .select(
-            "name",
-            from_instant(F.col("w.start")).alias("window_start"),
-            from_instant(F.col("w.end")).alias("window_end"),
-            F.transform("_items", lambda x: x["file"]).alias("files"),
-        )
-    )
-    events = to_events(grouped)
-    return events.select(
+    closes_at = add_duration(F.col("window_end"), grace)
+    closing = closes_at <= F.lit(until).cast("timestamp_ntz")
+    if after is not None:
+        closing &= closes_at > F.lit(after).cast("timestamp_ntz")
+    return file_events(validated.where(F.col("valid") & ~F.col("late") & closing), width).select(
         "*",
         F.col("name").cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
         F.lit(EVENT_TOPIC).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        (F.lit(run * ROWS_OF_TASK) + F.monotonically_increasing_id() % F.lit(ROWS_OF_TASK)).alias("offset"),
         F.col("window_end").alias("timestamp"),
     )

@@ -1,159 +1,85 @@
-"""Streaming ingest: validate the input log and run each partition's clock.
+"""One micro-batch of the input log: validate it and run each partition's clock.
 
-The first stage of the streaming pipeline reads the input log as a stream
-and writes one *validated* table: every log position once, with its class
-(``null_key``, ``null_value``, ``bad_value`` or valid), the decoded record of
-a valid position, the raw bytes of a quarantined one, and for valid records
-the partition's stream time and whether the grace rule drops the record.
-
-Decoding is stateless.  The clock is a custom stateful operator
-(``applyInPandasWithState`` grouped by log partition) because it is defined
-per partition and in offset order, which Spark's global watermark is not: the
-state of a partition is the largest offset seen (a position at or below it is
-a repeated copy and is dropped) and the largest timestamp of its valid
-records.  State is one row per log partition.  Each partition's records must
-arrive in offset order, as a log delivers them.
+A position that was stored before is a copy and is dropped; copies are found by
+position, in whatever order the log arrives.  A record's stream time is the
+largest timestamp of the valid records of its log partition that came before
+it: those of earlier batches, kept as one row per partition, and those with
+smaller offsets in its own batch.  All of it runs as joins and windows over
+offset ranges, so no task holds a whole log partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..functions.codec import FILE_DDL, encode_file
-from ..functions.timing import add_duration, duration_micros, epoch_micros, from_epoch_micros
-from ..operators.validate import fail_on_bad_values, with_decoded
-from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH, with_window
 
-_CLOCK_OUTPUT_DDL = (
-    "topic string, partition int, offset bigint, timestamp timestamp_ntz, key_text string, "
-    "reason string, valid boolean, raw binary, record_json string, "
-    "stream_time_us bigint, late boolean"
-)
-_CLOCK_STATE_DDL = "max_offset bigint, max_ts_us bigint"
+from ..functions.codec import FILE_DDL
+from ..functions.timing import add_duration, diff_millis
+from ..operators.ordered import running_max
+from ..operators.validate import POSITION, distinct_positions, fail_on_bad_values, with_decoded
+from ..operators.windows import DEFAULT_BUCKET_OFFSETS, with_window
+from ..workspace import stage_table
 
 VALIDATED_DDL = (
-    "topic string, partition int, offset bigint, timestamp timestamp_ntz, key_text string, "
+    "batch bigint, topic string, partition int, offset bigint, timestamp timestamp_ntz, key_text string, "
     f"reason string, valid boolean, raw binary, file {FILE_DDL}, "
     "window_start timestamp_ntz, window_end timestamp_ntz, stream_time timestamp_ntz, "
-    "late boolean, lateness_ms bigint"
+    "late boolean, lateness_ms bigint, status string"
 )
+CLOCKS_DDL = "partition int, clock timestamp_ntz"
 
-_NO_TIME = np.iinfo(np.int64).min
 
+def new_positions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Positions of ``batch`` that ``stored`` lacks, each once.
 
-def _partition_clock(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Drop repeated positions and flag late records of one log partition."""
-    if state.exists:
-        max_offset, max_ts = state.get
-    else:
-        max_offset, max_ts = None, None
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    batch = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
-    batch = batch.drop_duplicates(subset=["topic", "offset"], keep="first")
-    if max_offset is not None:
-        batch = batch[batch["offset"] > max_offset]
-    if len(batch) == 0:
-        return
-    valid = batch["valid"].to_numpy(dtype=bool)
-    ts = batch["ts_us"].to_numpy(dtype=np.int64)
-    prior = _NO_TIME if max_ts is None else int(max_ts)
-    running = np.maximum.accumulate(np.where(valid, ts, _NO_TIME))
-    before = np.concatenate([[prior], np.maximum(running[:-1], prior)])
-    has_clock = before != _NO_TIME
-    closes = batch["closes_us"].to_numpy(dtype=np.int64)
-    late = valid & has_clock & (closes <= before)
-    clocked = has_clock & valid
-    stream_time = pd.array(np.where(clocked, before, 0), dtype="Int64")
-    stream_time[~clocked] = pd.NA
-    out = batch.drop(columns=["ts_us", "closes_us"]).assign(stream_time_us=stream_time, late=late)
-    new_max_ts = max(prior, int(running[-1]))
-    state.update((int(batch["offset"].iloc[-1]), None if new_max_ts == _NO_TIME else new_max_ts))
-    yield out[
-        [
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            "key_text",
-            "reason",
-            "valid",
-            "raw",
-            "record_json",
-            "stream_time_us",
-            "late",
-        ]
-    ]
+    Only the offset range of the batch is read from ``stored``.
+    """
+    span = batch.agg(F.min("offset"), F.max("offset")).first()
+    known = stored.where(F.col("offset").between(*span)) if span[0] is not None else stored.limit(0)
+    return distinct_positions(batch).join(known.select(*POSITION), list(POSITION), "left_anti")
 
 
-def validated_stream(
-    log: DataFrame,
-    width: str = DEFAULT_WIDTH,
-    grace: str = DEFAULT_GRACE,
-    quarantine: bool = True,
-    rebalance: int | None = None,
+def validated_batch(
+    batch: DataFrame, stored: DataFrame, clocks: DataFrame, closed_until, width: str, grace: str, quarantine: bool = True
 ) -> DataFrame:
-    """Validated records of a streaming log, one row per position.
+    """Validated records of one batch, without the columns ``batch`` and ``status``.
 
-    With ``quarantine=False`` the query stops with an error at the first
-    undecodable value instead of routing it to the quarantine.  ``rebalance``
-    spreads each micro-batch round-robin over that many tasks before
-    decoding, for sources that arrive in few or uneven splits (one large
-    file, a topic with a hot partition); the clock's own shuffle follows.
+    ``clocks`` has the largest earlier timestamp of each partition.  Windows
+    whose end plus grace is at or before ``closed_until`` have been published;
+    a record that still falls into one is late, whatever its partition's clock
+    says.  With ``quarantine=False`` an undecodable value stops the job.
     """
-    if rebalance:
-        log = log.repartition(rebalance)
-    checked = with_decoded(log)
+    checked = with_decoded(new_positions(batch, stored))
     if not quarantine:
         checked = fail_on_bad_values(checked)
-    decoded = with_window(checked, width)
-    prepared = decoded.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key_text",
-        "reason",
-        "valid",
-        F.when(~F.col("valid"), F.col("value")).alias("raw"),
-        encode_file(F.col("file")).alias("record_json"),
-        epoch_micros(F.col("timestamp")).alias("ts_us"),
-        (epoch_micros(F.col("window_end")) + F.lit(duration_micros(grace))).alias("closes_us"),
-    )
-    clocked = prepared.groupBy("partition").applyInPandasWithState(
-        _partition_clock,
-        _CLOCK_OUTPUT_DDL,
-        _CLOCK_STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    with_record = with_window(
-        clocked.withColumn("file", F.from_json("record_json", FILE_DDL)), width
-    ).withColumn("stream_time", from_epoch_micros(F.col("stream_time_us")))
+    decoded = stage_table(batch.sparkSession, with_window(checked, width), "micro_batch")
+    timed = running_max(
+        decoded,
+        by=["partition"],
+        order=["offset"],
+        value=F.when(F.col("valid"), F.col("timestamp")),
+        bucket=F.floor(F.col("offset") / F.lit(DEFAULT_BUCKET_OFFSETS)),
+        out="within",
+    ).join(clocks, "partition", "left")
     closes_at = add_duration(F.col("window_end"), grace)
-    return with_record.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key_text",
-        "reason",
-        "valid",
-        "raw",
-        "file",
-        F.when(F.col("valid"), F.col("window_start")).alias("window_start"),
-        F.when(F.col("valid"), F.col("window_end")).alias("window_end"),
-        "stream_time",
-        F.coalesce(F.col("late"), F.lit(False)).alias("late"),
-        F.when(
-            F.col("late"),
-            F.floor(F.timestamp_diff("MICROSECOND", closes_at, F.col("stream_time")) / F.lit(1000)).cast("bigint"),
-        ).alias("lateness_ms"),
+    stream_time = F.greatest("within", "clock", F.when(closes_at <= F.lit(closed_until).cast("timestamp_ntz"), F.lit(closed_until).cast("timestamp_ntz")))
+    return (
+        timed.withColumn("stream_time", F.when(F.col("valid"), stream_time))
+        .withColumn("late", F.coalesce(closes_at <= F.col("stream_time"), F.lit(False)))
+        .select(
+            "topic", "partition", "offset", "timestamp", "key_text", "reason", "valid",
+            F.when(~F.col("valid"), F.col("value")).alias("raw"),
+            "file",
+            F.when(F.col("valid"), F.col("window_start")).alias("window_start"),
+            F.when(F.col("valid"), F.col("window_end")).alias("window_end"),
+            "stream_time",
+            "late",
+            F.when(F.col("late"), diff_millis(F.col("stream_time"), closes_at)).alias("lateness_ms"),
+        )
     )
+
+
+def advanced_clocks(clocks: DataFrame, validated: DataFrame) -> DataFrame:
+    """Each partition's largest timestamp after a batch."""
+    seen = validated.where("valid").select("partition", F.col("timestamp").alias("clock"))
+    return clocks.union(seen).groupBy("partition").agg(F.max("clock").alias("clock"))

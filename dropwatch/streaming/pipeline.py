@@ -1,18 +1,17 @@
 """Running the streaming pipeline: sources, sinks, checkpoints and triggers.
 
-The pipeline is two streaming queries chained through a table:
-
-1. *ingest*: input log -> validated table (partitioned by ``status``:
-   ``clean`` rows are valid records, ``quarantine`` rows carry the raw bytes
-   and the reason);
-2. *aggregate*: validated table -> events table, which holds each closed
-   event once together with its output-log envelope.
-
-Each query has its own checkpoint (read positions and state), so either can
-stop at any point and resume.  File sinks commit each micro-batch through
-their metadata log, so a restarted query neither loses nor repeats rows.
-``availableNow`` runs process everything present and stop, which is how a
-backfill or a scheduled run uses the same code as a continuous job.
+One streaming query reads the input log.  For each micro-batch it
+
+1. validates the records and appends them to the *validated* table, each log
+   position once (``status`` is ``clean`` or ``quarantine``);
+2. publishes the events of all windows that no partition can add to any more,
+   that is, whose end plus grace the slowest partition's clock has passed;
+3. stores the partitions' clocks and the batch's counts.
+
+A partition that lags behind the others thus loses nothing.  When the input has
+ended, :func:`publish_rest` publishes what the latest record closes.  Every step
+writes to a folder of its batch and replaces what an interrupted attempt left
+there, so a restarted query neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timing import from_instant
+from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH
 from ..schemas import LOG_SCHEMA
 from ..workspace import new_work_folder
-from .aggregate import closed_events_stream
-from .ingest import VALIDATED_DDL, validated_stream
+from .aggregate import EVENTS_DDL, closed_events
+from .ingest import CLOCKS_DDL, VALIDATED_DDL, advanced_clocks, validated_batch
+
+PROGRESS_DDL = "batch bigint, closed_until timestamp_ntz, records bigint, quarantined bigint, late bigint, events bigint"
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,16 @@ class PipelinePaths:
         return f"{self.root}/events"
 
     @property
-    def ingest_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/ingest"
+    def clocks(self) -> str:
+        return f"{self.root}/clocks"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
 
     @property
-    def aggregate_checkpoint(self) -> str:
-        return f"{self.root}/checkpoints/aggregate"
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoints/pipeline"
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "PipelinePaths":
@@ -59,7 +65,7 @@ class PipelinePaths:
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet log (a folder or a glob of files) read as a stream, explicit schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -88,77 +94,100 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def start_ingest(
+def _table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    return spark.read.schema(ddl).option("recursiveFileLookup", "true").parquet(path)
+
+
+def _put(df: DataFrame, path: str, folder: str) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _create_tables(spark: SparkSession, paths: PipelinePaths) -> None:
+    for path, ddl in ((paths.validated, VALIDATED_DDL), (paths.events, EVENTS_DDL), (paths.progress, PROGRESS_DDL), (f"{paths.clocks}/-1", CLOCKS_DDL)):
+        _put(spark.createDataFrame([], ddl), path, "start")
+
+
+def start_pipeline(
     spark: SparkSession,
     log: DataFrame,
     paths: PipelinePaths,
+    width: str = DEFAULT_WIDTH,
+    grace: str = DEFAULT_GRACE,
     available_now: bool = True,
     interval: str = "10 seconds",
     quarantine: bool = True,
-    rebalance: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest query: validate, run partition clocks, write the validated table.
+    """Start the query that validates the log and publishes window events.
 
-    Per micro-batch the query reports, as observed metrics named ``ingest``
-    in its progress, the records written, those quarantined and those late.
+    ``width`` is the length of the windows, ``grace`` how long they stay open
+    for late records; both must stay the same for one set of ``paths``.
     """
-    validated = (
-        validated_stream(log, quarantine=quarantine, rebalance=rebalance)
-        .withColumn("status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-        .observe(
-            "ingest",
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(~F.col("valid")).alias("quarantined"),
-            F.count_if(F.col("late")).alias("late"),
-        )
-    )
-    writer = (
-        validated.writeStream.format("parquet")
-        .option("path", paths.validated)
-        .option("checkpointLocation", paths.ingest_checkpoint)
-        .partitionBy("status")
-        .outputMode("append")
-    )
+    _create_tables(spark, paths)
+
+    def process(batch: DataFrame, number: int) -> None:
+        stored = read_validated(spark, paths).where(F.col("batch") < number)
+        before = _table(spark, paths.progress, PROGRESS_DDL).where(F.col("batch") < number)
+        closed = before.agg(F.max("closed_until")).first()[0]
+        clocks = _table(spark, f"{paths.clocks}/{number - 1}", CLOCKS_DDL)
+        status = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
+        found = validated_batch(batch, stored, clocks, closed, width, grace, quarantine)
+        columns = [F.lit(number).cast("bigint").alias("batch"), *found.columns, status.alias("status")]
+        _put(found.select(*columns), paths.validated, f"{number}")
+        found = _table(spark, f"{paths.validated}/{number}", VALIDATED_DDL)
+        _put(advanced_clocks(clocks, found), paths.clocks, f"{number}")
+        slowest = _table(spark, f"{paths.clocks}/{number}", CLOCKS_DDL).agg(F.min("clock")).first()[0]
+        counts = found.agg(F.count("*"), F.count_if(~F.col("valid")), F.count_if("late")).first()
+        _publish(spark, paths, number, closed, slowest, width, grace, 2 * number, f"{number}", tuple(counts))
+
+    writer = log.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_validated_stream(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
-    return spark.readStream.schema(f"{VALIDATED_DDL}, status string").parquet(paths.validated)
+def _publish(spark, paths: PipelinePaths, number: int, closed, until, width: str, grace: str, run: int, folder: str, counts: tuple) -> None:
+    """Publish the windows that closed since ``closed`` and store how far that went."""
+    published = 0
+    if until is not None and (closed is None or until > closed):
+        _put(closed_events(read_validated(spark, paths), closed, until, width, grace, run), paths.events, folder)
+        published = _table(spark, f"{paths.events}/{folder}", EVENTS_DDL).count()
+        closed = until
+    _put(spark.createDataFrame([(number, closed, *counts, published)], PROGRESS_DDL).coalesce(1), paths.progress, folder)
 
 
-def start_aggregate(
-    spark: SparkSession,
-    paths: PipelinePaths,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-) -> StreamingQuery:
-    """Start the aggregation query: closed window events into the events table."""
-    events = closed_events_stream(read_validated_stream(spark, paths))
-    writer = (
-        events.writeStream.format("parquet")
-        .option("path", paths.events)
-        .option("checkpointLocation", paths.aggregate_checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+def publish_rest(spark: SparkSession, paths: PipelinePaths, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE) -> None:
+    """Publish the windows that the latest record of all partitions closes; for when the input has ended."""
+    number, closed = _table(spark, paths.progress, PROGRESS_DDL).agg(F.max("batch"), F.max("closed_until")).first()
+    if number is not None:
+        latest = _table(spark, f"{paths.clocks}/{number}", CLOCKS_DDL).agg(F.max("clock")).first()[0]
+        if latest is not None and latest != closed:
+            _publish(spark, paths, number, closed, latest, width, grace, 2 * number + 1, f"{number}-rest", (0, 0, 0))
 
 
 def run_available(
-    spark: SparkSession, log: DataFrame, paths: PipelinePaths, rebalance: int | None = None
+    spark: SparkSession, log: DataFrame, paths: PipelinePaths, width: str = DEFAULT_WIDTH, grace: str = DEFAULT_GRACE, ended: bool = True
 ) -> None:
-    """Process everything the log holds now through both queries, then stop."""
-    start_ingest(spark, log, paths, rebalance=rebalance).awaitTermination()
-    start_aggregate(spark, paths).awaitTermination()
+    """Process everything the log holds now, then stop; ``ended`` says that no more will come."""
+    start_pipeline(spark, log, paths, width, grace).awaitTermination()
+    if ended:
+        publish_rest(spark, paths, width, grace)
+
+
+def read_validated_stream(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
+    return spark.readStream.schema(VALIDATED_DDL).option("recursiveFileLookup", "true").parquet(paths.validated)
 
 
 def read_validated(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
-    """The validated table as a batch (committed files only)."""
-    return spark.read.schema(f"{VALIDATED_DDL}, status string").parquet(paths.validated)
+    """The validated table as a batch."""
+    return _table(spark, paths.validated, VALIDATED_DDL)
 
 
 def read_events(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
-    """The events table as a batch (committed files only)."""
-    return spark.read.parquet(paths.events)
+    """The events table as a batch."""
+    return _table(spark, paths.events, EVENTS_DDL)
+
+
+def read_progress(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
+    """Records received, quarantined and late, and events published, by micro-batch."""
+    return _table(spark, paths.progress, PROGRESS_DDL)
 
 
 def start_kafka_sink(

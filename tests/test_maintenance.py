@@ -33,7 +33,7 @@ def test_backfill_replaces_only_the_range(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     log = read_record_log(spark, folder)
     table = str(tmp_path / "events")
-    events = aggregate.file_events(validate.valid_records(log, dedupe=False))
+    events = aggregate.file_events(validate.valid_records(log))
     # Start from a table whose rows in the range are wrong (made up for the
     # test: every count doubled), and with the rest as computed.
     damaged = events.withColumn("file_count", F.col("file_count") * 2)

@@ -61,3 +61,12 @@ def test_anomalies_flag_flood_gap_and_size(spark):
         for r in patterns.anomalous_hours(patterns.hourly_counts(valid)).collect()
     }
     assert flagged == {(5, 9): "missing", (9, 9): "flood", (11, 9): "unusual_size"}
+
+
+def test_empty_pattern_and_empty_name_count(spark):
+    from dropwatch.operators.classify import classify_keys
+
+    keys = spark.createDataFrame([("/a/b",), ("",)], "key_text string")
+    rules = spark.createDataFrame([(2, "", "ANY"), (1, "/b", "B"), (0, None, "X")], "priority int, pattern string, code string")
+    got = {r.key_text: r.code for r in classify_keys(keys, rules).collect()}
+    assert got == {"/a/b": "B", "": "ANY"}

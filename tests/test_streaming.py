@@ -3,12 +3,20 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from dropwatch.operators.aggregate import file_events
+from dropwatch.operators.validate import valid_records
+from dropwatch.operators.windows import as_of, closed_condition, with_late_flag
+from dropwatch.plans import streams
 from dropwatch.schemas import LOG_SCHEMA
 from dropwatch.streaming import counts
+from dropwatch.sources.tables import read_record_log
 from dropwatch.streaming import pipeline as pl
 
+from .oracle import rows_of_df
+
 EPOCH = dt.datetime(1970, 1, 1)
 
 # (offset, key, time in ms): window and grace are one minute; the comments
@@ -95,7 +103,7 @@ def test_running_counts_revise_hours_once_per_position(spark, tmp_path):
     changes = str(tmp_path / "changes")
     for batch in [RECORDS[:5], RECORDS[4:]]:
         spark.createDataFrame(_rows(batch), LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        pl.start_ingest(spark, pl.read_log_stream(spark, source), paths).awaitTermination()
+        pl.start_pipeline(spark, pl.read_log_stream(spark, source), paths).awaitTermination()
         counts.start_counts(spark, pl.read_validated_stream(spark, paths), changes, str(tmp_path / "ck")).awaitTermination()
     got = {r["key_text"]: (r["files"], r["bytes"]) for r in counts.current_counts(spark, changes).collect()}
     assert got == {"A": (6, 0 + 1 + 2 + 4 + 6 + 7), "B": (3, 3 + 5 + 8)}
@@ -155,30 +163,60 @@ def test_ingest_reports_audit_metrics(spark, tmp_path):
     paths = pl.PipelinePaths(str(tmp_path / "p"))
     source = str(tmp_path / "in")
     spark.createDataFrame(_rows(RECORDS), LOG_SCHEMA).coalesce(1).write.parquet(source)
-    query = pl.start_ingest(spark, pl.read_log_stream(spark, source), paths)
-    query.awaitTermination()
-    metrics = [p["observedMetrics"]["ingest"] for p in query.recentProgress if "ingest" in p.get("observedMetrics", {})]
-    assert sum(m["records"] for m in metrics) == len(RECORDS)
-    assert sum(m["late"] for m in metrics) == 1
-    assert sum(m["quarantined"] for m in metrics) == 0
+    pl.run_available(spark, pl.read_log_stream(spark, source), paths)
+    counted = pl.read_progress(spark, paths).groupBy().sum("records", "quarantined", "late", "events").first()
+    assert tuple(counted) == (len(RECORDS), 0, 1, len(EXPECTED))
 
 
-def test_ingest_without_quarantine_stops_on_a_bad_value(spark, tmp_path):
-    import pytest
+def test_lagging_partition_and_reversed_arrival_lose_nothing(spark, tmp_path):
+    """Partition 1 delivers its records long after partition 0 has moved on."""
+    ahead = _rows([(i, "A", i * 60_000) for i in range(12)])
+    behind = [(*r[:3], 1, *r[4:]) for r in _rows([(i, "A", i * 60_000 + 5) for i in range(12)])]
+    batches = [ahead[:10], behind[:2], ahead[10:] + behind[2:7], behind[7:]]
+    paths, source = pl.PipelinePaths(str(tmp_path / "p")), str(tmp_path / "in")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        # Partition 1 is known from the start of the second run; until then nothing may be published.
+        if i:
+            pl.run_available(spark, pl.read_log_stream(spark, source), paths, ended=i == len(batches) - 1)
+    assert _events(spark, paths) == {("A", i * 60): [f"f{i}", f"f{i}"] for i in range(10)}
+    events = pl.read_events(spark, paths)
+    assert events.select("partition", "offset").distinct().count() == events.count() == 10
+
+    reverse = pl.PipelinePaths(str(tmp_path / "r"))
+    for i, batch in enumerate([ahead[6:], ahead[:7]]):
+        spark.createDataFrame(batch, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "back"))
+        pl.run_available(spark, pl.read_log_stream(spark, str(tmp_path / "back")), reverse, ended=bool(i))
+    assert pl.read_validated(spark, reverse).count() == 12
+
 
+def test_window_and_grace_are_settings(spark, tmp_path):
+    paths, source = pl.PipelinePaths(str(tmp_path / "p")), str(tmp_path / "in")
+    spark.createDataFrame(_rows([(i, "A", i * 60_000) for i in range(13)]), LOG_SCHEMA).coalesce(1).write.parquet(source)
+    pl.run_available(spark, pl.read_log_stream(spark, source), paths, width="5 minutes", grace="2 minutes")
+    assert _events(spark, paths) == {("A", 0): [f"f{i}" for i in range(5)], ("A", 300): [f"f{i}" for i in range(5, 10)]}
+
+
+@pytest.mark.parametrize("job", [streams.stream_file_events, streams.resume_file_events])
+def test_streamed_events_equal_the_batch_events(spark, data_root, job):
+    folder = f"{data_root}/sf0.01"
+    valid = with_late_flag(valid_records(read_record_log(spark, folder)))
+    batch = file_events(valid.where("NOT late")).where(closed_condition(as_of(valid)))
+    assert rows_of_df(job(spark, folder)) == rows_of_df(batch)
+
+
+def test_ingest_without_quarantine_stops_on_a_bad_value(spark, tmp_path):
     paths = pl.PipelinePaths(str(tmp_path / "p"))
     source = str(tmp_path / "in")
     # The single-quoted value is made up for the test: a strict decoder rejects it.
     rows = _rows(RECORDS[:2]) + [(b"A", b"{'size':1}", "file_arrivals", 0, 2, EPOCH + dt.timedelta(seconds=70))]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(source)
-    query = pl.start_ingest(spark, pl.read_log_stream(spark, source), paths, quarantine=False)
+    query = pl.start_pipeline(spark, pl.read_log_stream(spark, source), paths, quarantine=False)
     with pytest.raises(Exception, match="undecodable value"):
         query.awaitTermination()
 
 
 def test_delivery_without_quarantine_stops_on_an_undecodable_event(spark, tmp_path):
-    import pytest
-
     from dropwatch.streaming import delivery
 
     source = str(tmp_path / "log")
