@@ -40,11 +40,10 @@ def merge_new_positions(spark: SparkSession, log: DataFrame, table: str) -> None
 
 
 def dedupe_record_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The input log merged twice into a clean log table: one row per position."""
+    """The input log merged into a new clean log table: one row per position."""
     table = new_work_folder(spark, "clean_record_log")
     log = read_record_log(spark, folder)
     merge_new_positions(spark, log, table)
-    merge_new_positions(spark, log, table)
     return spark.read.schema(LOG_SCHEMA).parquet(table)
 
 
@@ -64,7 +63,7 @@ def write_events_by_day(events: DataFrame, table: str) -> None:
 
 
 def read_events_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(f"{EVENTS_DDL}, day date").parquet(table)
+    return spark.read.schema(f"{EVENTS_DDL}, day date").parquet(table).where("name IS NOT NULL")
 
 
 def backfill_events(
@@ -90,17 +89,19 @@ def backfill_events(
     kept = read_events_table(spark, table).where(
         (F.col("day") >= F.lit(first_day)) & (F.col("day") <= _day(hi)) & ~in_range
     )
-    rows = fresh.unionByName(kept.drop("day"))
+    # A row without a name for each day, so that a day whose events are all gone is overwritten as well.
+    days = F.explode(F.sequence(F.date_trunc("day", lo), F.date_trunc("day", hi - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 DAY")))
+    marks = spark.range(1).select(days.cast("timestamp_ntz").alias("window_start"))
+    rows = fresh.unionByName(kept.drop("day")).unionByName(marks, allowMissingColumns=True)
     write_events_by_day(stage_table(spark, rows, "backfill"), table)
 
 
 def backfill_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the daily events table, backfill one day twice, return that day's rows."""
+    """Build the daily events table, backfill one day, return that day's rows."""
     table = new_work_folder(spark, "events_by_day")
     log = read_record_log(spark, folder)
     write_events_by_day(aggregate.file_events(validate.valid_records(log)), table)
     backfill_events(spark, log, table, BACKFILL_START, BACKFILL_END)
-    backfill_events(spark, log, table, BACKFILL_START, BACKFILL_END)
     lo = F.lit(BACKFILL_START).cast("timestamp_ntz")
     hi = F.lit(BACKFILL_END).cast("timestamp_ntz")
     return (

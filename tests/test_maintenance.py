@@ -49,6 +49,18 @@ def test_backfill_replaces_only_the_range(spark, data_root, tmp_path):
         assert got[k] == (n if lo <= k[1] < hi else 2 * n)
 
 
+def test_backfill_removes_events_of_a_day_without_records(spark, data_root, tmp_path):
+    log, table = read_record_log(spark, f"{data_root}/sf0.001"), str(tmp_path / "events")
+    maintenance.write_events_by_day(aggregate.file_events(validate.valid_records(log)), table)
+    before = maintenance.read_events_table(spark, table).count()
+    in_day = "window_start >= '2026-02-05' AND window_start < '2026-02-06'"
+    stale = maintenance.read_events_table(spark, table).where(in_day).count()
+    rest = log.where("NOT (timestamp >= '2026-02-05' AND timestamp < '2026-02-06')")
+    for _ in range(2):
+        maintenance.backfill_events(spark, rest, table, "2026-02-05 00:00:00", "2026-02-06 00:00:00")
+        assert stale > 0 and maintenance.read_events_table(spark, table).count() == before - stale
+
+
 def test_backfill_job_equals_batch_events_of_the_day(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = {(r["name"], r["window_start"]): json.loads(r["payload"]) for r in maintenance.backfill_event_log(spark, folder).collect()}
