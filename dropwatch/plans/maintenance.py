@@ -91,7 +91,7 @@ def backfill_events(
     )
     # A row without a name for each day, so that a day whose events are all gone is overwritten as well.
     days = F.explode(F.sequence(F.date_trunc("day", lo), F.date_trunc("day", hi - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 DAY")))
-    marks = spark.range(1).select(days.cast("timestamp_ntz").alias("window_start"))
+    marks = spark.range(1).select(days.alias("day")).select(F.col("day").cast("timestamp_ntz").alias("window_start"))
     rows = fresh.unionByName(kept.drop("day")).unionByName(marks, allowMissingColumns=True)
     write_events_by_day(stage_table(spark, rows, "backfill"), table)
 
