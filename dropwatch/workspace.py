@@ -3,21 +3,30 @@
 Jobs that write (log tables, outcome tables, stream checkpoints) put their
 files under the session's checkpoint folder, ``spark.checkpoint.dir``, which
 on a cluster names shared storage that every executor and a restarted driver
-can reach.  A job never picks a machine-local folder by itself.
+can reach.  On a cluster a job never picks a machine-local folder by itself.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when none is configured."""
+    """The session's checkpoint folder.
+
+    Where none is configured, a session that runs on one machine gets a new
+    temporary folder; on a cluster that is an error.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if root is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dropwatch-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "this job writes tables: set spark.checkpoint.dir (or call "
