@@ -140,7 +140,10 @@ def end_to_end_file_events(
     pl.run_available(spark, pl.read_log_stream(spark, input_log), paths)
     if transport is None and root_url is None:
         transport, root_url = _spool(paths.root)
-    delivery_stream.start_delivery(
-        spark, pl.read_log_stream(spark, paths.events), f"{paths.root}/outcomes", f"{paths.root}/checkpoints/delivery", root_url, transport
-    ).awaitTermination()
-    return delivery_stream.stored_outcomes(spark, f"{paths.root}/outcomes").select("key", "body", "ok", "status", "error")
+    events = pl.read_events(spark, paths).select("partition", "offset", F.col("name").alias("key"), F.col("payload").alias("body"))
+    delivery_ops.post_events(events, root_url, transport).write.parquet(f"{paths.root}/outcomes")
+    return (
+        spark.read.schema(delivery_ops.OUTCOME_DDL)
+        .parquet(f"{paths.root}/outcomes")
+        .select("key", "body", "ok", "status", "error")
+    )
