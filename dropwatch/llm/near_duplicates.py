@@ -36,6 +36,8 @@ BUFFER, REPEATS = 4_000_000, 8
 FREQUENT = 250_000
 #: Classes of one shingle that a task compares at once; larger blocks are cut into pairs of parts.
 PART = 2048
+#: Smallest open shingles of a class that tell whether two classes have met at an earlier one.
+EARLIEST = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -163,13 +165,28 @@ def _verified(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _first_meeting(token: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether no shingle below ``token`` is in both rows of ``a`` and ``b``, the smallest open shingles of two classes each."""
+    found = np.zeros(len(a), bool)
+    for column in range(a.shape[1]):
+        value = a[:, column, None]
+        found |= ((value == b) & (value < token)).any(axis=1)
+    return ~found
+
+
 def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
-    """Pairs within each block that may be similar and are not connected yet. Rows come sorted by block."""
+    """Pairs within each block that may be similar and are not connected yet. Rows come sorted by block.
+
+    Classes that meet in many blocks are reported in the first of them, and again only where their smallest shingles
+    do not show that they have met before.
+    """
 
     def join(block: pa.Table) -> Iterator[pa.RecordBatch]:
         names, component = block["class"].to_numpy(), block["component"].to_numpy()
         vectors, sizes = block["counts"].to_pylist(), block["n_shingles"].to_numpy()
         counts = np.concatenate([fold(np.frombuffer(v, np.uint8)[None], GROUPS) for v in vectors])
+        earliest = pa.compute.list_flatten(block["earliest"]).to_numpy().reshape(-1, EARLIEST)
+        token = block["token"][0].as_py()
         side = block["side"].to_numpy()
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1)
@@ -178,6 +195,8 @@ def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
             i, j = left[i], (right if len(right) else left)[j]
             new = component[i] != component[j]
             i, j = i[new], j[new]
+            new = _first_meeting(token, earliest[i], earliest[j])
+            i, j = i[new], j[new]
             likely = may_link(overlap_bounds([vectors[x] for x in i], [vectors[x] for x in j]), sizes[i], sizes[j], percent)
             a, b = names[i][likely], names[j][likely]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -251,12 +270,20 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     joined = connected_components(spark, links)
 
     # Blocks of three classes and more, as far as they are not connected yet; the first class has met all others.
-    open_blocks = (
+    open_rows = stage_table(
+        spark,
         met.where("met > 2")
         .join(joined.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
         .withColumn("many", F.min("component").over(at_token) != F.max("component").over(at_token))
         .where("many")
+        .select("token", "class", "component", "met"),
+        "open",
+    )
+    none = F.array_repeat(F.lit((1 << 31) - 1), EARLIEST)
+    earliest = open_rows.groupBy("class").agg(F.slice(F.concat(F.array_sort(F.collect_set("token")), none), 1, EARLIEST).alias("earliest"))
+    open_blocks = (
+        open_rows
         .withColumn("parts", F.ceil(F.col("met") / PART).cast("int"))
         .withColumn("part", F.pmod(F.hash("class"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -267,7 +294,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         )
     )
     rest = (
-        open_blocks.join(classes.select("class", "n_shingles", "counts"), "class")
+        open_blocks.join(classes.select("class", "n_shingles", "counts").join(earliest, "class"), "class")
         .repartition("token", "part_a", "part_b")
         .sortWithinPartitions("token", "part_a", "part_b")
         .mapInArrow(_block_pairs(percent), "a long, b long")
