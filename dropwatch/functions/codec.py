@@ -190,7 +190,8 @@ def with_decoded_event(df: DataFrame, value: str, out: str) -> DataFrame:
         f"'lead', startswith(btrim({t}, {_JSON_WS}), '{{'), "
         f"'p', from_json({t}, '{_EVENT_TEXT_SCHEMA}', {_PARSE_OPTIONS}), "
         f"'keys', json_object_keys({t}), "
-        f"'fl', get_json_object({t}, '$.filelist'))",
+        # Of a repeated name the last value counts, as in the parse above.
+        f"'fl', from_json({t}, 'filelist string', {_PARSE_OPTIONS}).filelist)",
     )
     staged = materialize(
         staged,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import encode_event, with_decoded_event
 from ..functions.text import key_text
+from ..workspace import stage_table
 from .validate import distinct_positions
 
 
@@ -85,7 +86,7 @@ def latest_per_window(events: DataFrame) -> DataFrame:
     same rows.
     """
     latest = F.max_by(
-        F.struct("event_type", "list_size", "files", "event"),
+        F.struct("event_type", "list_size", "event", "partition", "offset"),
         F.struct("partition", "offset"),
     )
     return (
@@ -97,12 +98,42 @@ def latest_per_window(events: DataFrame) -> DataFrame:
             "window_end",
             F.col("_w.event_type").alias("event_type"),
             F.col("_w.list_size").alias("list_size"),
-            F.size("_w.files").cast("int").alias("file_count"),
+            F.size("_w.event.filelist.file").cast("int").alias("file_count"),
             encode_event(F.col("_w.event")).alias("payload"),
+            F.col("_w.partition").alias("partition"),
+            F.col("_w.offset").alias("offset"),
         )
     )
 
 
+def merge_latest(latest: DataFrame, table: str) -> None:
+    """Upsert rows of :func:`latest_per_window` into the events table at ``table``.
+
+    A stored event gives way to one of the same name and window end at a larger
+    log position.  The table is partitioned by day; only days that ``latest``
+    has events of are read and rewritten.  Merging the same rows again changes
+    nothing.  The table is created when missing.
+    """
+    spark = latest.sparkSession
+    fresh = stage_table(spark, latest.withColumn("day", F.to_date("window_end")), "merge_events")
+    spark.createDataFrame([], fresh.schema).write.mode("append").partitionBy("day").parquet(table)
+    stored = spark.read.schema(fresh.schema).parquet(table).join(fresh.select("day").distinct(), "day", "left_semi")
+    rest = [c for c in fresh.columns if c not in ("name", "window_end")]
+    merged = (
+        stored.unionByName(fresh)
+        .groupBy("name", "window_end")
+        .agg(F.max_by(F.struct(*rest), F.struct("partition", "offset")).alias("_w"))
+        .select("name", "window_end", "_w.*")
+    )
+    (
+        stage_table(spark, merged, "merge_events")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
+
+
 def republished_copies(log: DataFrame) -> DataFrame:
     """Sets of positions that carry the same key and value bytes.
 

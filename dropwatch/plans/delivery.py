@@ -72,11 +72,15 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Postable events no attempt delivered, with their attempts and last error."""
+def undelivered_events(spark: SparkSession, folder: str, attempts: DataFrame | None = None) -> DataFrame:
+    """Postable events no attempt delivered, with their attempts and last error.
+
+    ``attempts`` replaces the attempt table of ``folder``.
+    """
+    attempts = _attempts(spark, folder) if attempts is None else dl.distinct_attempts(attempts)
     events = _postable(spark, folder).select("partition", "offset", "timestamp", "key_text", "body")
     return (
-        dl.delivery_status(events, _attempts(spark, folder))
+        dl.delivery_status(events, attempts)
         .where(F.col("status") != "delivered")
         .select(
             "partition",
@@ -90,23 +94,27 @@ def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redeliver_failed_events(
-    spark: SparkSession, folder: str, root_url: str | None = None, transport=None
+    spark: SparkSession, folder: str, root_url: str | None = None, transport=None, attempts_table: str | None = None
 ) -> DataFrame:
     """Post every undelivered event once more and append the outcomes to the attempt table.
 
-    The attempt table is copied into the run's folder first and the new
-    attempts are appended there, numbered after the largest attempt id.
+    ``attempts_table`` is the path of the attempt table (a folder) to read and
+    append to, so that the next run leaves out what this one delivered; without
+    it a copy in the run's folder is used.  New attempts are numbered after the
+    largest attempt id.
     Without an endpoint the requests are spooled to a folder of the run.
     Returns the events that were posted, as listed before posting.
     """
     work = new_work_folder(spark, "redeliver_failed_events")
-    todo = stage_table(spark, undelivered_events(spark, folder), "undelivered")
+    if attempts_table is None:
+        attempts_table = f"{work}/post_attempts"
+        read_post_attempts(spark, folder).write.parquet(attempts_table)
+    stored = spark.read.schema(POST_ATTEMPTS_SCHEMA).parquet(attempts_table)
+    todo = stage_table(spark, undelivered_events(spark, folder, stored), "undelivered")
     if transport is None and root_url is None:
         transport = dl.SpoolTransport(f"{work}/spool")
         root_url = "spool://events"
-    attempts_table = f"{work}/post_attempts"
-    read_post_attempts(spark, folder).write.parquet(attempts_table)
-    last_id = spark.read.schema(POST_ATTEMPTS_SCHEMA).parquet(attempts_table).agg(F.max("attempt_id")).scalar()
+    last_id = stored.agg(F.max("attempt_id")).scalar()
     posted = dl.post_events(todo.select("partition", "offset", "key", "body"), root_url, transport)
     new_attempts = posted.select(
         (F.coalesce(last_id, F.lit(0)) + F.lit(1) + F.monotonically_increasing_id()).alias("attempt_id"),

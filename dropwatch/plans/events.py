@@ -58,9 +58,15 @@ def duplicate_published_events(spark: SparkSession, folder: str) -> DataFrame:
     return ev.republished_copies(read_event_log(spark, folder))
 
 
-def merge_published_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The events table keyed by (name, window end), latest publication winning."""
-    return ev.latest_per_window(_decoded(spark, folder))
+def merge_published_events(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the output log into the events table keyed by (name, window end), latest publication winning.
+
+    ``table`` is the path of the events table; without one a new table is
+    written in the run's folder.  Returns the whole table.
+    """
+    table = table or new_work_folder(spark, "merged_events")
+    ev.merge_latest(ev.latest_per_window(_decoded(spark, folder)), table)
+    return spark.read.parquet(table).select("name", "window_end", "event_type", "list_size", "file_count", "payload")
 
 
 def event_log_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

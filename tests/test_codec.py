@@ -142,3 +142,11 @@ def test_event_cases_match_the_plain_python_decoder(spark):
             assert (e["name"], e["eventType"], e["filelist"]["size"]) == (event["name"], event["eventType"], event["size"]), value
             assert [None if f is None else f.asDict() for f in e["filelist"]["file"]] == event["file"], value
             assert result["list_present"] == present, value
+
+
+def test_last_of_repeated_file_lists_counts(spark):
+    value = '{"name":"a","filelist":{"size":1,"file":[{"filename":"x"}]},"filelist":{"size":2,"file":[{"filename":"y"},{"filename":"z"}]}}'
+    df = codec.with_decoded_event(spark.createDataFrame([(value.encode(),)], "value binary"), "value", "d")
+    found = df.select("d.event.filelist").first()["filelist"]
+    assert found["size"] == 2
+    assert [f["filename"] for f in found["file"]] == ["y", "z"]

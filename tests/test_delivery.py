@@ -88,3 +88,13 @@ def test_backlog_counts_unattempted_postable_events(spark, data_root):
         n, f = want.get(hour, (0, 0))
         want[hour] = (n + 1, f + files)
     assert got == want
+
+
+def test_redelivery_leaves_out_what_an_earlier_run_delivered(spark, data_root, tmp_path):
+    folder, table = f"{data_root}/sf0.001", str(tmp_path / "attempts")
+    attempts = spark.read.parquet(f"{folder}/post_attempts.parquet")
+    attempts.write.parquet(table)
+    posted = delivery.redeliver_failed_events(spark, folder, attempts_table=table).count()
+    assert posted > 0
+    assert spark.read.parquet(table).count() == attempts.count() + posted
+    assert delivery.redeliver_failed_events(spark, folder, attempts_table=table).count() == 0

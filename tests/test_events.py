@@ -1,10 +1,12 @@
 """Jobs over the output log against plain-Python versions."""
 
+import datetime as dt
 import json
 from collections import defaultdict
 
 import pytest
 
+from dropwatch.operators.events import merge_latest
 from dropwatch.plans import events
 
 from . import brute
@@ -95,3 +97,17 @@ def test_event_log_roundtrip(spark, case):
         assert r["timestamp"] == src["timestamp"] and r["topic"] == src["topic"]
         assert r["key"] == src["key"]
         assert json.loads(bytes(r["value"]))["filelist"]["file"] == ev["file"]
+
+
+def test_merge_replaces_stored_events_and_repeats_without_change(spark, data_root, tmp_path):
+    folder, table = f"{data_root}/sf0.001", str(tmp_path / "events")
+    fresh = {(r["name"], r["window_end"]): r for r in events.merge_published_events(spark, folder).collect()}
+    name, end = min(fresh)
+    # Made-up stored rows: an outdated event, and one of a day that the log does not have.
+    stored = [(name, end, "none", 0, 0, "old", -1, 0), ("/kept", dt.datetime(2025, 1, 1), "none", 0, 0, "kept", 0, 0)]
+    columns = "name string, window_end timestamp_ntz, event_type string, list_size int, file_count int, payload string, partition int, offset bigint"
+    merge_latest(spark.createDataFrame(stored, columns), table)
+    for _ in range(2):
+        got = events.merge_published_events(spark, folder, table).collect()
+        assert len(got) == len(fresh) + 1
+        assert all(r == fresh[r["name"], r["window_end"]] for r in got if r["name"] != "/kept")
