@@ -72,6 +72,36 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_delivery_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directory key and file name: the events that list the file, and how often and since when it was received."""
+    events = ev.postable_events(read_event_log(spark, folder)).select(
+        "partition", "offset", "key_text", F.array_distinct(F.col("files.filename")).alias("filenames")
+    )
+    attempts = (
+        _attempts(spark, folder)
+        .groupBy(F.col("event_partition").alias("partition"), F.col("event_offset").alias("offset"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("ok").alias("received"),
+            F.min(F.when(F.col("ok"), F.col("attempted_at"))).alias("received_at"),
+        )
+    )
+    status = F.when(F.col("received") > 0, "delivered").when(F.col("attempts") > 0, "failed").otherwise("never")
+    return (
+        events.join(attempts, ["partition", "offset"], "left")
+        .select("key_text", F.explode("filenames").alias("filename"), "attempts", "received", "received_at")
+        .where(F.col("filename").isNotNull())
+        .groupBy("key_text", "filename")
+        .agg(
+            F.count("*").alias("events"),
+            F.coalesce(F.sum("received"), F.lit(0)).alias("received"),
+            F.min("received_at").alias("first_received_at"),
+            F.sum("attempts").alias("attempts"),
+        )
+        .select("key_text", "filename", "events", "received", "first_received_at", status.alias("status"))
+    )
+
+
 def undelivered_events(spark: SparkSession, folder: str, attempts: DataFrame | None = None) -> DataFrame:
     """Postable events no attempt delivered, with their attempts and last error.
 

@@ -171,6 +171,42 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Correction events: each window that lost records as late, with all its files.
+
+    A correction replaces the event already published for the directory and
+    window (``published_count`` files, 0 if there was none).  The corrections
+    are written to a log of their own, keyed by directory, and returned.
+    """
+    columns = ["topic", "partition", "offset", "timestamp", "key_text", "file", "window_start", "late"]
+    flagged = stage_table(spark, _flagged(spark, folder).select(*columns), "flagged")
+    dropped = F.array_sort(F.collect_list(F.struct("partition", "offset", F.col("file.filename").alias("filename"))))
+    late = (
+        flagged.where("late")
+        .groupBy("key_text", "window_start")
+        .agg(F.count("*").cast("int").alias("late_count"), dropped.alias("_dropped"))
+        .select("key_text", "window_start", "late_count", F.col("_dropped.filename").alias("late_files"))
+    )
+    group = ["key_text", "window_start"]
+    revised = aggregate.file_events(flagged.join(flagged.where("late").select(*group).distinct(), group, "left_semi"))
+    corrections = revised.join(late.withColumnRenamed("key_text", "name"), ["name", "window_start"]).select(
+        "name", "window_start", "window_end", "event_type",
+        (F.col("file_count") - F.col("late_count")).alias("published_count"),
+        "late_count", "file_count", "late_files", "payload",
+    )
+    path = new_work_folder(spark, "late_record_recovery")
+    corrections.select(
+        "*",
+        F.col("name").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        F.lit("file_event_corrections").alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.col("window_end").alias("timestamp"),
+    ).write.parquet(path)
+    return spark.read.parquet(path).select(*corrections.columns)
+
+
 def _kept_groups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(kept records, valid records): valid records minus late ones."""
     valid = _staged_valid(spark, folder)

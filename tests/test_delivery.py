@@ -98,3 +98,25 @@ def test_redelivery_leaves_out_what_an_earlier_run_delivered(spark, data_root, t
     assert posted > 0
     assert spark.read.parquet(table).count() == attempts.count() + posted
     assert delivery.redeliver_failed_events(spark, folder, attempts_table=table).count() == 0
+
+
+def test_ledger_follows_files_across_events(spark, data_root):
+    folder = f"{data_root}/odd"
+    attempts = {r["attempt_id"]: r for r in spark.read.parquet(f"{folder}/post_attempts.parquet").collect()}
+    want = {}
+    for (_, partition, offset), row in brute.positions(brute.load(folder, "event_log")).items():
+        event = brute.decode_event(row["value"])
+        if row["key"] is None or event in (brute.BAD, brute.NO_RECORD):
+            continue
+        tried = [a for a in attempts.values() if (a["event_partition"], a["event_offset"]) == (partition, offset)]
+        times = [a["attempted_at"] for a in tried if a["ok"]]
+        for name in {f["filename"] for f in event[0]["file"] if f is not None} - {None}:
+            held = want.setdefault((row["key"].decode("utf-8", "replace"), name), [0, [], 0])
+            held[0] += 1
+            held[1] += times
+            held[2] += len(tried)
+    got = {(r["key_text"], r["filename"]): tuple(r)[2:] for r in delivery.file_delivery_ledger(spark, folder).collect()}
+    assert got == {
+        k: (n, len(times), min(times, default=None), "delivered" if times else "failed" if tried else "never")
+        for k, (n, times, tried) in want.items()
+    }

@@ -190,3 +190,16 @@ def test_validation_without_quarantine_stops_on_a_bad_value(spark, data_root, tm
     clean_only = checked.where(F.col("reason").isNull() | (F.col("reason") != "bad_value"))
     validate.write_split(clean_only, str(tmp_path / "clean2"), None)
     assert spark.read.parquet(str(tmp_path / "clean2")).count() == clean_only.where(F.col("valid")).count()
+
+
+def test_corrections_hold_all_files_of_windows_with_late_records(spark, case):
+    folder, rows = case
+    late = {_pos(r) for r in records.late_records(spark, folder).collect()}
+    events = {(r["name"], r["window_start"]): r for r in records.file_events(spark, folder).collect()}
+    got = records.late_record_recovery(spark, folder).collect()
+    assert sum(r["late_count"] for r in got) == len(late)
+    for r in got:
+        event = events[r["name"], r["window_start"]]
+        assert (r["payload"], r["event_type"], r["file_count"]) == (event["payload"], event["event_type"], event["file_count"])
+        assert r["published_count"] + r["late_count"] == r["file_count"]
+        assert len(r["late_files"]) == r["late_count"] > 0
