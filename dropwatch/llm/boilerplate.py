@@ -25,31 +25,34 @@ def _hash(line: Column) -> Column:
 def shared_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text", sites: int = SITES) -> DataFrame:
     """Hashes (``line``) of the lines that stand on at least ``sites`` different sites, with ``n_sites``.
 
-    Where the same line stands between the same neighbours, a passage or a
-    document was copied as a whole; such copies count for one site, so copied
-    documents do not lose their lines.  Lines without a word and documents
-    without a site do not count.  Sites are counted with HyperLogLog sketches,
-    which merge while they are aggregated; lines whose estimate is near the
-    limit are counted exactly.
+    They must stand in as many different texts, too: copies of a whole text
+    count as one, so documents that were copied to many sites do not lose their
+    lines.  Lines without a word and documents without a site do not count.
+    Sites and texts are counted with HyperLogLog sketches, which merge while
+    they are aggregated; lines with an estimate near the limit are counted
+    exactly.
     """
     hashes = F.transform(_lines(F.col(text_column)), _hash)
+    worded = F.filter(_lines(F.col(text_column)), lambda x: x.rlike(WORD_PATTERN))
     places = (
         docs.where(F.col(site_column).isNotNull() & F.col(text_column).isNotNull())
-        .select(F.col(site_column).alias("site"), hashes.alias("hashes"), F.transform(_lines(F.col(text_column)), lambda x: x.rlike(WORD_PATTERN)).alias("worded"))
-        .select("site", "hashes", F.posexplode("worded").alias("at", "has_word"))
-        .where("has_word")
-        .select("site", F.expr("hashes[at]").alias("line"), F.expr("xxhash64(get(hashes, at - 1), get(hashes, at + 1))").alias("around"))
+        .select(F.col(site_column).alias("site"), F.xxhash64(hashes).alias("copy"), F.explode(F.array_distinct(F.transform(worded, _hash))).alias("line"))
+        .distinct()
     )
-    places = stage_table(docs.sparkSession, places.groupBy("line", "around").agg(F.min("site").alias("site")), "line_places")
+    places = stage_table(docs.sparkSession, places, "line_places")
     often = places.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line")
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(REGISTERS)))
     sketched = stage_table(
         docs.sparkSession,
-        places.join(often, "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("n_sites")).where(F.col("n_sites") >= sites * (1 - BAND)),
+        places.join(often, "line")
+        .groupBy("line")
+        .agg(estimate("site").alias("n_sites"), estimate("copy").alias("n_texts"))
+        .where(F.least("n_sites", "n_texts") >= sites * (1 - BAND)),
         "line_sites",
     )
-    near = F.col("n_sites") <= sites * (1 + BAND)
-    exact = places.join(sketched.where(near).select("line"), "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("n_sites"))
-    return sketched.where(~near).union(exact.where(F.col("n_sites") >= sites))
+    near = F.least("n_sites", "n_texts") <= sites * (1 + BAND)
+    exact = places.join(sketched.where(near).select("line"), "line").groupBy("line").agg(F.count_distinct("site").alias("n_sites"), F.count_distinct("copy").alias("n_texts"))
+    return sketched.where(~near).select("line", "n_sites").union(exact.where(F.least("n_sites", "n_texts") >= sites).select("line", "n_sites"))
 
 
 def remove_shared_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text", sites: int = SITES) -> DataFrame:

@@ -15,3 +15,14 @@ def test_lines_of_many_sites_go_and_copied_documents_stay(spark):
     want = {r[0]: (r[2], 0) for r in rows} | {i: (f"own text {i}\nmore {i}\n\nAgain {i}", 1) for i in range(6)} | {None: ("", 1)}
     assert got == want
     assert remove_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_between_the_same_neighbours_count_on_every_site(spark):
+    footer = "\n\nFooter one\nFooter two\nFooter three\n\nAll rights kept\n"
+    rows = [(i, f"site{i}", f"own text {i}{footer}") for i in range(5)]
+    # Every text has a copy on the site whose name sorts first.
+    rows += [(10 + i, site, f"start {i}\nTold twice\nend {i}") for i in range(5) for site in ("a", f"site{i}")]
+    rows += [(20 + i, f"site{i % 4}", f"start {i}\nFour sites\nend {i}") for i in range(12)]
+    cleaned = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    want = {i: f"own text {i}\n\n\n" for i in range(5)} | {10 + i: f"start {i}\nend {i}" for i in range(5)} | {r[0]: r[2] for r in rows[-12:]}
+    assert {r.doc_id: r.text for r in cleaned.collect()} == want
