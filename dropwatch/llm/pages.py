@@ -33,11 +33,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not text of the page; it ends at their end tag, whatever it holds.
 RAW = frozenset("script style template noscript iframe textarea title svg math object canvas audio video".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements and words of a class, id or role that mark what is not the article.
+#: Elements, and whole names in a class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu nav navbar navigation "
-    "newsletter notice notices pagination pager popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "newsletter notice notices pagination pager popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-body comment-list comment-respond comments-area cookie-banner cookie-notice newsletter-signup reader-comments related-posts "
+    "share-buttons site-footer social-share".split()
 )
 MAIN = frozenset(("article", "main"))
 #: Elements that end an open element of the same kind beside them.
@@ -56,11 +58,20 @@ class Block:
     in_article: bool
 
 
-def _marked(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not in_article):
-        return True
-    names = " ".join(NAMES.findall(attributes)).lower() if attributes else ""
-    return tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", names))
+def _out(tag: str, attributes: str, path: str, in_article: bool, out: int) -> int:
+    """Whether an element is left out: 2 for its tag or that of one around it, 1 for a name or a form, else 0.
+
+    Names of what stands around an article do not count for it, nor does its
+    own unless it stands within another article or beside one in the main element.
+    """
+    if tag in MAIN and out < 2 and "/article/" not in f"{path}/":
+        out = 0
+        if not in_article:
+            return 0
+    if tag in ASIDE - {"form"} or (tag == "header" and not in_article):
+        return 2
+    names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower().split() if attributes else ()
+    return max(out, int(tag == "form" or (tag not in ("html", "body") and not MARKS.isdisjoint(names))))
 
 
 def read_page(page: str) -> tuple[Counter, list[Block]]:
@@ -69,7 +80,7 @@ def read_page(page: str) -> tuple[Counter, list[Block]]:
     blocks: list[Block] = []
     text: list[str] = []
     # Open elements: name, path, whether in an article, whether left out.
-    stack = [("", "", False, False)]
+    stack = [("", "", False, 0)]
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -110,9 +121,10 @@ def read_page(page: str) -> tuple[Counter, list[Block]]:
                 if tag in SIBLINGS:
                     close(SIBLINGS[tag], scope - {tag} - set(SIBLINGS[tag]))
                 _, path, in_article, out = stack[-1]
+                out = _out(tag, attributes, path, in_article, out)
                 path = f"{path}/{tag}"
                 tags[path] += 1
-                stack.append((tag, path, in_article or tag in MAIN, out or _marked(tag, attributes, in_article)))
+                stack.append((tag, path, in_article or tag in MAIN, out))
         found = TOKEN.match(page, at)
     end_block()
     return tags, blocks

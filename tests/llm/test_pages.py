@@ -30,3 +30,12 @@ def test_broken_markup_ends():
     for page in ("<" * 5000, "<p " * 5000, "<a b='" * 3000, "</div>" * 3000, "<div>" * 3000 + "x", "<script>" + "x<" * 3000):
         read_page(page)
     assert read_page("<div>" * 3000 + "x")[1][0].text == "x"
+
+
+def test_names_around_an_article_do_not_hide_it():
+    article = "<article class='post comments-open'><p>Text</p><div class='entry has-sidebar'>More</div><div class='share'>Share</div></article>"
+    for start in ("<div class='content-sidebar-wrap'>", "<div class='layout has-sidebar'>", "<div class=sidebar>", "<form id=page>", "<main class=widget>", "<main><div class=widget>"):
+        assert [b.text for b in read_page(start + article)[1] if b.in_article] == ["Text", "More"], start
+    comments = "<div id=comments><article class=comment-body>First!</article></div>"
+    assert [b.text for b in read_page(f"<main>{article}{comments}</main>")[1]] == ["Text", "More"]
+    assert read_page(f"<aside>{article}</aside>")[1] == []
