@@ -6,7 +6,8 @@ single page form an equivalence class.  Classes that cover most pages of the
 host and hold tags are its template; texts among them, such as a greeting or a
 notice, belong to the template too.  What stands between is a slot.  The slots
 of the article element are the main text; on pages without one, the slots
-outside menus, forms and the like are.
+outside menus, forms and the like are.  An article that has no slots, as all
+pages of the host show the same one, is taken whole.
 """
 
 from __future__ import annotations
@@ -136,12 +137,12 @@ def _key(*parts: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens of each page with their number of occurrences; texts only of pages without an article."""
+    """The tokens of each page with their number of occurrences."""
     for batch in steps(batches, "html"):
         rows: list[tuple] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             tags, blocks = read_page(page or "")
-            if blocks and not any(b.in_article for b in blocks):
+            if blocks:
                 name = _key(page)
                 rows += [(host, name, _key(path), n, True) for path, n in tags.items()]
                 rows += [(host, name, _key(*x), n, False) for x, n in Counter((b.path, b.text) for b in blocks).items()]
@@ -162,9 +163,10 @@ def templates(pages: DataFrame) -> DataFrame:
     )
     sizes = tokens.groupBy("host", "page").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("all_pages"))
     classes = (
-        vectors.groupBy("host", "vector")
+        vectors.where(F.col("pages") >= PAGES)
+        .groupBy("host", "vector")
         .agg(F.max("is_tag").alias("has_tag"), F.first("pages").alias("pages"), F.collect_list(F.when(~F.col("is_tag"), F.col("token"))).alias("texts"))
-        .where((F.col("pages") >= PAGES) & F.col("has_tag") & (F.size("texts") > 0))
+        .where(F.col("has_tag") & (F.size("texts") > 0))
     )
     return classes.join(sizes, "host").where(F.col("pages") >= SHARE * F.col("all_pages")).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
@@ -174,12 +176,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for page, common in zip(batch.column("html").to_pylist(), batch.column("texts").to_pylist(), strict=True):
             blocks = read_page(page or "")[1]
-            if any(b.in_article for b in blocks):
-                slots = [b.text for b in blocks if b.in_article]
-            else:
-                common = set(common or ())
-                slots = [b.text for b in blocks if _key(b.path, b.text) not in common]
-            out.append("\n".join(slots))
+            article = [b for b in blocks if b.in_article]
+            common = set(common or ())
+            slots = [b for b in article or blocks if _key(b.path, b.text) not in common]
+            out.append("\n".join(b.text for b in slots or article))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(out, pa.string())], ["id", "url", "text"])
 
 

@@ -32,6 +32,14 @@ def test_broken_markup_ends():
     assert read_page("<div>" * 3000 + "x")[1][0].text == "x"
 
 
+def test_texts_that_a_host_repeats_inside_its_articles_are_left_out(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Text {0}</p><div><p>Get our letter every week</p></div></article></body>"
+    rows = [(i, f"https://news.example/{i}", page.format(i)) for i in range(6)]
+    same = "<body><article><p>One article</p></article><footer>{0}</footer><div>{0}</div></body>"
+    rows += [(10 + i, f"https://one.example/?{i}", same.format(i)) for i in range(4)]
+    assert texts_of(spark, rows) == {i: f"Title {i}\nText {i}" for i in range(6)} | {10 + i: "One article" for i in range(4)}
+
+
 def test_names_around_an_article_do_not_hide_it():
     article = "<article class='post comments-open'><p>Text</p><div class='entry has-sidebar'>More</div><div class='share'>Share</div></article>"
     for start in ("<div class='content-sidebar-wrap'>", "<div class='layout has-sidebar'>", "<div class=sidebar>", "<form id=page>", "<main class=widget>", "<main><div class=widget>"):
