@@ -4,9 +4,10 @@ A long run of key characters is read in the encoding it seems to have.  Three
 tests ask whether its symbols could be random: their counts (chi-squared), the
 runs above and below the middle of the alphabet, and the correlation of
 neighbours.  Ordinary names pass such tests by chance when they are short, so
-each run also gets an upper bound on the chance that ordinary text changes
-between lower case, upper case, digits and marks as often as it does.  The
-bound falls with length.  Over all runs of the corpus those bounds are held to
+each run also gets an upper bound on the chance that ordinary text looks like
+it.  In mixed case that is the chance to change between lower case, upper case,
+digits and marks as often; hexadecimal and base32 runs change less, so there
+the symbols count, too.  The bound falls with length.  Over all runs of the corpus those bounds are held to
 a false-discovery rate.
 
 Everything is Spark SQL on columns.
@@ -14,6 +15,8 @@ Everything is Spark SQL on columns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,11 @@ ALPHABETS = {
     32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: Share of neighbours of different kinds in ordinary text of one case, and how often it has the letters A to Z, in per cent.
+ONE_CASE_CHANGES = 0.03
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
+#: By alphabet, how likely each symbol is in ordinary text among those of its kind.
+ORDINARY = {16: (1 / 10,) * 10 + (1 / 6,) * 6, 32: tuple(x / sum(LETTERS) for x in LETTERS) + (1 / 6,) * 6}
 NO_SPANS = "cast(array() as array<struct<start:int,end:int,word:string,value:string>>)"
 
 
@@ -72,10 +80,12 @@ def _tally(x: Column) -> Column:
     v, middle = x["v"], (x["m"] - 1) / 2
     high = lambda i: v[i] > middle
     inner = F.sequence(F.lit(1), x["n"] - 1)
+    likely = {m: F.array(*(F.lit(math.log(p * m)) for p in shares)) for m, shares in ORDINARY.items()}
     squares = F.aggregate(F.sequence(F.lit(0), x["m"] - 1), F.lit(0.0), lambda s, k: s + F.pow(F.size(F.filter(v, lambda c: c == k)), F.lit(2)))
     return F.struct(
         *(x[c].alias(c) for c in ("start", "end", "word", "m", "n")),
         squares.alias("squares"),
+        F.when(x["m"] < 64, F.aggregate(v, F.lit(0.0), lambda s, c: s + F.get(F.when(x["m"] == 16, likely[16]).otherwise(likely[32]), c))).alias("ordinary"),
         F.size(F.filter(v, lambda c: c > middle)).alias("high"),
         (1 + F.size(F.filter(inner, lambda i: high(i) != high(i - 1)))).alias("runs"),
         F.aggregate(inner, F.lit(0.0), lambda s, i: s + (v[i] - middle) * (v[i - 1] - middle)).alias("products"),
@@ -85,8 +95,10 @@ def _tally(x: Column) -> Column:
 def _judge(x: Column) -> Column:
     """``strange``: the summed squares of three values, each about standard normal for random symbols.
 
-    ``chance``: a bound (Chernoff's) on the probability that ordinary text of
-    this length changes its kind of character so often.
+    ``chance``: a bound on the probability that ordinary text of this length
+    looks so random.  In mixed case it is Chernoff's, for the changes of kind.
+    In one case it is Markov's: how much likelier the run is as ordinary text
+    than as random symbols, rounded up to a power of e.
     """
     m, n = x["m"], x["n"]
     counts = (m / n * x["squares"] - n - (m - 1)) / F.sqrt(2 * (m - 1) * (n - 1) / n)
@@ -96,18 +108,20 @@ def _judge(x: Column) -> Column:
     changes = F.regexp_count(x["word"], F.lit("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[+/_-])[^+/_-]")) / (n - 1)
     usual = F.lit(ORDINARY_CHANGES)
     distance = changes * F.log(F.greatest(changes, usual) / usual) + (1 - changes) * F.log(F.greatest(1 - changes, F.lit(1e-9)) / (1 - usual))
+    changed = F.round(changes * (n - 1))
+    odds = x["ordinary"] + changed * math.log(ONE_CASE_CHANGES) + (n - 1 - changed) * math.log(1 - ONE_CASE_CHANGES)
     return F.struct(
         x["start"].alias("start"),
         x["end"].alias("end"),
         (F.pow(F.greatest(counts, F.lit(0.0)), F.lit(2)) + F.pow(runs, F.lit(2)) + F.pow(serial, F.lit(2))).alias("strange"),
-        F.when(changes <= usual, 1.0).otherwise(F.exp(-(n - 1) * distance)).alias("chance"),
+        F.when(m < 64, F.exp(F.least(F.ceil(odds).cast("double"), F.lit(0.0)))).when(changes <= usual, 1.0).otherwise(F.exp(-(n - 1) * distance)).alias("chance"),
     )
 
 
 def _least_chance(found: DataFrame) -> float:
     """The largest bound that still counts as a discovery at ``RATE`` (Benjamini and Hochberg); -1 if none does.
 
-    The bounds depend only on a run's length and changes, so there are few different ones.
+    The bounds depend only on a run's length and changes, or are rounded, so there are few different ones.
     """
     levels = found.select(F.explode("random.chance").alias("chance")).groupBy("chance").agg(F.count("*").alias("n"))
     up_to = levels.select("chance", F.sum("n").over(Window.orderBy("chance")).alias("rank"), F.sum("n").over(Window.partitionBy()).alias("all"))
