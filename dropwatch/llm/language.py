@@ -201,8 +201,14 @@ def in_test_fold() -> F.Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Learn from the labelled documents of ``docs`` and drop those whose language is rejected."""
-    found = identify(docs, fit(docs))
+    """Learn from the labelled documents of ``docs`` and drop those whose language is rejected.
+
+    When there is nothing to learn from, all documents with letters stay.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.where(r"text RLIKE '\\p{L}'")
+    found = identify(docs, model)
     return found.where(~F.col(found.columns[-1])).select(docs.columns)
 
 

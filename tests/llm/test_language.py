@@ -31,3 +31,8 @@ def test_without_labels_nothing_is_recognized(spark):
     docs = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
     assert fit(docs) is None
     assert identify(docs, None).first().lang_pred == "und"
+
+
+def test_documents_stay_when_none_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 34", None), (3, None, None), (4, "été", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [1, 4]
