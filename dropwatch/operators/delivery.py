@@ -3,7 +3,8 @@
 Delivery posts each event once, as the JSON body of a POST, and records one
 outcome per event.  A failed post is recorded, never retried and never fatal.
 Posting runs on the executors through ``mapInPandas``: each task opens one
-client and posts its events in log order.  Spark may rerun a task after an
+client and posts the events of a directory in log order, several directories at
+once.  Spark may rerun a task after an
 executor loss, which posts that task's events again, so delivery is at least
 once; outcomes are stored by exactly one write per run.
 
@@ -18,13 +19,17 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import threading
 import time
 import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from .ordered import running_max
 # Path the events are posted to under the endpoint root, and the content type.
 EVENT_PATH = "/api/generateFile"
 CONTENT_TYPE = "application/json;charset=UTF-8"
+# Requests that one task has open at the same time.
+REQUESTS_AT_ONCE = 8
 
 OUTCOME_COLUMNS = ["partition", "offset", "key", "body", "ok", "status", "error"]
 OUTCOME_DDL = (
@@ -58,12 +65,12 @@ class HttpTransport:
 
 
 class SpoolTransport:
-    """Writes each request as a JSON file into a folder and answers 202.
+    """Writes requests as JSON lines into a folder, one file per task, and answers 202.
 
     A spool folder on shared storage decouples the job from the receiving
-    service: a forwarder can pick the files up later.  Each file holds the
-    URL, the headers and the body of one request.  The folder is a local path
-    or a URI that ``pyarrow.fs`` understands (``file:``, ``hdfs:``, ``s3:``).
+    service: a forwarder can pick the files up later.  Each line holds the URL,
+    the headers and the body of one request.  The folder is a local path or a
+    URI that ``pyarrow.fs`` understands (``file:``, ``hdfs:``, ``s3:``).
     """
 
     ACCEPTED = 202
@@ -71,15 +78,35 @@ class SpoolTransport:
     def __init__(self, folder: str):
         self.folder = folder
 
+    @contextmanager
+    def session(self) -> Iterator[SpoolFile]:
+        """What one task posts to; its file exists once the first request is written."""
+        spool = SpoolFile(self.folder)
+        try:
+            yield spool
+        finally:
+            spool.close()
+
+
+class SpoolFile:
+    """One file of a spool folder."""
+
+    def __init__(self, folder: str):
+        self._folder, self._out, self._lock = folder, None, threading.Lock()
+
     def post(self, url: str, body: bytes, headers: dict[str, str]) -> int:
-        from pyarrow import fs
+        line = json.dumps({"url": url, "headers": headers, "body": body.decode("utf-8")}) + "\n"
+        with self._lock:
+            if self._out is None:
+                filesystem, root = fs.FileSystem.from_uri(_uri(self._folder))
+                filesystem.create_dir(root, recursive=True)
+                self._out = filesystem.open_output_stream(f"{root}/{uuid.uuid4().hex}.jsonl")
+            self._out.write(line.encode("utf-8"))
+        return SpoolTransport.ACCEPTED
 
-        filesystem, root = fs.FileSystem.from_uri(_uri(self.folder))
-        filesystem.create_dir(root, recursive=True)
-        record = {"url": url, "headers": headers, "body": body.decode("utf-8")}
-        with filesystem.open_output_stream(f"{root}/{uuid.uuid4().hex}.json") as out:
-            out.write(json.dumps(record).encode("utf-8"))
-        return self.ACCEPTED
+    def close(self) -> None:
+        if self._out is not None:
+            self._out.close()
 
 
 def _uri(folder: str) -> str:
@@ -89,46 +116,58 @@ def _uri(folder: str) -> str:
     return "file://" + os.path.abspath(folder.removeprefix("file:"))
 
 
-def _poster(transport, url: str):
-    headers = {"Content-Type": CONTENT_TYPE}
+def _attempt(client, url: str, body: str) -> tuple:
+    """Post once; ``ok, status, error, attempted_at, elapsed_ms``."""
+    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    clock = time.perf_counter()
+    try:
+        status = int(client.post(url, body.encode("utf-8"), {"Content-Type": CONTENT_TYPE}))
+        ok, error = 200 <= status < 300, None
+        if not ok:
+            error = f"HTTP {status}"
+    except Exception as err:  # a failed post is recorded, never fatal
+        ok, status, error = False, None, f"{type(err).__name__}: {err}"
+    return ok, status, error, started, int((time.perf_counter() - clock) * 1000)
+
 
+def _poster(transport, url: str, at_once: int):
     def post_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            oks, statuses, errors, started, elapsed = [], [], [], [], []
-            for body in batch["body"]:
-                started.append(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
-                clock = time.perf_counter()
-                try:
-                    status = int(transport.post(url, body.encode("utf-8"), headers))
-                    ok = 200 <= status < 300
-                    oks.append(ok)
-                    statuses.append(status)
-                    errors.append(None if ok else f"HTTP {status}")
-                except Exception as err:  # a failed post is recorded, never fatal
-                    oks.append(False)
-                    statuses.append(None)
-                    errors.append(f"{type(err).__name__}: {err}")
-                elapsed.append(int((time.perf_counter() - clock) * 1000))
-            yield batch.assign(
-                ok=pd.Series(oks, dtype="boolean", index=batch.index),
-                status=pd.Series(statuses, dtype="Int32", index=batch.index),
-                error=pd.Series(errors, dtype="object", index=batch.index),
-                url=url,
-                attempted_at=pd.Series(pd.to_datetime(started), index=batch.index),
-                elapsed_ms=pd.Series(elapsed, dtype="Int32", index=batch.index),
-            )
+        with transport.session() if hasattr(transport, "session") else nullcontext(transport) as client, ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                bodies, answers = batch["body"].tolist(), [None] * len(batch)
+                of_key: dict = {}
+                for i, key in enumerate(batch["key"]):
+                    of_key.setdefault(key, []).append(i)
+
+                def post_in_order(places: list[int]) -> None:
+                    for i in places:
+                        answers[i] = _attempt(client, url, bodies[i])
+
+                list(pool.map(post_in_order, of_key.values()))
+                ok, status, error, started, elapsed = zip(*answers, strict=True) if answers else [()] * 5
+                yield batch.assign(
+                    ok=pd.Series(ok, dtype="boolean", index=batch.index),
+                    status=pd.Series(status, dtype="Int32", index=batch.index),
+                    error=pd.Series(error, dtype="object", index=batch.index),
+                    url=url,
+                    attempted_at=pd.Series(pd.to_datetime(list(started)), index=batch.index),
+                    elapsed_ms=pd.Series(elapsed, dtype="Int32", index=batch.index),
+                )
 
     return post_all
 
 
-def post_events(events: DataFrame, root_url: str, transport=None, keep_key_order: bool = False) -> DataFrame:
+def post_events(events: DataFrame, root_url: str, transport=None, keep_key_order: bool = False, at_once: int = REQUESTS_AT_ONCE) -> DataFrame:
     """Post every row's ``body`` once to ``<root_url>/api/generateFile``.
 
     ``events`` has ``partition, offset, key, body``.  Returns one outcome row
-    per event (``ok, status, error, url, attempted_at, elapsed_ms`` added).  By default events are spread
-    over tasks by log position; ``keep_key_order`` sends each directory's
-    events from one task, in log order, at the cost of one task per busy
-    directory.  The result is lazy: write it once to store the outcomes.
+    per event (``ok, status, error, url, attempted_at, elapsed_ms`` added).  A
+    task has at most ``at_once`` requests open and posts the events of one
+    directory one after the other, so ``transport`` must be safe to use from
+    several threads.  By default events are spread over tasks by log position;
+    ``keep_key_order`` sends each directory's events from one task, in log
+    order, at the cost of one task per busy directory.  The result is lazy:
+    write it once to store the outcomes.
     """
     transport = transport or HttpTransport()
     url = root_url.rstrip("/") + EVENT_PATH
@@ -137,7 +176,7 @@ def post_events(events: DataFrame, root_url: str, transport=None, keep_key_order
         rows = rows.repartition("key").sortWithinPartitions("partition", "offset")
     else:
         rows = rows.sortWithinPartitions("partition", "offset")
-    return rows.mapInPandas(_poster(transport, url), OUTCOME_DDL)
+    return rows.mapInPandas(_poster(transport, url, at_once), OUTCOME_DDL)
 
 
 # ------------------------------------------------------------------ attempts

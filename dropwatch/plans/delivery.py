@@ -162,25 +162,6 @@ def redeliver_failed_events(
     return todo
 
 
-def deliver_events(spark: SparkSession, folder: str, root_url: str | None = None, transport=None) -> DataFrame:
-    """Post every postable event once and store one outcome per event.
-
-    Without an endpoint the requests are spooled to a folder of the run (see
-    :class:`~dropwatch.operators.delivery.SpoolTransport`).  The outcomes are
-    written once and read back, so reading them never posts again.
-    """
-    work = new_work_folder(spark, "deliver_events")
-    if transport is None and root_url is None:
-        transport = dl.SpoolTransport(f"{work}/spool")
-        root_url = "spool://events"
-    events = _postable(spark, folder).select(
-        "partition", "offset", F.col("key_text").alias("key"), "body"
-    )
-    outcomes = dl.post_events(events, root_url, transport)
-    outcomes.write.parquet(f"{work}/outcomes")
-    return spark.read.schema(dl.OUTCOME_DDL).parquet(f"{work}/outcomes").select(*dl.OUTCOME_COLUMNS)
-
-
 # Reference SQL (DuckDB dialect, tables as views under their own names) for
 # the reports above, used to check them on small tables.
 _ATTEMPTS_CTE = "WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM post_attempts ORDER BY attempt_id)"

@@ -1,13 +1,15 @@
 """Streaming jobs run to completion over the input log.
 
-Each job reads ``record_log`` as a stream (``availableNow``), runs the
-streaming pipeline in a fresh folder under the checkpoint folder, and
-returns the table it wrote.  The same queries run continuously with a
-processing-time trigger (see :mod:`dropwatch.streaming.pipeline`).
+Each job reads ``record_log`` as a stream, runs the streaming pipeline in a
+fresh folder under the checkpoint folder, and returns the table it wrote.  The
+same queries run continuously with a processing-time trigger (see
+:mod:`dropwatch.streaming.pipeline` and :mod:`dropwatch.streaming.service`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -15,15 +17,19 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ..operators import delivery as delivery_ops
 from ..operators.validate import flat_file_columns
 from ..sources.listing import arrival_records, arrivals
-from ..sources.logs import to_log_rows, write_log
-from ..sources.logs import LOG_COLUMNS
+from ..schemas import LOG_SCHEMA
+from ..sources.logs import LOG_COLUMNS, to_log_rows, write_log
 from ..sources.tables import read_dir_entries, read_record_log, table_path
 from ..streaming import counts
 from ..streaming import delivery as delivery_stream
 from ..streaming import pipeline as pl
-from ..workspace import new_work_folder
+from ..streaming import service
+from ..workspace import move_folder, new_work_folder
 from .listing import LOG_PARTITIONS, WATCH_START
 
+#: Window length and grace of the service job, in minutes.
+WINDOW_MINUTES = 5
+
 
 def _log_glob(folder: str) -> str:
     return table_path(folder, "record_log").removesuffix(".parquet") + "*.parquet"
@@ -31,7 +37,7 @@ def _log_glob(folder: str) -> str:
 
 def _ingested(spark: SparkSession, folder: str, name: str) -> pl.PipelinePaths:
     paths = pl.PipelinePaths.fresh(spark, name)
-    pl.run_available(spark, pl.read_log_stream(spark, _log_glob(folder)), paths)
+    pl.run_available(spark, pl.read_log_stream(spark, _log_glob(folder)), paths, pl.log_partitions(read_record_log(spark, folder)))
     return paths
 
 
@@ -47,11 +53,7 @@ def stream_file_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Records the streaming pipeline drops as late, as written to its table."""
     paths = _ingested(spark, folder, "stream_late_data")
-    return (
-        pl.read_validated(spark, paths)
-        .where(F.col("late"))
-        .select("partition", "offset", "key_text", "timestamp", "window_start", "stream_time", "lateness_ms")
-    )
+    return pl.read_late(spark, paths).drop("file")
 
 
 def stream_record_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,36 +64,69 @@ def stream_record_ingest_quarantine(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-def resume_file_events(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """Events after feeding the log in slices, stopping and restarting between them.
+def _delivered_in_slices(spark: SparkSession, log: DataFrame, root: str, source: str, slices: int) -> Iterator[int]:
+    """Let a stored log arrive in the folder ``source`` slice by slice; yields after each.
 
     Each log partition is cut at offsets of its own, so partitions reach very
-    different times in a slice.  The slices are appended to the stream's input
-    folder one by one, and the pipeline restarts from its checkpoint for each.
+    different times in a slice, and the first slice has only some of them.  A slice
+    appears at once, so no micro-batch sees a part of it.
     """
-    paths = pl.PipelinePaths.fresh(spark, "resume_file_events")
-    sliced, source = f"{paths.root}/sliced", f"{paths.root}/input"
-    log = read_record_log(spark, folder)
     ends = log.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
     share = (F.col("offset") - F.col("first")) / (F.col("last") - F.col("first") + 1)
     # The power moves the cuts of each partition: some deliver most of their records early, others late.
-    index = F.floor(F.pow(share, 1 + F.col("partition") % 3) * slices).cast("int")
-    log.join(ends, "partition").withColumn("slice", index).select(*LOG_COLUMNS, "slice").write.partitionBy("slice").parquet(sliced)
+    index = F.floor(F.pow(share, 1 + F.col("partition") % 3) * slices)
+    index = F.when(F.col("partition") % 2 == 1, F.greatest(index, F.lit(1))).otherwise(index).cast("int")
+    log.join(ends, "partition").withColumn("slice", index).select(*LOG_COLUMNS, "slice").write.partitionBy("slice").parquet(f"{root}/sliced")
     with_slice = StructType([*log.schema, StructField("slice", IntegerType())])
     for i in range(slices):
-        spark.read.schema(with_slice).parquet(sliced).where(F.col("slice") == i).select(*LOG_COLUMNS).write.mode("append").parquet(source)
-        pl.run_available(spark, pl.read_log_stream(spark, source), paths, ended=i == slices - 1)
+        rows = spark.read.schema(with_slice).parquet(f"{root}/sliced").where(F.col("slice") == i).select(*LOG_COLUMNS)
+        rows.write.parquet(f"{root}/arriving/{i}")
+        move_folder(spark, f"{root}/arriving/{i}", f"{source}/{i}")
+        yield i
+
+
+def resume_file_events(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
+    """Events after the log arrived in slices, with the pipeline stopped and restarted between them."""
+    paths = pl.PipelinePaths.fresh(spark, "resume_file_events")
+    log, source = read_record_log(spark, folder), f"{paths.root}/input"
+    partitions = pl.log_partitions(log)
+    for i in _delivered_in_slices(spark, log, paths.root, source, slices):
+        pl.run_available(spark, pl.read_log_stream(spark, source), paths, partitions, ended=i == slices - 1)
     return pl.read_events(spark, paths).select(*EVENT_COLUMNS)
 
 
+def stream_and_deliver_events(
+    spark: SparkSession, folder: str, window_minutes: int = WINDOW_MINUTES, root_url: str | None = None, transport=None, slices: int = 2
+) -> DataFrame:
+    """Run the service while the log arrives: closed windows are published and posted, each event once.
+
+    Returns one row per published event with its position in the output log and
+    the endpoint's answer.  Without an endpoint the requests are spooled to a
+    folder of the run.
+    """
+    paths = pl.PipelinePaths.fresh(spark, "stream_and_deliver_events")
+    if transport is None and root_url is None:
+        transport, root_url = _spool(paths.root)
+    log, source = read_record_log(spark, folder), f"{paths.root}/input"
+    width = f"{window_minutes} minutes"
+    running = service.start_service(
+        spark, _empty_log(spark, source), paths, pl.log_partitions(log), root_url, transport, width, width, interval="1 second"
+    )
+    try:
+        for _ in _delivered_in_slices(spark, log, paths.root, source, slices):
+            running.pipeline.processAllAvailable()
+        running.finish()
+    finally:
+        running.stop()
+    return service.posted_events(spark, paths)
+
+
 def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly file counts per directory, kept current as the log streams in."""
     paths = _ingested(spark, folder, "stream_arrival_counts")
-    changes = f"{paths.root}/counts_changes"
-    counts.start_counts(
-        spark, pl.read_validated_stream(spark, paths), changes, f"{paths.root}/checkpoints/counts"
-    ).awaitTermination()
-    return counts.current_counts(spark, changes)
+    table = f"{paths.root}/counts"
+    counts.start_counts(spark, pl.read_validated_stream(spark, paths), table, f"{paths.root}/checkpoints/counts").awaitTermination()
+    return counts.current_counts(spark, table)
 
 
 def _spool(root: str):
@@ -134,16 +169,21 @@ def end_to_end_file_events(
     event is posted once.  Returns one delivery outcome per event.
     """
     paths = pl.PipelinePaths.fresh(spark, "end_to_end")
-    input_log = f"{paths.root}/input_log"
-    arrived = arrivals(read_dir_entries(spark, folder), since)
-    write_log(to_log_rows(arrival_records(arrived, LOG_PARTITIONS), "key_text", "json"), input_log)
-    pl.run_available(spark, pl.read_log_stream(spark, input_log), paths)
     if transport is None and root_url is None:
         transport, root_url = _spool(paths.root)
-    events = pl.read_events(spark, paths).select("partition", "offset", F.col("name").alias("key"), F.col("payload").alias("body"))
-    delivery_ops.post_events(events, root_url, transport).write.parquet(f"{paths.root}/outcomes")
-    return (
-        spark.read.schema(delivery_ops.OUTCOME_DDL)
-        .parquet(f"{paths.root}/outcomes")
-        .select("key", "body", "ok", "status", "error")
-    )
+    input_log = f"{paths.root}/input_log"
+    arrived = arrivals(read_dir_entries(spark, folder), since)
+    write_log(to_log_rows(arrival_records(arrived, LOG_PARTITIONS), "key_text", "json"), f"{paths.root}/arriving")
+    running = service.start_service(spark, _empty_log(spark, input_log), paths, range(LOG_PARTITIONS), root_url, transport, interval="1 second")
+    try:
+        move_folder(spark, f"{paths.root}/arriving", f"{input_log}/arrivals")
+        running.finish()
+    finally:
+        running.stop()
+    return delivery_stream.stored_outcomes(spark, f"{paths.root}/outcomes").select("key", "body", "ok", "status", "error")
+
+
+def _empty_log(spark: SparkSession, path: str) -> DataFrame:
+    """A stream over a log folder that has no records yet."""
+    write_log(spark.createDataFrame([], LOG_SCHEMA), f"{path}/start")
+    return pl.read_log_stream(spark, path)

@@ -1,11 +1,11 @@
-"""Events of windows that have closed, from the table of validated records."""
+"""Events of windows that have closed, from the records of open windows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timing import add_duration
+from ..functions.timing import duration_micros, from_epoch_micros
 from ..operators.aggregate import file_events
 
 EVENT_TOPIC = "file_events"
@@ -17,18 +17,19 @@ EVENTS_DDL = (
 ROWS_OF_TASK = 1 << 33
 
 
-def closed_events(validated: DataFrame, after, until, width: str, grace: str, run: int) -> DataFrame:
-    """Events of the windows whose end plus grace is later than ``after`` and not later than ``until``.
+def closed_events(timed: DataFrame, after: int | None, until: int, width: str, grace: str, run: int) -> DataFrame:
+    """Events of the windows whose end plus grace is later than ``after`` and not later than ``until`` (epoch microseconds).
 
-    ``after`` is None at first.  Late records are left out.  The rows carry an
-    output-log envelope: the task is the partition, and offsets rise with
-    ``run``, so every position is used once.
+    ``after`` is None at first.  Late records are left out.  The window end
+    itself is compared, so the scan of ``timed`` skips what does not close.
+    The rows carry an output-log envelope: the task is the partition, and
+    offsets rise with ``run``, so every position is used once.
     """
-    closes_at = add_duration(F.col("window_end"), grace)
-    closing = closes_at <= F.lit(until).cast("timestamp_ntz")
+    waited = duration_micros(grace)
+    closing = F.col("window_end") <= from_epoch_micros(F.lit(until - waited))
     if after is not None:
-        closing &= closes_at > F.lit(after).cast("timestamp_ntz")
-    return file_events(validated.where(F.col("valid") & ~F.col("late") & closing), width).select(
+        closing &= F.col("window_end") > from_epoch_micros(F.lit(after - waited))
+    return file_events(timed.where(~F.col("late") & closing), width).select(
         "*",
         F.col("name").cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),

@@ -1,13 +1,11 @@
-"""Running per-directory hourly counts, updated as the input log streams in.
+"""Running per-directory hourly counts, updated in place as the input log streams in.
 
-The counts are a streaming aggregation in update mode over the validated
-table (where repeated copies of a position are already removed), so each
-micro-batch emits only the (directory, hour) rows whose counts changed.
-Those rows are appended to a change table tagged with the micro-batch id;
-the current counts are the latest row of each (directory, hour).  A
-micro-batch replayed after a failure appends identical rows under the same
-id, so the current view is the same however often it runs.  No watermark
-applies: a late record still revises its hour.
+The counts are a streaming aggregation in update mode over the validated table
+(where repeated copies of a position are already removed), so each micro-batch
+emits only the (directory, hour) rows whose counts changed, with their new
+totals.  They replace the stored rows of the same directory and hour.  Totals
+replace totals, so a micro-batch replayed after a failure changes nothing.  No
+watermark applies: a late record still revises its hour.
 """
 
 from __future__ import annotations
@@ -17,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timing import window_start
+from ..workspace import path_exists, staged
+
+COUNTS_DDL = "key_text string, hour_start timestamp_ntz, files bigint, bytes bigint, day date"
 
 
 def hourly_counts(validated: DataFrame) -> DataFrame:
@@ -31,35 +32,39 @@ def hourly_counts(validated: DataFrame) -> DataFrame:
     )
 
 
+def replace_counts(spark: SparkSession, changed: DataFrame, table: str) -> None:
+    """Put changed counts in the place of those stored for the same directory and hour; only their days are rewritten."""
+    with staged(spark, changed.withColumn("day", F.to_date("hour_start")), "counts") as fresh:
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        if not days:
+            return
+        kept = current_counts(spark, table, with_day=True).where(F.col("day").isin(days)).join(fresh, ["key_text", "hour_start"], "left_anti")
+        with staged(spark, kept.unionByName(fresh), "counts") as rows:
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+
+
 def start_counts(
     spark: SparkSession,
     validated_stream: DataFrame,
-    changes_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Start the counts query; changed rows go to ``changes_path`` per micro-batch."""
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes_path)
-
+    """Start the query that keeps the counts in ``table`` up to date."""
+    if not path_exists(spark, table):
+        spark.createDataFrame([], COUNTS_DDL).write.partitionBy("day").parquet(table)
     writer = (
         hourly_counts(validated_stream)
         .writeStream.outputMode("update")
-        .foreachBatch(append_changes)
+        .foreachBatch(lambda batch, _: replace_counts(spark, batch, table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The latest counts of every (directory, hour) from the change table."""
-    changes = spark.read.parquet(changes_path)
-    latest = F.max_by(F.struct("files", "bytes"), "batch_id")
-    return (
-        changes.groupBy("key_text", "hour_start")
-        .agg(latest.alias("_c"))
-        .select("key_text", "hour_start", F.col("_c.files").alias("files"), F.col("_c.bytes").alias("bytes"))
-    )
+def current_counts(spark: SparkSession, table: str, with_day: bool = False) -> DataFrame:
+    """``key_text, hour_start, files, bytes``: one row per directory and hour."""
+    stored = spark.read.schema(COUNTS_DDL).parquet(table)
+    return stored if with_day else stored.drop("day")

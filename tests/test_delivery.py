@@ -2,6 +2,9 @@
 
 import json
 import os
+import threading
+import time
+import uuid
 
 import pytest
 
@@ -45,7 +48,7 @@ class FlakyTransport:
 
     def post(self, url, body, headers):
         os.makedirs(self.folder, exist_ok=True)
-        with open(os.path.join(self.folder, f"{os.getpid()}-{len(os.listdir(self.folder))}.json"), "w") as out:
+        with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.json"), "w") as out:
             json.dump({"url": url, "headers": headers, "body": body.decode()}, out)
         name = json.loads(body)["name"]
         if name == "b":
@@ -120,3 +123,44 @@ def test_ledger_follows_files_across_events(spark, data_root):
         k: (n, len(times), min(times, default=None), "delivered" if times else "failed" if tried else "never")
         for k, (n, times, tried) in want.items()
     }
+
+
+class OrderKeepingTransport:
+    """Refuses what comes out of order for its directory or beyond a number of open requests (made-up endpoint for the test)."""
+
+    def __init__(self, most):
+        self.most = most
+
+    def __getstate__(self):
+        return {"most": self.most}
+
+    def post(self, url, body, headers):
+        state = self.__dict__
+        with state.setdefault("lock", threading.Lock()):
+            state["open"] = state.get("open", 0) + 1
+            too_many = state["open"] > self.most
+        name, number = body.decode().split()
+        time.sleep(0.02)
+        with state["lock"]:
+            state["open"] -= 1
+            in_order = state.setdefault("next", {}).get(name, 0) == int(number)
+            state["next"][name] = int(number) + 1
+        return 500 if too_many else 200 if in_order else 409
+
+
+def test_directories_are_posted_side_by_side_and_each_in_order(spark):
+    rows = [(0, i, f"d{i % 10}", f"d{i % 10} {i // 10}") for i in range(200)]
+    events = spark.createDataFrame(rows, "partition int, offset bigint, key string, body string").coalesce(1)
+    started = time.time()
+    got = dl.post_events(events, "http://receiver.test", OrderKeepingTransport(5), at_once=5).collect()
+    assert {r["status"] for r in got} == {200} and len(got) == 200
+    assert time.time() - started < 200 * 0.02 + 3
+
+
+def test_spool_has_one_file_per_task(spark, tmp_path):
+    rows = [(0, i, f"d{i}", f"body {i}") for i in range(50)]
+    events = spark.createDataFrame(rows, "partition int, offset bigint, key string, body string").coalesce(1)
+    got = dl.post_events(events, "spool://events", dl.SpoolTransport(str(tmp_path))).collect()
+    assert {r["status"] for r in got} == {202}
+    (file,) = os.listdir(tmp_path)
+    assert {json.loads(line)["body"] for line in open(tmp_path / file)} == {r[3] for r in rows}
