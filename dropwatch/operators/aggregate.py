@@ -45,18 +45,25 @@ def to_events(
     Columns: ``name, window_start, window_end, event_type, file_count, payload``.
     Classification runs once per event, after the aggregation.
     """
-    event_type = classify(F.col("name"), rules)
-    count = F.size("files").cast("int")
-    event = F.struct(
-        F.col("name").alias("name"),
-        F.col("event_type").alias("eventType"),
-        F.struct(F.col("file_count").alias("size"), F.col("files").alias("file")).alias("filelist"),
+    return with_event(groups, rules).select(
+        "name",
+        "window_start",
+        "window_end",
+        F.col("event.eventType").alias("event_type"),
+        F.col("event.filelist.size").alias("file_count"),
+        encode_event(F.col("event")).alias("payload"),
     )
-    return (
-        groups.withColumn("event_type", event_type)
-        .withColumn("file_count", count)
-        .withColumn("payload", encode_event(event))
-        .select("name", "window_start", "window_end", "event_type", "file_count", "payload")
+
+
+def with_event(groups: DataFrame, rules: Sequence[tuple[str, str]] = BUILTIN_RULES) -> DataFrame:
+    """Add ``event``: name, type and file list of each group, as a struct."""
+    return groups.withColumn(
+        "event",
+        F.struct(
+            F.col("name").alias("name"),
+            classify(F.col("name"), rules).alias("eventType"),
+            F.struct(F.size("files").cast("int").alias("size"), F.col("files").alias("file")).alias("filelist"),
+        ),
     )
 
 

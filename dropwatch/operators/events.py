@@ -78,30 +78,68 @@ def list_problems(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_window(events: DataFrame) -> DataFrame:
-    """One event per ``(name, window_end)``: the one at the largest position.
+def latest_events(events: DataFrame) -> DataFrame:
+    """``name, window_end, event, partition, offset``: of each name and window end the event at the largest position.
 
     The window end is the event's log timestamp.  The winner is chosen by an
     aggregate, so merging the same log again, or in another order, gives the
     same rows.
     """
-    latest = F.max_by(
-        F.struct("event_type", "list_size", "event", "partition", "offset"),
-        F.struct("partition", "offset"),
-    )
+    latest = F.max_by(F.struct("event", "partition", "offset"), F.struct("partition", "offset"))
     return (
         events.where(F.col("name").isNotNull())
         .groupBy("name", F.col("timestamp").alias("window_end"))
         .agg(latest.alias("_w"))
-        .select(
-            "name",
-            "window_end",
-            F.col("_w.event_type").alias("event_type"),
-            F.col("_w.list_size").alias("list_size"),
-            F.size("_w.event.filelist.file").cast("int").alias("file_count"),
-            encode_event(F.col("_w.event")).alias("payload"),
-            F.col("_w.partition").alias("partition"),
-            F.col("_w.offset").alias("offset"),
+        .select("name", "window_end", "_w.*")
+    )
+
+
+def latest_per_window(events: DataFrame) -> DataFrame:
+    """:func:`latest_events` as flat columns with the payload encoded."""
+    return latest_events(events).select(
+        "name",
+        "window_end",
+        F.col("event.eventType").alias("event_type"),
+        F.col("event.filelist.size").alias("list_size"),
+        F.size("event.filelist.file").cast("int").alias("file_count"),
+        encode_event(F.col("event")).alias("payload"),
+        "partition",
+        "offset",
+    )
+
+
+def compare_events(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """How published events differ from expected ones, by name and window end.
+
+    Both sides have ``name, window_end, event``, one row each.  ``status`` is
+    ``missing``, ``extra``, ``same`` or ``different``; ``lost_files`` and
+    ``surplus_files`` count the list entries that only one side has, repeats
+    included.  Only the lists of events that differ are taken apart, and their
+    entries are counted by entry, so a list of any length spreads over tasks.
+    """
+    event = ["name", "window_end"]
+    sides = expected.withColumnRenamed("event", "want").join(published.withColumnRenamed("event", "got"), event, "full")
+    status = (
+        F.when(F.col("got").isNull(), "missing").when(F.col("want").isNull(), "extra").when(F.col("want").eqNullSafe(F.col("got")), "same").otherwise("different")
+    )
+    files = lambda side: F.coalesce(F.col(f"{side}.filelist.file"), F.array())
+    entries = lambda side, n: F.transform(files(side), lambda f: F.struct(f.alias("file"), F.lit(n).alias("n")))
+    counted = [*event, "status", "expected_files", "published_files"]
+    return (
+        sides.select(
+            *event,
+            status.alias("status"),
+            F.size(files("want")).alias("expected_files"),
+            F.size(files("got")).alias("published_files"),
+            F.when(status != "same", F.concat(entries("want", 1), entries("got", -1))).alias("entries"),
+        )
+        .select(*counted, F.explode_outer("entries").alias("entry"))
+        .groupBy(*counted, F.col("entry.file").alias("file"))
+        .agg(F.coalesce(F.sum("entry.n"), F.lit(0)).alias("n"))
+        .groupBy(*counted)
+        .agg(
+            F.sum(F.greatest("n", F.lit(0))).cast("int").alias("lost_files"),
+            F.sum(F.greatest(-F.col("n"), F.lit(0))).cast("int").alias("surplus_files"),
         )
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import with_decoded_file
 from ..functions.text import key_text
+from ..workspace import staged
 
 POSITION = ("topic", "partition", "offset")
 
@@ -161,5 +162,7 @@ def write_split(checked: DataFrame, clean_path: str, quarantine_path: str | None
         keep = F.col("valid") | F.when(F.col("reason") == REASON_BAD_VALUE, _bad_value_error()).otherwise(F.lit(False))
         checked.where(keep).select(*columns).write.parquet(clean_path)
         return
-    checked.where(F.col("valid")).select(*columns).write.parquet(clean_path)
-    checked.where(~F.col("valid")).select(*columns, F.col("value").alias("raw")).write.parquet(quarantine_path)
+    raw = F.when(~F.col("valid"), F.col("value")).alias("raw")
+    with staged(checked.sparkSession, checked.select(*columns, raw), "validated") as rows:
+        rows.where(F.col("valid")).drop("raw").write.parquet(clean_path)
+        rows.where(~F.col("valid")).write.parquet(quarantine_path)

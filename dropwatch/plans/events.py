@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import encode_event, encode_file
 from ..operators import events as ev
+from ..operators.aggregate import with_event
 from ..sources.logs import read_log, to_log_rows, write_log
 from ..sources.tables import read_event_log, read_record_log
 from ..operators.validate import decoded_records
 from ..workspace import new_work_folder
+from .records import closed_groups
 
 # Largest event payload, in bytes, that fits one message or request.
 OVERSIZED_LIMIT = 100_000
@@ -85,3 +87,10 @@ def record_log_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_folder(spark, "record_log")
     write_log(to_log_rows(rows, "key_text", "json"), path)
     return read_log(spark, path)
+
+
+def verify_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the published events with those that the input log gives, to find lost, surplus and wrong ones."""
+    event = ["name", "window_end", "event"]
+    expected = with_event(closed_groups(spark, folder)).select(*event)
+    return ev.compare_events(expected, ev.latest_events(_decoded(spark, folder)).select(*event))

@@ -63,7 +63,7 @@ def write_events_by_day(events: DataFrame, table: str) -> None:
 
 
 def read_events_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(f"{EVENTS_DDL}, day date").parquet(table).where("name IS NOT NULL")
+    return spark.read.schema(f"{EVENTS_DDL}, day date").parquet(table)
 
 
 def backfill_events(
@@ -89,11 +89,14 @@ def backfill_events(
     kept = read_events_table(spark, table).where(
         (F.col("day") >= F.lit(first_day)) & (F.col("day") <= _day(hi)) & ~in_range
     )
-    # A row without a name for each day, so that a day whose events are all gone is overwritten as well.
-    days = F.explode(F.sequence(F.date_trunc("day", lo), F.date_trunc("day", hi - F.expr("INTERVAL 1 MICROSECOND")), F.expr("INTERVAL 1 DAY")))
-    marks = spark.range(1).select(days.alias("day")).select(F.col("day").cast("timestamp_ntz").alias("window_start"))
-    rows = fresh.unionByName(kept.drop("day")).unionByName(marks, allowMissingColumns=True)
-    write_events_by_day(stage_table(spark, rows, "backfill"), table)
+    rows = stage_table(spark, fresh.unionByName(kept.drop("day")), "backfill")
+    write_events_by_day(rows, table)
+    # Overwriting by day leaves days without any row as they were; those get an empty file.
+    last_day = (dt.datetime.fromisoformat(end) - dt.timedelta(microseconds=1)).date()
+    filled = {r["day"] for r in rows.select(_day(F.col("window_start")).alias("day")).distinct().collect()}
+    for day in (first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)):
+        if day not in filled:
+            rows.limit(0).write.mode("overwrite").parquet(f"{table}/day={day}")
 
 
 def backfill_event_log(spark: SparkSession, folder: str) -> DataFrame:

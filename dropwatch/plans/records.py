@@ -8,7 +8,7 @@ Windows are one minute with one minute of grace unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import encode_file
@@ -16,13 +16,14 @@ from ..functions.rules import classify
 from ..functions.text import key_text
 from ..operators import aggregate, validate
 from ..operators.classify import classify_keys
-from ..functions.timing import add_duration
+from ..functions.timing import MICROS_PER_MINUTE, add_duration, epoch_micros
 from ..operators.windows import (
     DEFAULT_GRACE,
     DEFAULT_WIDTH,
     as_of,
     closed_condition,
     with_late_flag,
+    with_stream_time,
     with_window,
 )
 from ..sources.tables import read_path_rules, read_record_log
@@ -145,13 +146,18 @@ def classify_by_rule_table(spark: SparkSession, folder: str) -> DataFrame:
     return classify_keys(_distinct_keys(spark, folder), read_path_rules(spark, folder))
 
 
-def _staged_valid(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid records written once, for jobs that read them in several branches."""
-    return stage_table(spark, _valid(spark, folder), "valid_records")
+#: What the late rule and the grouping need of a record; events need its ``topic`` and ``file`` as well.
+TIMED_COLUMNS = ("partition", "offset", "timestamp", "key_text")
+EVENT_COLUMNS = ("topic", *TIMED_COLUMNS, "file")
 
 
-def _flagged(spark: SparkSession, folder: str) -> DataFrame:
-    return with_late_flag(_staged_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
+def _staged_valid(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    """Some columns of the valid records written once, for jobs that read them in several branches."""
+    return stage_table(spark, _valid(spark, folder).select(*columns), "valid_records")
+
+
+def _flagged(spark: SparkSession, folder: str, columns: tuple[str, ...] = TIMED_COLUMNS) -> DataFrame:
+    return with_late_flag(_staged_valid(spark, folder, columns), DEFAULT_WIDTH, DEFAULT_GRACE)
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +185,7 @@ def late_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
     are written to a log of their own, keyed by directory, and returned.
     """
     columns = ["topic", "partition", "offset", "timestamp", "key_text", "file", "window_start", "late"]
-    flagged = stage_table(spark, _flagged(spark, folder).select(*columns), "flagged")
+    flagged = stage_table(spark, _flagged(spark, folder, EVENT_COLUMNS).select(*columns), "flagged")
     dropped = F.array_sort(F.collect_list(F.struct("partition", "offset", F.col("file.filename").alias("filename"))))
     late = (
         flagged.where("late")
@@ -207,9 +213,9 @@ def late_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*corrections.columns)
 
 
-def _kept_groups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _kept_groups(spark: SparkSession, folder: str, columns: tuple[str, ...] = TIMED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(kept records, valid records): valid records minus late ones."""
-    valid = _staged_valid(spark, folder)
+    valid = _staged_valid(spark, folder, columns)
     kept = with_late_flag(valid, DEFAULT_WIDTH, DEFAULT_GRACE).where(~F.col("late"))
     return kept, valid
 
@@ -240,27 +246,61 @@ def open_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def closed_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered file lists of final events: late records dropped, only windows closed by the largest record time."""
+    kept, valid = _kept_groups(spark, folder, EVENT_COLUMNS)
+    return aggregate.ordered_files(kept.where(closed_condition(as_of(valid), DEFAULT_GRACE)).select(*EVENT_COLUMNS), DEFAULT_WIDTH)
+
+
 def closed_file_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Final events: late records dropped, only windows closed by the largest record time."""
-    kept, valid = _kept_groups(spark, folder)
-    closed = kept.where(closed_condition(as_of(valid), DEFAULT_GRACE)).select(
-        "topic", "partition", "offset", "timestamp", "key_text", "file"
+    """Final events of the batch job."""
+    return aggregate.to_events(closed_groups(spark, folder))
+
+
+def compare_window_settings(spark: SparkSession, folder: str, minutes: tuple[int, ...] = (1, 2, 5, 15, 60)) -> DataFrame:
+    """What each window length, with as much grace, would give: events, their files, losses and waiting time.
+
+    The log is decoded and its partitions' clocks are run once for all settings.
+    """
+    timed = with_stream_time(_staged_valid(spark, folder, TIMED_COLUMNS)).select(
+        "key_text", epoch_micros(F.col("timestamp")).alias("at"), epoch_micros(F.col("stream_time")).alias("clock")
+    )
+    timed = stage_table(spark, timed, "timed_records")
+    last = timed.agg(F.max("at")).scalar()
+    width = F.col("window_minutes").cast("long") * MICROS_PER_MINUTE
+    closes_at = F.col("start") + 2 * width
+    settings = spark.createDataFrame([(m,) for m in minutes], "window_minutes int")
+    per_group = (
+        timed.select("*", F.explode(F.array(*map(F.lit, minutes))).alias("window_minutes"))
+        .withColumn("start", F.col("at") - F.pmod(F.col("at"), width))
+        .withColumn("fate", F.when(closes_at <= F.col("clock"), "late").when(closes_at <= last, "files").otherwise("open"))
+        .groupBy("window_minutes", "fate", "key_text", "start")
+        .agg(F.count("*").alias("n"), F.sum((closes_at - F.col("at")) / 1_000_000).alias("waited"))
+    )
+    files = F.col("fate") == "files"
+    total = lambda fate: F.coalesce(F.sum(F.when(F.col("fate") == fate, F.col("n"))), F.lit(0)).alias(fate)
+    found = per_group.groupBy("window_minutes").agg(
+        F.count_if(files).alias("events"), total("files"), total("late"), total("open"),
+        F.coalesce(F.max(F.when(files, F.col("n"))), F.lit(0)).alias("largest"),
+        F.sum(F.when(files, F.col("waited"))).alias("waited"),
     )
-    return aggregate.file_events(closed, DEFAULT_WIDTH)
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "files", "late", "open", "largest")]
+    return settings.join(found, "window_minutes", "left").select("window_minutes", *counts, (F.col("waited") / F.col("files")).alias("mean_wait_s"))
 
 
-def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every record went: null key or value, rejected, late, emitted or open."""
+def audit_counts(spark: SparkSession, folder: str, metrics: Observation | None = None) -> DataFrame:
+    """Where every record went: null key or value, rejected, late, emitted or open.
+
+    ``metrics`` receives the same counts once the result has been read.
+    """
     checked = stage_table(
         spark,
         validate.validated_records(read_record_log(spark, folder)).select(
-            "topic", "partition", "offset", "timestamp", "key_text", "file", "reason", "valid"
+            *TIMED_COLUMNS, "reason", "valid"
         ),
         "checked_records",
     )
-    valid = checked.where(F.col("valid")).select(
-        "topic", "partition", "offset", "timestamp", "key_text", "file"
-    )
+    valid = checked.where(F.col("valid")).select(*TIMED_COLUMNS)
     flagged = with_late_flag(valid, DEFAULT_WIDTH, DEFAULT_GRACE)
     closed = closed_condition(as_of(valid), DEFAULT_GRACE)
     valid_counts = flagged.agg(
@@ -275,7 +315,7 @@ def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("reason") == validate.REASON_BAD_VALUE).alias("rejected"),
     )
     fates = valid_counts.select(F.struct("late", "emitted", "open")).scalar()
-    return class_counts.select(
+    counts = class_counts.select(
         "received",
         "null_key",
         "null_value",
@@ -284,3 +324,4 @@ def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
         fates["emitted"].alias("emitted"),
         fates["open"].alias("open"),
     )
+    return counts.observe(metrics, *(F.max(c).alias(c) for c in counts.columns)) if metrics else counts

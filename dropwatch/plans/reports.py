@@ -21,6 +21,7 @@ from ..functions.timing import (
     MICROS_PER_MINUTE,
     diff_millis,
     epoch_micros,
+    from_epoch_micros,
     window_start,
 )
 from ..operators import patterns, validate
@@ -51,9 +52,9 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return validate.valid_records(read_record_log(spark, folder))
 
 
-def _staged_valid(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid records written once, for reports that read them in several branches."""
-    return stage_table(spark, _valid(spark, folder), "valid_records")
+def _staged_valid(spark: SparkSession, folder: str, *columns: str | Column) -> DataFrame:
+    """Some columns of the valid records written once, for reports that read them in several branches."""
+    return stage_table(spark, _valid(spark, folder).select(*columns), "valid_records")
 
 
 def _size() -> Column:
@@ -154,7 +155,7 @@ def event_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Share of valid records each log partition loses to the grace rule."""
-    flagged = with_late_flag(_staged_valid(spark, folder), DEFAULT_WIDTH, DEFAULT_GRACE)
+    flagged = with_late_flag(_staged_valid(spark, folder, "partition", "offset", "timestamp"), DEFAULT_WIDTH, DEFAULT_GRACE)
     return (
         flagged.groupBy("partition")
         .agg(
@@ -227,9 +228,7 @@ def key_directory_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def _instants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (key, timestamp) instants with epoch micros and an hour bucket."""
     return (
-        _staged_valid(spark, folder)
-        .select("key_text", "timestamp")
-        .distinct()
+        stage_table(spark, _valid(spark, folder).select("key_text", "timestamp").distinct(), "instants")
         .withColumn("_us", epoch_micros(F.col("timestamp")))
     )
 
@@ -256,31 +255,27 @@ def quiet_directories(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals of a directory grouped into bursts: gaps of at most 30 seconds."""
-    records = with_window(_staged_valid(spark, folder), DEFAULT_WIDTH).withColumn(
-        "_us", epoch_micros(F.col("timestamp"))
-    )
+    records = _staged_valid(spark, folder, "key_text", epoch_micros(F.col("timestamp")).alias("_us"), _size().alias("size"))
     bucket = F.floor(F.col("_us") / F.lit(ORDER_BUCKET_MICROS))
-    with_prev = running_max(
-        records, by=["key_text"], order=["_us"], value="_us", bucket=bucket, out="_prev_us"
-    )
-    starts = with_prev.withColumn(
-        "_start_us",
-        F.when(
-            F.col("_prev_us").isNull()
-            | (F.col("_us") - F.col("_prev_us") > F.lit(BURST_GAP_SECONDS * 1_000_000)),
-            F.col("_us"),
-        ),
-    )
-    grouped = running_max(
-        starts, by=["key_text"], order=["_us"], value="_start_us", bucket=bucket, out="_burst", inclusive=True
+    with_prev = running_max(records, by=["key_text"], order=["_us"], value="_us", bucket=bucket, out="_prev_us")
+    begins = F.col("_prev_us").isNull() | (F.col("_us") - F.col("_prev_us") > F.lit(BURST_GAP_SECONDS * 1_000_000))
+    # Staged again: the second running maximum reads its input twice.
+    starts = stage_table(spark, with_prev.select("key_text", "_us", "size", F.when(begins, F.col("_us")).alias("_start_us")), "burst_starts")
+    grouped = running_max(starts, by=["key_text"], order=["_us"], value="_start_us", bucket=bucket, out="_burst", inclusive=True)
+    minute = lambda us: F.floor(us / F.lit(MICROS_PER_MINUTE))
+    return (
+        grouped.groupBy("key_text", "_burst")
+        .agg(F.max("_us").alias("_end"), F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
+        .select(
+            "key_text",
+            from_epoch_micros(F.col("_burst")).alias("burst_start"),
+            from_epoch_micros(F.col("_end")).alias("burst_end"),
+            "files",
+            "bytes",
+            # Gaps are shorter than a window, so every window between the first and the last has an arrival.
+            (minute(F.col("_end")) - minute(F.col("_burst")) + 1).cast("int").alias("windows"),
+        )
     )
-    return grouped.groupBy("key_text", "_burst").agg(
-        F.min("timestamp").alias("burst_start"),
-        F.max("timestamp").alias("burst_end"),
-        F.count(F.lit(1)).alias("files"),
-        _bytes().alias("bytes"),
-        F.count_distinct("window_start").cast("int").alias("windows"),
-    ).drop("_burst")
 
 
 def detection_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,9 +392,9 @@ def unclassified_directories(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far each log partition's time lags the whole log, and its disorder."""
-    valid = _staged_valid(spark, folder)
+    valid = _staged_valid(spark, folder, "partition", "offset", "timestamp")
     with_prev = previous_value(
-        valid.select("partition", "offset", "timestamp"),
+        valid,
         by=["partition"],
         order="offset",
         value="timestamp",
@@ -430,11 +425,10 @@ def heavy_hitter_directories(spark: SparkSession, folder: str) -> DataFrame:
     Counts per key are combined on the map side before the shuffle, so the
     exact share costs one small aggregation and no sketch error.
     """
-    valid = _staged_valid(spark, folder)
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    counts = stage_table(spark, _valid(spark, folder).groupBy("key_text").agg(F.count(F.lit(1)).alias("_n")), "counts")
+    total = counts.agg(F.sum("_n")).scalar()
     return (
-        valid.groupBy("key_text")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        counts
         .select("key_text", (F.col("_n") / total).alias("est_share"))
         .where(F.col("est_share") >= F.lit(HEAVY_HITTER_SHARE))
     )

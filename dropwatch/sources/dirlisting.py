@@ -12,17 +12,14 @@ Each watched directory is one input partition, so a listing of many
 directories spreads over the cluster; the directories must be reachable from
 the executors (a shared mount).  Names are kept as listed, not URL-encoded.
 
-Read as a stream, each micro-batch reports the entries whose modification
-time falls after the previous batch, starting at option ``since`` (default:
-when the stream starts) -- a directory watcher spread over the cluster.
+A watcher that reports each new entry once compares successive listings (see
+:mod:`dropwatch.streaming.watch`).
 
 Usage::
 
     register(spark)
     entries = (spark.read.format("dirlisting")
                .option("paths", json.dumps(["/mnt/drop/a", "/mnt/drop/b"])).load())
-    arrivals = (spark.readStream.format("dirlisting")
-                .option("paths", json.dumps(["/mnt/drop/a"])).load())
 """
 
 from __future__ import annotations
@@ -32,10 +29,8 @@ import json
 import os
 from collections.abc import Iterator
 
-import time
-
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 LISTING_DDL = "path string, modificationTime timestamp_ntz, length bigint, is_dir boolean"
 # Size reported for a sub-directory entry, as a directory listing does.
@@ -43,30 +38,20 @@ DIRECTORY_LENGTH = 4096
 
 
 class _Directory(InputPartition):
-    def __init__(self, path: str, start_us: int | None = None, end_us: int | None = None):
+    def __init__(self, path: str):
         super().__init__(path)
         self.path = path
-        self.start_us = start_us
-        self.end_us = end_us
-
-
-def _micros(ts: dt.datetime) -> int:
-    return (ts - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
 
 
 def _list(partition: _Directory) -> Iterator[tuple]:
-    """Direct children of one directory, within the partition's time range if any."""
+    """Direct children of one directory; none when it is missing."""
     directory = partition.path.removeprefix("file:").rstrip("/") or "/"
     try:
         entries = list(os.scandir(directory))
     except FileNotFoundError:
         return
     for entry in entries:
-        row = _entry(directory, entry)
-        if partition.start_us is not None:
-            if row[1] is None or not (partition.start_us <= _micros(row[1]) < partition.end_us):
-                continue
-        yield row
+        yield _entry(directory, entry)
 
 
 def _entry(directory: str, entry: os.DirEntry) -> tuple:
@@ -92,42 +77,6 @@ class _ListingReader(DataSourceReader):
         yield from _list(partition)
 
 
-class _ListingStreamReader(DataSourceStreamReader):
-    """Entries by modification time: each micro-batch covers ``[start, end)``.
-
-    The end of a batch is just past the newest modification time found when
-    the batch is planned (the newest times are read on the driver, as Spark's
-    file source lists files there), so an entry is reported once, in the
-    batch whose range holds its time, and an idle directory starts no batch.
-    An entry that appears with a modification time older than the last batch
-    (a copy that keeps its original time) is not reported.
-    """
-
-    def __init__(self, paths: list[str], since_us: int):
-        self.paths = paths
-        self.since_us = since_us
-
-    def initialOffset(self) -> dict:
-        return {"until_us": self.since_us}
-
-    def latestOffset(self) -> dict:
-        newest = self.since_us
-        for path in self.paths:
-            for row in _list(_Directory(path)):
-                if row[1] is not None:
-                    newest = max(newest, _micros(row[1]) + 1)
-        return {"until_us": newest}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [_Directory(p, start["until_us"], end["until_us"]) for p in self.paths]
-
-    def read(self, partition: _Directory) -> Iterator[tuple]:
-        yield from _list(partition)
-
-    def commit(self, end: dict) -> None:
-        return None
-
-
 class DirectoryListing(DataSource):
     """``format("dirlisting")``: direct children of the directories in option ``paths``."""
 
@@ -151,13 +100,13 @@ class DirectoryListing(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _ListingReader(self._paths())
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        """Stream of arrivals; option ``since`` (ISO local time, UTC) is the watch start."""
-        since = self.options.get("since")
-        since_us = _micros(dt.datetime.fromisoformat(since)) if since else time.time_ns() // 1000
-        return _ListingStreamReader(self._paths(), since_us)
-
 
 def register(spark: SparkSession) -> None:
     """Make ``format("dirlisting")`` available in this session."""
     spark.dataSource.register(DirectoryListing)
+
+
+def read_listing(spark: SparkSession, directories: list[str]) -> DataFrame:
+    """The direct children of ``directories`` as they are now; listed anew each time it is read."""
+    register(spark)
+    return spark.read.format("dirlisting").option("paths", json.dumps(directories)).load()

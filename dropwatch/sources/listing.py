@@ -16,12 +16,20 @@ are not reported.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codec import encode_file
 from ..functions.text import iso_local_datetime, last_component, parent_path, strip_file_scheme
 from ..functions.timing import MICROS_PER_MINUTE, epoch_micros
+from ..workspace import staged
+from .logs import to_log_rows, write_log
+
+ARRIVAL_TOPIC = "file_arrivals"
+# Records that one task numbers, about, when arrivals are appended to a log.
+PART_RECORDS = 100_000
 
 # Categories of arrivals that common file sources skip, in the order in which
 # they are assigned.
@@ -111,6 +119,23 @@ def list_directories(spark: SparkSession, paths: list[str], recursive: bool = Fa
     )
 
 
+def _file_record(detected: Column) -> Column:
+    """The JSON file record of an entry that was detected at ``detected``."""
+    return encode_file(
+        F.struct(
+            F.col("directory").alias("directory"),
+            F.col("name").alias("filename"),
+            iso_local_datetime(detected).alias("lastModifiedTime"),
+            iso_local_datetime(detected).alias("creationTime"),
+            F.col("length").alias("size"),
+        )
+    )
+
+
+def _log_partition(partitions: int) -> Column:
+    return F.pmod(F.xxhash64("directory"), F.lit(partitions)).cast("int")
+
+
 def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
     """File records of arrivals in the log envelope, keyed by directory.
 
@@ -125,26 +150,66 @@ def arrival_records(arrived: DataFrame, partitions: int) -> DataFrame:
     rise with arrival order, with gaps between minutes.
     """
     detected = F.col("modificationTime")
-    record = F.struct(
-        F.col("directory").alias("directory"),
-        F.col("name").alias("filename"),
-        iso_local_datetime(detected).alias("lastModifiedTime"),
-        iso_local_datetime(detected).alias("creationTime"),
-        F.col("length").alias("size"),
-    )
     minute = F.floor(epoch_micros(detected) / F.lit(MICROS_PER_MINUTE))
     numbered = Window.partitionBy("partition", "_minute").orderBy("modificationTime", "name", "path")
     return (
         arrived.where(F.col("length").isNotNull())
-        .withColumn("partition", F.pmod(F.xxhash64("directory"), F.lit(partitions)).cast("int"))
+        .withColumn("partition", _log_partition(partitions))
         .withColumn("_minute", minute)
         .withColumn("offset", F.col("_minute") * F.lit(1 << 32) + F.row_number().over(numbered) - 1)
         .select(
             F.col("directory").alias("key_text"),
-            encode_file(record).alias("json"),
-            F.lit("file_arrivals").alias("topic"),
+            _file_record(detected).alias("json"),
+            F.lit(ARRIVAL_TOPIC).alias("topic"),
             "partition",
             "offset",
             detected.alias("timestamp"),
         )
     )
+
+
+def missed_arrivals(arrived: DataFrame, records: DataFrame) -> DataFrame:
+    """Arrivals that no valid record (``key_text``, ``file``) reports by directory and name, both compared exactly."""
+    reported = records.select(F.col("key_text").alias("directory"), F.col("file.filename").alias("name"))
+    return arrived.where(F.col("length").isNotNull()).join(reported, ["directory", "name"], "left_anti")
+
+
+def append_arrivals(found: DataFrame, target: str, partitions: int, log: DataFrame | None = None, first: int = 0) -> int:
+    """Publish entries found now behind the records of ``log``, or from offset ``first`` on; returns how many.
+
+    ``found`` has ``path, directory, name, length``; the records are appended to
+    the log folder ``target``, which may be where ``log`` is kept.  They carry the
+    time of the call, so their windows are still open and their events go out.
+    Each log partition goes on after its largest offset.  Entries are numbered in
+    parts of about ``PART_RECORDS`` that each task ranks alone, so a partition is
+    never on one task.
+    """
+    spark = found.sparkSession
+    now = F.lit(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    with staged(spark, found.select("path", "directory", "name", "length").withColumn("partition", _log_partition(partitions)), "arrivals") as rows:
+        total = rows.count()
+        if not total:
+            return 0
+        parts = F.lit(max(1, total // PART_RECORDS))
+        in_parts = rows.withColumn("part", F.pmod(F.xxhash64("path"), parts))
+        earlier = Window.partitionBy("partition").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        last = log.groupBy("partition").agg(F.max("offset").alias("last")) if log else spark.createDataFrame([], "partition int, last bigint")
+        starts = (
+            in_parts.groupBy("partition", "part")
+            .count()
+            .join(last, "partition", "left")
+            .select("partition", "part", (F.coalesce("last", F.lit(first - 1)) + 1 + F.coalesce(F.sum("count").over(earlier), F.lit(0))).alias("start"))
+        )
+        ranked = F.row_number().over(Window.partitionBy("partition", "part").orderBy("path"))
+        published = in_parts.withColumn("rank", ranked).join(starts, ["partition", "part"]).select(
+            F.col("directory").alias("key_text"),
+            _file_record(now).alias("json"),
+            F.lit(ARRIVAL_TOPIC).alias("topic"),
+            "partition",
+            (F.col("start") + F.col("rank") - 1).alias("offset"),
+            now.alias("timestamp"),
+        )
+        # Staged first: ``log`` may be read from ``target``.
+        with staged(spark, to_log_rows(published, "key_text", "json"), "arrivals") as records:
+            write_log(records, target, "append")
+    return total

@@ -2,12 +2,16 @@
 
 import datetime as dt
 import json
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from dropwatch.operators.events import merge_latest
-from dropwatch.plans import events
+from dropwatch.operators.events import compare_events, merge_latest
+from dropwatch.plans import events, records
+from dropwatch.schemas import EVENT_TYPE
 
 from . import brute
 
@@ -111,3 +115,52 @@ def test_merge_replaces_stored_events_and_repeats_without_change(spark, data_roo
         got = events.merge_published_events(spark, folder, table).collect()
         assert len(got) == len(fresh) + 1
         assert all(r == fresh[r["name"], r["window_end"]] for r in got if r["name"] != "/kept")
+
+
+def _lists(rows):
+    """Files of each event by name and window end, as texts."""
+    return {(r["name"], r["window_end"]): [json.dumps(f, sort_keys=True) for f in json.loads(r["payload"])["filelist"]["file"]] for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_published_events_are_compared_with_the_input_log(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    want_rows, got_rows = records.closed_file_events(spark, folder).collect(), events.merge_published_events(spark, folder).collect()
+    want, got = _lists(want_rows), _lists(got_rows)
+    payloads = [{(r["name"], r["window_end"]): json.loads(r["payload"]) for r in rows} for rows in (want_rows, got_rows)]
+    expected = {}
+    for key in {*want, *got}:
+        a, b = Counter(want.get(key, [])), Counter(got.get(key, []))
+        status = "missing" if key not in got else "extra" if key not in want else "same" if payloads[0][key] == payloads[1][key] else "different"
+        expected[key] = (status, a.total(), b.total(), (a - b).total(), (b - a).total())
+    found = events.verify_event_log(spark, folder).collect()
+    assert {(r["name"], r["window_end"]): tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
+    assert {"missing", "extra"} <= {r["status"] for r in found}
+
+
+def test_comparison_counts_repeats_and_order(spark):
+    """Made-up events: a repeated file published once, a list in another order, and a wrong size."""
+    file = lambda name: (None, name, None, None, 1)
+    event = lambda name, files, size=None: (name, dt.datetime(2026, 2, 2), (name, "none", (len(files) if size is None else size, [file(f) for f in files])))
+    schema = StructType([StructField("name", StringType()), StructField("window_end", TimestampNTZType()), StructField("event", EVENT_TYPE)])
+    expected = spark.createDataFrame([event("a", "xxy"), event("b", "xy"), event("c", "x"), event("d", "x")], schema)
+    published = spark.createDataFrame([event("a", "xyz"), event("b", "yx"), event("c", "x", 7), event("d", "x"), event("e", "")], schema)
+    assert {r["name"]: tuple(r)[2:] for r in compare_events(expected, published).collect()} == {
+        "a": ("different", 3, 3, 1, 1),
+        "b": ("different", 2, 2, 0, 0),
+        "c": ("different", 1, 1, 0, 0),
+        "d": ("same", 1, 1, 0, 0),
+        "e": ("extra", 0, 0, 0, 0),
+    }
+
+
+def test_log_of_just_the_expected_events_verifies(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    log = records.closed_file_events(spark, folder).select(
+        F.col("name").cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"), F.lit("file_events").alias("topic"),
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), F.col("window_end").alias("timestamp"),
+    )
+    log.write.parquet(str(tmp_path / "event_log.parquet"))
+    os.symlink(f"{folder}/record_log.parquet", tmp_path / "record_log.parquet")
+    found = events.verify_event_log(spark, str(tmp_path))
+    assert found.count() == log.count() > 0 and found.where("status != 'same' OR lost_files != 0").isEmpty()

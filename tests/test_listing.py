@@ -1,10 +1,18 @@
 """Listing jobs against reference SQL, and publishing arrivals to a log."""
 
 import json
+import os
+import time
 
 import pytest
 
+from dropwatch.operators.validate import valid_records
 from dropwatch.plans import listing
+from dropwatch.schemas import LOG_SCHEMA
+from dropwatch.sources.dirlisting import read_listing
+from dropwatch.sources.logs import read_log
+from dropwatch.sources.tables import read_record_log
+from dropwatch.streaming.watch import Watcher, start_watch
 
 from . import oracle
 
@@ -60,39 +68,79 @@ def test_full_listing_reports_what_file_sources_skip(spark, tmp_path):
     assert seen_by_file_source == {"a.txt", "sp ace+%.txt"}
 
 
-def test_listing_stream_reports_each_new_entry_once(spark, tmp_path):
-    import os
-
-    from dropwatch.sources import dirlisting
-
-    watched = tmp_path / "watch"
-    watched.mkdir()
-    old = watched / "before.txt"
-    old.write_bytes(b"old")
-    os.utime(old, (1_000_000_000, 1_000_000_000))
-    dirlisting.register(spark)
-    stream = (
-        spark.readStream.format("dirlisting")
-        .option("paths", json.dumps([str(watched)]))
-        .option("since", "2020-01-01T00:00:00")
-        .load()
-    )
-    out = str(tmp_path / "out")
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", str(tmp_path / "ck"))
-        .trigger(processingTime="1 second")
-        .start()
-    )
+def _names(watcher, number):
+    return sorted(r["name"] for r in watcher.created(number).collect())
+
+
+def test_watcher_reports_each_creation_once(spark, tmp_path):
+    folder, root = tmp_path / "watched", str(tmp_path / "state")
+    folder.mkdir()
+    (folder / "before").write_bytes(b"old")
+    take = lambda watcher, number: watcher.take(read_listing(spark, [str(folder)]), number)
+    watcher = Watcher(spark, root)
+    assert take(watcher, 0) == 0
+    (folder / "new").write_bytes(b"abc")
+    (folder / ".hidden").write_bytes(b"")
+    moved_in = folder / "moved in"
+    moved_in.write_bytes(b"x")
+    os.utime(moved_in, (1_000_000_000, 1_000_000_000))
+    assert take(watcher, 1) == 3 and _names(watcher, 1) == [".hidden", "moved in", "new"]
+    (folder / "new").write_bytes(b"changed")  # no creation
+    (folder / "before").unlink()
+    # Restarted: what is created while it is down is reported, a listing taken before is not taken again.
+    (folder / "while down").write_bytes(b"1")
+    watcher = Watcher(spark, root)
+    assert take(watcher, 1) == 0
+    assert take(watcher, 2) == 1 and _names(watcher, 2) == ["while down"]
+    (folder / "before").write_bytes(b"again")
+    assert take(watcher, 3) == 1 and _names(watcher, 3) == ["before"]
+    log = spark.read.option("recursiveFileLookup", "true").schema(LOG_SCHEMA).parquet(watcher.log_path)
+    records = valid_records(log).select("key_text", "file.filename", "partition", "offset").collect()
+    assert sorted(r["filename"] for r in records) == [".hidden", "before", "moved in", "new", "while down"]
+    assert {r["key_text"] for r in records} == {str(folder)}
+    assert len({(r["partition"], r["offset"]) for r in records}) == 5
+
+
+def test_watch_runs_as_a_stream(spark, tmp_path):
+    folder, root = tmp_path / "watched", str(tmp_path / "state")
+    folder.mkdir()
+    query = start_watch(spark, [str(folder)], root, interval="1 second")
     try:
-        (watched / "a.txt").write_bytes(b"abc")
-        (watched / ".hidden").write_bytes(b"")
-        query.processAllAvailable()
-        (watched / "b.txt").write_bytes(b"b")
-        query.processAllAvailable()
-        query.processAllAvailable()
+        end = time.time() + 60
+        while not os.path.exists(f"{root}/log/1") and time.time() < end:
+            time.sleep(0.3)
+        (folder / "late file").write_bytes(b"1")
+        read = lambda: valid_records(spark.read.option("recursiveFileLookup", "true").schema(LOG_SCHEMA).parquet(f"{root}/log"))
+        while read().count() == 0 and time.time() < end:
+            time.sleep(0.3)
+        assert [r["file"]["filename"] for r in read().collect()] == ["late file"]
     finally:
         query.stop()
-    names = sorted(r["path"].rsplit("/", 1)[-1] for r in spark.read.parquet(out).collect())
-    assert names == [".hidden", "a.txt", "b.txt"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_catching_up_publishes_what_the_log_lacks_once(spark, data_root, tmp_path, scale):
+    folder, added = f"{data_root}/{scale}", str(tmp_path / "added")
+    arrived, log = listing.file_arrivals(spark, folder), read_record_log(spark, folder)
+    reported = {(r["key_text"], r["file"]["filename"]) for r in valid_records(log).collect()}
+    want = {(r["directory"], r["name"]) for r in arrived.where("length IS NOT NULL").collect()} - reported
+    count = listing.publish_missed(arrived, log, added)
+    new = read_log(spark, added)
+    got = [(r["key_text"], r["file"]["filename"]) for r in valid_records(new).collect()]
+    assert count == len(got) == len(want) and set(got) == want
+    positions = new.select("partition", "offset")
+    assert positions.distinct().count() == count and positions.join(log, ["partition", "offset"]).isEmpty()
+    assert listing.publish_missed(arrived, log.union(new), added) == 0
+    assert read_log(spark, added).count() == count
+
+
+def test_catching_up_an_empty_log_publishes_every_arrival(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    arrived, log = listing.file_arrivals(spark, folder), read_record_log(spark, folder).limit(0)
+    assert listing.publish_missed(arrived, log, str(tmp_path / "added")) == listing.ingest_file_arrivals(spark, folder).count()
+
+
+def test_publishing_counts_paths_and_records(spark, data_root, tmp_path):
+    arrived = listing.file_arrivals(spark, f"{data_root}/odd")
+    counts = listing.publish_arrivals(arrived, str(tmp_path / "log"))
+    assert counts == {"paths_found": arrived.count(), "records_sent": read_log(spark, str(tmp_path / "log")).count()}

@@ -4,9 +4,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from dropwatch.operators.aggregate import file_events
+from dropwatch.operators.validate import valid_records
+from dropwatch.operators.windows import as_of, closed_condition, with_late_flag
 from dropwatch.plans import records
+from dropwatch.sources.tables import read_record_log
 
 from . import brute
 
@@ -203,3 +208,27 @@ def test_corrections_hold_all_files_of_windows_with_late_records(spark, case):
         assert (r["payload"], r["event_type"], r["file_count"]) == (event["payload"], event["event_type"], event["file_count"])
         assert r["published_count"] + r["late_count"] == r["file_count"]
         assert len(r["late_files"]) == r["late_count"] > 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_window_settings_agree_with_the_events_they_give(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = {r["window_minutes"]: r for r in records.compare_window_settings(spark, folder).collect()}
+    valid = valid_records(read_record_log(spark, folder)).cache()
+    for minutes, r in got.items():
+        width = f"{minutes} minutes"
+        flagged = with_late_flag(valid, width, width)
+        listed = flagged.where("NOT late").where(closed_condition(as_of(valid), width))
+        counts = [x["file_count"] for x in file_events(listed.select(valid.columns), width).collect()]
+        assert (r["events"], r["files"], r["largest"]) == (len(counts), sum(counts), max(counts, default=0))
+        assert r["late"] == flagged.where("late").count()
+        assert r["files"] + r["late"] + r["open"] == valid.count()
+        waited = [(x["window_end"] - x["timestamp"]).total_seconds() + 60 * minutes for x in listed.select("window_end", "timestamp").collect()]
+        assert r["mean_wait_s"] == pytest.approx(sum(waited) / len(waited)) if waited else r["mean_wait_s"] is None
+    assert sorted(got) == [1, 2, 5, 15, 60]
+
+
+def test_audit_counts_are_readable_as_metrics(spark, data_root):
+    metrics = Observation()
+    row = records.audit_counts(spark, f"{data_root}/odd", metrics).first()
+    assert metrics.get == row.asDict()
