@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
@@ -29,8 +30,12 @@ from ..workspace import stage_table
 from .tables import new_name, read_documents, steps
 from .tokens import WORDS, Vocabulary, default_vocabulary
 
+#: Bytes of text in one step; its lists of tokens take some hundred times as much memory.
+STEP = 1 << 18
+#: Tokens of one side that are worked on at once afterwards.
+TOKENS = 1 << 20
 #: Links that a task counts before it reports them.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -53,8 +58,8 @@ class ByteTokens:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("alignment", pat_str=WORDS, mergeable_ranks=self._ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(" " + text) for text in texts]
+    def encode(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(" " + text)
 
     def __getstate__(self):
         return {"_ranks": self._ranks}
@@ -77,8 +82,8 @@ class SentencePieces:
         text = lambda i: processor.id_to_piece(i)
         return [bytes([int(text(i)[3:5], 16)]) if processor.is_byte(i) else text(i).replace("▁", " ").encode() for i in range(processor.get_piece_size())]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._processor.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self._processor.encode(text)
 
     def __getstate__(self):
         return {"_model": self._model}
@@ -86,32 +91,33 @@ class SentencePieces:
 
 def cut_together(ids_a: list[int], ids_b: list[int], lengths_a: list[int], lengths_b: list[int]) -> tuple[list[int], list[int]]:
     """Where the groups of two id lists end, as numbers of tokens of either side."""
-    at_a = {end: i for i, end in enumerate(accumulate(map(lengths_a.__getitem__, ids_a)), 1)}
-    at_b = {end: i for i, end in enumerate(accumulate(map(lengths_b.__getitem__, ids_b)), 1)}
-    common = sorted(at_a.keys() & at_b.keys())
+    at_a = dict(zip(accumulate(map(lengths_a.__getitem__, ids_a)), range(1, len(ids_a) + 1), strict=True))
+    at_b = dict(zip(accumulate(map(lengths_b.__getitem__, ids_b)), range(1, len(ids_b) + 1), strict=True))
+    common = list(filter(at_b.__contains__, at_a))  # ends were added in rising order
     return list(map(at_a.__getitem__, common)), list(map(at_b.__getitem__, common))
 
 
-def _lists(rows: list[list[int]]) -> pa.ListArray:
-    flat = np.fromiter((x for row in rows for x in row), np.int32, sum(map(len, rows)))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32)), pa.array(flat))
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32)))
 
 
 def _align(tokenizers, names: list[str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         a, b = tokenizers.value
-        pieces_a, pieces_b = a.pieces, b.pieces
-        lengths_a, lengths_b = list(map(len, pieces_a)), list(map(len, pieces_b))
-        for batch in steps(batches, names[0]):
-            texts = [text or "" for text in batch.column(names[0]).to_pylist()]
+        pieces_b = b.pieces
+        lengths_a, lengths_b = list(map(len, a.pieces)), list(map(len, pieces_b))
+        for batch in steps(batches, names[0], STEP):
             columns = [], [], [], []
-            for text, ids_a, ids_b in zip(texts, a.encode(texts), b.encode(texts), strict=True):
-                whole = b" " + text.encode()
+            for text in batch.column(names[0]).to_pylist():
                 row = [], [], [], []
-                if text and b"".join(map(pieces_a.__getitem__, ids_a)) == whole == b"".join(map(pieces_b.__getitem__, ids_b)):
-                    row = (ids_a, ids_b, *cut_together(ids_a, ids_b, lengths_a, lengths_b))
+                if text:
+                    ids = b.encode(text)
+                    # The byte-level side keeps every text as it is.
+                    if b"".join(map(pieces_b.__getitem__, ids)) == b" " + text.encode():
+                        row = (ids_a := a.encode(text), ids, *cut_together(ids_a, ids, lengths_a, lengths_b))
                 for column, x in zip(columns, row, strict=True):
-                    column.append(x)
+                    column.append(np.array(x, np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(_lists, columns)], names)
 
     return run
@@ -134,15 +140,62 @@ def align(docs: DataFrame, a: ByteTokens, b: SentencePieces, text_column: str =
     return docs.select(first).mapInArrow(_align(shared, schema.names), schema).select(*docs.columns, *names)
 
 
-def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows as one number each, and where each row's begin; a link is an id of A and one of B."""
-    sides = []
-    for ids, cuts in (("ids_a", "cuts_a"), ("ids_b", "cuts_b")):
-        ids, cuts = batch.column(ids), batch.column(cuts)
-        starts = np.cumsum([0, *ids.value_lengths().to_numpy()])[:-1]
-        counts = cuts.value_lengths().to_numpy()
-        sides.append(ids.flatten().to_numpy()[np.repeat(starts, counts) + cuts.flatten().to_numpy() - 1].astype(np.int64))
-    return sides[0] << 32 | sides[1], np.cumsum([0, *counts])
+@dataclass
+class Alignments:
+    """Some texts' alignments with all their tokens in a row: where each text and each group begins and ends there."""
+
+    ids_a: np.ndarray
+    ids_b: np.ndarray
+    #: First token of each text and side, and one entry more.
+    texts_a: np.ndarray
+    texts_b: np.ndarray
+    #: First group of each text, and one entry more; the end of each group on either side.
+    groups: np.ndarray
+    ends_a: np.ndarray
+    ends_b: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Alignments]]:
+        """Cut Arrow batches into runs of about ``TOKENS`` tokens."""
+        for batch in batches:
+            sizes = np.cumsum(batch.column("ids_a").value_lengths().to_numpy())
+            cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, TOKENS)))
+            for start, end in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
+                if part := batch.slice(start, end - start):
+                    yield part, cls.of(part)
+            if not len(cuts) and batch.num_rows:
+                yield batch, cls.of(batch)
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Alignments:
+        columns = {c: batch.column(c) for c in ("ids_a", "ids_b", "cuts_a", "cuts_b")}
+        flat = {c: x.flatten().to_numpy() for c, x in columns.items()}
+        first = {c: np.cumsum([0, *x.value_lengths().to_numpy()]) for c, x in columns.items()}
+        n = np.diff(first["cuts_a"])
+        ends = [flat[f"cuts_{x}"] + np.repeat(first[f"ids_{x}"][:-1], n) for x in "ab"]
+        return cls(flat["ids_a"], flat["ids_b"], first["ids_a"], first["ids_b"], first["cuts_a"], *ends)
+
+    def links(self) -> np.ndarray:
+        """The link at the end of each group: its id of A times 2**32 plus its id of B."""
+        return self.ids_a[self.ends_a - 1].astype(np.int64) << 32 | self.ids_b[self.ends_b - 1]
+
+    def digests(self, spelled: list[bytes]) -> list[str]:
+        """SHA-256 of each text's groups as text: ids joined by commas, the sides by a bar, the groups by semicolons.
+
+        ``spelled`` has each id three times in turn, with each of these marks behind it.
+        """
+        order = np.zeros(len(self.ids_a) + len(self.ids_b), np.int64)
+        before_a, before_b = (np.concatenate([[0], x[:-1]]) if len(x) else x for x in (self.ends_a, self.ends_b))
+        for ids, ends, begins, others, mark in ((self.ids_a, self.ends_a, before_a, before_b, 1), (self.ids_b, self.ends_b, before_b, self.ends_a, 2)):
+            code = 3 * ids.astype(np.int64)
+            code[ends - 1] += mark
+            order[np.arange(len(ids)) + np.repeat(others, ends - begins)] = code
+        bounds = (self.texts_a + self.texts_b).tolist()
+        found = []
+        for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+            text = b"".join(map(spelled.__getitem__, order[start:end].tolist()))
+            found.append(hashlib.sha256(text[:-1]).hexdigest() if text else "")
+        return found
 
 
 def _count(batches: Batches) -> Batches:
@@ -151,8 +204,8 @@ def _count(batches: Batches) -> Batches:
         return pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], ["link", "n"])
 
     held = []
-    for batch in batches:
-        held.append(_linked(batch)[0])
+    for _, aligned in Alignments.read(batches):
+        held.append(aligned.links())
         if sum(map(len, held)) > COUNTED:
             yield report(held)
             held = []
@@ -172,19 +225,14 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def _summed(counts) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        known, n, best = counts.value
-        for batch in batches:
-            links, bounds = _linked(batch)
-            at = np.searchsorted(known, links)
-            total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[bounds])
-            groups = []
-            for a, b, cuts_a, cuts_b in zip(*(batch.column(c).to_pylist() for c in ("ids_a", "ids_b", "cuts_a", "cuts_b")), strict=True):
-                a, b = list(map(str, a)), list(map(str, b))
-                cut = zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b, strict=False)
-                groups.append(hashlib.sha256(";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in cut]).encode()).hexdigest() if a else "")
-            lengths = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("ids_a", "ids_b", "cuts_a")]
+        known, n, best, ids = counts.value
+        spelled = [f"{i}{mark}".encode() for i in range(ids) for mark in ",|;"]
+        for batch, aligned in Alignments.read(batches):
+            at = np.searchsorted(known, aligned.links())
+            total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[aligned.groups])
+            groups = np.diff(aligned.groups)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *lengths, pa.array(np.diff(bounds)), pa.array(total(best)), pa.array(total(n)), pa.array(groups)],
+                [batch.column("id"), *map(pa.array, (np.diff(aligned.texts_a), np.diff(aligned.texts_b), groups, groups, total(best), total(n), aligned.digests(spelled)))],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
             )
 
@@ -196,7 +244,7 @@ def alignment_digests(docs: DataFrame, a: ByteTokens, b: SentencePieces) -> Data
     spark = docs.sparkSession
     aligned = stage_table(spark, align(docs.select(F.col("doc_id").alias("id"), "text"), a, b).drop("text"), "aligned")
     counts = link_counts(aligned).orderBy("link").toArrow()
-    shared = spark.sparkContext.broadcast(tuple(counts[c].to_numpy() for c in ("link", "n", "best")))
+    shared = spark.sparkContext.broadcast((*(counts[c].to_numpy() for c in ("link", "n", "best")), max(len(a.pieces), len(b.pieces))))
     schema = f"doc_id {aligned.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     return aligned.mapInArrow(_summed(shared), schema)
 

@@ -42,8 +42,8 @@ def new_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows holding about ``STEP_BYTES`` of text each.
+def steps(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows holding about ``size`` bytes of text each.
 
     Every row is passed on whole; the cut only bounds the working memory of
     numpy code, whose temporary arrays are several times the text.
@@ -52,7 +52,7 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.
         lengths = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for i, n in enumerate(lengths):
-            if held and held + n > STEP_BYTES:
+            if held and held + n > size:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += int(n)
