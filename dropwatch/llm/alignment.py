@@ -34,6 +34,8 @@ from .tokens import WORDS, Vocabulary, default_vocabulary
 STEP = 1 << 18
 #: Tokens of one side that are worked on at once afterwards.
 TOKENS = 1 << 20
+#: Columns of an alignment that is stored for the steps after it.
+PACKED_NAMES = ["id", "ids_a", "last_a", "ids_b", "last_b"]
 #: Links that a task counts before it reports them.
 COUNTED = 2_000_000
 
@@ -102,7 +104,21 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32)))
 
 
-def _align(tokenizers, names: list[str]) -> Callable[[Batches], Batches]:
+def _packed(ids: list[np.ndarray], cuts: list[np.ndarray], entries: int) -> tuple[pa.Array, pa.Array]:
+    """Ids in as few bytes as the vocabulary allows, and a bit for each that says whether it is the last of its group."""
+    kind, last = _kind(entries), []
+    for row, ends in zip(ids, cuts, strict=True):
+        bits = np.zeros(len(row), bool)
+        bits[ends - 1] = True
+        last.append(np.packbits(bits).tobytes())
+    return pa.array([row.astype(kind).tobytes() for row in ids], pa.binary()), pa.array(last, pa.binary())
+
+
+def _kind(entries: int) -> type:
+    return np.uint16 if entries <= 1 << 16 else np.uint32
+
+
+def _align(tokenizers, names: list[str], packed: bool) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         a, b = tokenizers.value
         pieces_b = b.pieces
@@ -118,7 +134,12 @@ def _align(tokenizers, names: list[str]) -> Callable[[Batches], Batches]:
                         row = (ids_a := a.encode(text), ids, *cut_together(ids_a, ids, lengths_a, lengths_b))
                 for column, x in zip(columns, row, strict=True):
                     column.append(np.array(x, np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(_lists, columns)], names)
+            ids_a, ids_b, cuts_a, cuts_b = columns
+            if packed:
+                found = (*_packed(ids_a, cuts_a, len(lengths_a)), *_packed(ids_b, cuts_b, len(lengths_b)))
+                yield pa.RecordBatch.from_arrays([batch.column(names[1]), *found], PACKED_NAMES)
+            else:
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(_lists, columns)], names)
 
     return run
 
@@ -137,7 +158,7 @@ def align(docs: DataFrame, a: ByteTokens, b: SentencePieces, text_column: str =
     for field in schema:
         field.nullable = True
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
-    return docs.select(first).mapInArrow(_align(shared, schema.names), schema).select(*docs.columns, *names)
+    return docs.select(first).mapInArrow(_align(shared, schema.names, packed=False), schema).select(*docs.columns, *names)
 
 
 @dataclass
@@ -155,29 +176,17 @@ class Alignments:
     ends_b: np.ndarray
 
     @classmethod
-    def read(cls, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Alignments]]:
-        """Cut Arrow batches into runs of about ``TOKENS`` tokens."""
+    def read(cls, batches: Batches, entries: tuple[int, int]) -> Iterator[tuple[pa.RecordBatch, Alignments]]:
+        """Unpack stored alignments in runs of rows of about ``TOKENS`` tokens; ``entries`` are the sizes of the vocabularies."""
         for batch in batches:
-            sizes = np.cumsum(batch.column("ids_a").value_lengths().to_numpy())
-            cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, TOKENS)))
-            for start, end in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
-                if part := batch.slice(start, end - start):
-                    yield part, cls.of(part)
-            if not len(cuts) and batch.num_rows:
-                yield batch, cls.of(batch)
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> Alignments:
-        columns = {c: batch.column(c) for c in ("ids_a", "ids_b", "cuts_a", "cuts_b")}
-        flat = {c: x.flatten().to_numpy() for c, x in columns.items()}
-        first = {c: np.cumsum([0, *x.value_lengths().to_numpy()]) for c, x in columns.items()}
-        n = np.diff(first["cuts_a"])
-        ends = [flat[f"cuts_{x}"] + np.repeat(first[f"ids_{x}"][:-1], n) for x in "ab"]
-        return cls(flat["ids_a"], flat["ids_b"], first["ids_a"], first["ids_b"], first["cuts_a"], *ends)
+            for part in steps([batch], "ids_a", TOKENS * np.dtype(_kind(entries[0])).itemsize):
+                sides = [_unpacked(part.column(f"ids_{x}"), part.column(f"last_{x}"), n) for x, n in zip("ab", entries, strict=True)]
+                (ids_a, texts_a, ends_a), (ids_b, texts_b, ends_b) = sides
+                yield part, cls(ids_a, ids_b, texts_a, texts_b, np.searchsorted(ends_a, texts_a, "right"), ends_a, ends_b)
 
     def links(self) -> np.ndarray:
         """The link at the end of each group: its id of A times 2**32 plus its id of B."""
-        return self.ids_a[self.ends_a - 1].astype(np.int64) << 32 | self.ids_b[self.ends_b - 1]
+        return self.ids_a[self.ends_a - 1] << 32 | self.ids_b[self.ends_b - 1]
 
     def digests(self, spelled: list[bytes]) -> list[str]:
         """SHA-256 of each text's groups as text: ids joined by commas, the sides by a bar, the groups by semicolons.
@@ -187,7 +196,7 @@ class Alignments:
         order = np.zeros(len(self.ids_a) + len(self.ids_b), np.int64)
         before_a, before_b = (np.concatenate([[0], x[:-1]]) if len(x) else x for x in (self.ends_a, self.ends_b))
         for ids, ends, begins, others, mark in ((self.ids_a, self.ends_a, before_a, before_b, 1), (self.ids_b, self.ends_b, before_b, self.ends_a, 2)):
-            code = 3 * ids.astype(np.int64)
+            code = 3 * ids
             code[ends - 1] += mark
             order[np.arange(len(ids)) + np.repeat(others, ends - begins)] = code
         bounds = (self.texts_a + self.texts_b).tolist()
@@ -198,36 +207,50 @@ class Alignments:
         return found
 
 
-def _count(batches: Batches) -> Batches:
+def _unpacked(ids: pa.BinaryArray, last: pa.BinaryArray, entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in a row, the first of each text (one entry more), and where each group ends."""
+    kind = _kind(entries)
+    flat = np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int64)
+    texts = np.cumsum([0, *(pa.compute.binary_length(ids).to_numpy() // np.dtype(kind).itemsize)])
+    bits = np.unpackbits(np.frombuffer(b"".join(last.to_pylist()), np.uint8))
+    first_bits = np.cumsum([0, *(8 * pa.compute.binary_length(last).to_numpy())])[:-1]
+    ends = bits[np.arange(len(flat)) + np.repeat(first_bits - texts[:-1], np.diff(texts))]
+    return flat, texts, np.flatnonzero(ends) + 1
+
+
+def _count(entries: tuple[int, int]) -> Callable[[Batches], Batches]:
     def report(held: list[np.ndarray]) -> pa.RecordBatch:
         links, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], ["link", "n"])
 
-    held = []
-    for _, aligned in Alignments.read(batches):
-        held.append(aligned.links())
-        if sum(map(len, held)) > COUNTED:
+    def run(batches: Batches) -> Batches:
+        held = []
+        for _, aligned in Alignments.read(batches, entries):
+            held.append(aligned.links())
+            if sum(map(len, held)) > COUNTED:
+                yield report(held)
+                held = []
+        if held:
             yield report(held)
-            held = []
-    if held:
-        yield report(held)
+
+    return run
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+def link_counts(aligned: DataFrame, entries: tuple[int, int]) -> DataFrame:
     """How often each pair of ids is linked in all texts: ``link`` (id of A times 2**32 plus id of B), ``n``, and ``best``.
 
     ``best`` says that no other link of the same B id is more frequent.
     """
-    counts = aligned.select("ids_a", "ids_b", "cuts_a", "cuts_b").mapInArrow(_count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = aligned.drop("id").mapInArrow(_count(entries), "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     most = F.max("n").over(Window.partitionBy(F.col("link").bitwiseAND((1 << 32) - 1)))
     return counts.select("link", "n", (F.col("n") == most).alias("best"))
 
 
-def _summed(counts) -> Callable[[Batches], Batches]:
+def _summed(counts, entries: tuple[int, int]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        known, n, best, ids = counts.value
-        spelled = [f"{i}{mark}".encode() for i in range(ids) for mark in ",|;"]
-        for batch, aligned in Alignments.read(batches):
+        known, n, best = counts.value
+        spelled = [f"{i}{mark}".encode() for i in range(max(entries)) for mark in ",|;"]
+        for batch, aligned in Alignments.read(batches, entries):
             at = np.searchsorted(known, aligned.links())
             total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[aligned.groups])
             groups = np.diff(aligned.groups)
@@ -241,12 +264,16 @@ def _summed(counts) -> Callable[[Batches], Batches]:
 
 def alignment_digests(docs: DataFrame, a: ByteTokens, b: SentencePieces) -> DataFrame:
     """For each document the sizes of its alignment, how usual its links are in the corpus, and a digest of its groups."""
-    spark = docs.sparkSession
-    aligned = stage_table(spark, align(docs.select(F.col("doc_id").alias("id"), "text"), a, b).drop("text"), "aligned")
-    counts = link_counts(aligned).orderBy("link").toArrow()
-    shared = spark.sparkContext.broadcast((*(counts[c].to_numpy() for c in ("link", "n", "best")), max(len(a.pieces), len(b.pieces))))
-    schema = f"doc_id {aligned.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    return aligned.mapInArrow(_summed(shared), schema)
+    spark, entries = docs.sparkSession, (len(a.pieces), len(b.pieces))
+    rows = docs.select("text", F.col("doc_id").alias("id"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    tokenizers = spark.sparkContext.broadcast((a, b))
+    packed = rows.mapInArrow(_align(tokenizers, rows.columns, packed=True), f"id {id_type}, ids_a binary, last_a binary, ids_b binary, last_b binary")
+    aligned = stage_table(spark, packed, "aligned")
+    counts = link_counts(aligned, entries).orderBy("link").toArrow()
+    shared = spark.sparkContext.broadcast(tuple(counts[c].to_numpy() for c in ("link", "n", "best")))
+    schema = f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    return aligned.mapInArrow(_summed(shared, entries), schema)
 
 
 def default_pieces() -> SentencePieces:
