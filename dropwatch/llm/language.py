@@ -75,15 +75,27 @@ class Model:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 12, rate: float = 4.0) -> Model:
-    """Fit embeddings and softmax, then the temperature and the rejection limit on a fifth set aside.
+@dataclass
+class Sample:
+    """Labelled texts as flat arrays: the n-gram buckets of all texts in a row, and the share each has in its text."""
 
-    ``features`` has the n-gram buckets of each text with their shares.
-    """
-    languages = sorted(set(labels))
-    answers = np.array([languages.index(x) for x in labels])
+    labels: list[str]
+    buckets: np.ndarray
+    shares: np.ndarray
+    #: First bucket of each text, and one entry more.
+    bounds: np.ndarray
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        place = slice(self.bounds[i], self.bounds[i + 1])
+        return self.buckets[place], self.shares[place]
+
+
+def train(sample: Sample, epochs: int = 12, rate: float = 4.0) -> Model:
+    """Fit embeddings and softmax, then the temperature and the rejection limit on a fifth set aside."""
+    languages = sorted(set(sample.labels))
+    answers = np.array([languages.index(x) for x in sample.labels])
     random = np.random.default_rng(7)
-    order = random.permutation(len(labels))
+    order = random.permutation(len(answers))
     aside, fitted = np.split(order, [len(order) // 5])
     embeddings = random.normal(0, 1, (BUCKETS + 1, WIDTH)) / np.sqrt(WIDTH)
     embeddings[BUCKETS] = 0
@@ -91,7 +103,7 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epoc
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(fitted):
-            buckets, shares = features[i]
+            buckets, shares = sample[i]
             mean = shares @ embeddings[buckets]
             logits = mean @ weights + bias
             slope = np.exp(logits - logits.max())
@@ -104,7 +116,7 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epoc
     table = embeddings @ weights
     table[BUCKETS] = 0
     aside = aside if len(aside) else order
-    logits = np.array([features[i][1] @ table[features[i][0]] for i in aside]) + bias
+    logits = np.array([shares @ table[buckets] for buckets, shares in map(sample.__getitem__, aside)]) + bias
 
     def chances(heat: float) -> np.ndarray:
         odds = np.exp((logits - logits.max(axis=1, keepdims=True)) / heat)
@@ -124,10 +136,13 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epoc
 def _features(batches: Batches) -> Batches:
     for batch in steps(batches):
         buckets, bounds = ngram_buckets(batch.column("text"))
-        found = [np.unique(buckets[:, a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([n for _, n in found], pa.list_(pa.int64()))], ["lang", "buckets", "counts"]
-        )
+        found, shares = [], []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            real, n = np.unique(buckets[:, a:b], return_counts=True)
+            real, n = real[real != BUCKETS], n[real != BUCKETS]
+            found.append(real)
+            shares.append((n / max(1, n.sum())).astype(np.float32))
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["lang", "buckets", "shares"])
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
@@ -142,20 +157,19 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model | None:
     if not shares:
         return None
     picked = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    # Sorted, so that the same documents give the same model however they are stored.
     rows = (
         labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < picked * (1 << 20))
         .select("lang", "text")
-        .mapInArrow(_features, "lang string, buckets array<int>, counts array<long>")
+        .orderBy("lang", F.xxhash64("text"))
+        .mapInArrow(_features, "lang string, buckets array<int>, shares array<float>")
         .toArrow()
-        .sort_by("lang")
     )
-    features = []
-    for buckets, counts in zip(rows["buckets"], rows["counts"], strict=True):
-        buckets, counts = buckets.values.to_numpy(), counts.values.to_numpy()
-        real = buckets != BUCKETS
-        features.append((buckets[real], counts[real] / max(1, counts[real].sum())))
-    order = sorted(range(len(features)), key=lambda i: (rows["lang"][i].as_py(), len(features[i][0]), features[i][0].tobytes(), features[i][1].tobytes()))
-    return train([features[i] for i in order], [rows["lang"][i].as_py() for i in order]) if features else None
+    flat = lambda name: np.concatenate([np.zeros(0, np.int32 if name == "buckets" else np.float32), *(x.flatten().to_numpy() for x in rows[name].chunks)])
+    bounds = np.cumsum([0, *(n for x in rows["buckets"].chunks for n in x.value_lengths().to_numpy())])
+    found = Sample(rows["lang"].to_pylist(), flat("buckets"), flat("shares"), bounds)
+    del rows
+    return train(found) if found.labels else None
 
 
 def _predict(model, keep: list[str], names: list[str]) -> Callable[[Batches], Batches]:

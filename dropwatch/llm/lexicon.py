@@ -61,12 +61,10 @@ def build(entries: Iterable[tuple[bytes, list[int]]]) -> dict[str, np.ndarray]:
     }
 
 
-def save(lexicon: dict[str, np.ndarray], path: str) -> None:
-    """Write all arrays into one file: their lengths, then their 64-bit numbers."""
-    with open(path, "wb") as f:
-        np.array([len(x) for x in lexicon.values()], np.int64).tofile(f)
-        for x in lexicon.values():
-            x.astype(np.int64).tofile(f)
+def pack(lexicon: dict[str, np.ndarray]) -> bytes:
+    """The content of a lexicon's file: the lengths of all arrays, then their 64-bit numbers."""
+    lengths = np.array([len(x) for x in lexicon.values()], np.int64)
+    return b"".join(x.astype(np.int64).tobytes() for x in (lengths, *lexicon.values()))
 
 
 class Lexicon:

@@ -8,9 +8,10 @@
 3. At each shingle every class is paired with one of them.  Pairs whose count
    vectors allow enough overlap are verified on the exact sets.
 4. Where a shingle's classes are not all connected by then, an R-tree over their
-   count vectors finds the remaining pairs that may be similar; those are
-   verified as well.  No link is lost, and a large group of near copies costs a
-   number of pairs in proportion to its size.
+   count vectors finds those with a partner that may be similar.  Their exact sets
+   meet once more at the shingle, in one task, which reports only the links that
+   connect something.  So no connection is lost, and a large group of near copies
+   costs a number of rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from ..workspace import stage_table
 from .components import connected_components
 from .count_tree import CountTree, fold, may_link, overlap_bounds
+from .joining import joining_links
 from .tables import new_name, read_documents, steps
 from .words import mix, shingles
 
@@ -174,15 +176,34 @@ def _first_meeting(token: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ~found
 
 
-def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
-    """Pairs within each block that may be similar and are not connected yet. Rows come sorted by block.
+#: What names a block: a shingle, and two parts of its classes where it has many.
+BLOCK = ["token", "part_a", "part_b"]
 
-    Classes that meet in many blocks are reported in the first of them, and again only where their smallest shingles
+
+def _blocks(batches: Batches) -> Iterator[pa.Table]:
+    """The rows of each block; rows come sorted by block."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held is not None else rows
+        keys = [rows[c].to_numpy() for c in BLOCK]
+        cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+        for start, end in zip([0, *cuts[:-1]], cuts, strict=False):
+            yield rows.slice(start, end - start)
+        held = rows.slice(cuts[-1]) if len(cuts) else rows
+    if held is not None and len(held):
+        yield held
+
+
+def _with_likely_partner(percent: int) -> Callable[[Batches], Batches]:
+    """The rows of each block that may be similar to another one which they are not connected with yet.
+
+    Classes that meet in many blocks count in the first of them, and again only where their smallest shingles
     do not show that they have met before.
     """
 
-    def join(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        names, component = block["class"].to_numpy(), block["component"].to_numpy()
+    def found(block: pa.Table) -> np.ndarray:
+        component = block["component"].to_numpy()
         vectors, sizes = block["counts"].to_pylist(), block["n_shingles"].to_numpy()
         counts = np.concatenate([fold(np.frombuffer(v, np.uint8)[None], GROUPS) for v in vectors])
         earliest = pa.compute.list_flatten(block["earliest"]).to_numpy().reshape(-1, EARLIEST)
@@ -191,43 +212,51 @@ def _block_pairs(percent: int) -> Callable[[Batches], Batches]:
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1)
         tree = CountTree(counts[left], sizes[left])
+        likely = np.zeros(len(block), bool)
         for i, j in tree.join(CountTree(counts[right], sizes[right]), percent) if len(right) else tree.join(tree, percent):
             i, j = left[i], (right if len(right) else left)[j]
             new = component[i] != component[j]
             i, j = i[new], j[new]
             new = _first_meeting(token, earliest[i], earliest[j])
             i, j = i[new], j[new]
-            likely = may_link(overlap_bounds([vectors[x] for x in i], [vectors[x] for x in j]), sizes[i], sizes[j], percent)
-            a, b = names[i][likely], names[j][likely]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            near = may_link(overlap_bounds([vectors[x] for x in i], [vectors[x] for x in j]), sizes[i], sizes[j], percent)
+            likely[i[near]] = likely[j[near]] = True
+        return likely
 
     def run(batches: Batches) -> Batches:
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([held, rows]) if held is not None else rows
-            keys = [rows[c].to_numpy() for c in ("token", "part_a", "part_b")]
-            cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
-            for start, end in zip([0, *cuts[:-1]], cuts, strict=False):
-                yield from join(rows.slice(start, end - start))
-            held = rows.slice(cuts[-1]) if len(cuts) else rows
-        if held is not None and len(held):
-            yield from join(held)
+        for block in _blocks(batches):
+            yield from block.select([*BLOCK, "class", "component"]).filter(pa.array(found(block))).to_batches()
+
+    return run
+
+
+def _joined(percent: int) -> Callable[[Batches], Batches]:
+    """Links of each block that connect classes which were not connected before."""
+
+    def run(batches: Batches) -> Batches:
+        for block in _blocks(batches):
+            names = block["class"].to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
+            pairs = np.array(list(joining_links(sets, percent, block["component"].to_numpy())), np.int64).reshape(-1, 2)
+            if len(pairs):
+                yield pa.RecordBatch.from_arrays([pa.array(names[pairs[:, 0]]), pa.array(names[pairs[:, 1]])], ["a", "b"])
 
     return run
 
 
+def _whole_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``class, shingles``: the exact sets of the classes in ``wanted``, staged."""
+    texts = wanted.distinct().join(classes.select("class", "text_key"), "class")
+    found = docs.select("text_key", "text").join(texts, "text_key").dropDuplicates(["text_key"])
+    return stage_table(docs.sparkSession, found.select("class", "text").mapInArrow(_sets(size), "class long, shingles binary"), "sets")
+
+
 def _exact_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that are similar: count vectors first, then the sets of what is left."""
     spark = docs.sparkSession
     side = lambda x: classes.select(F.col("class").alias(x), F.col("counts").alias(f"counts_{x}"), F.col("n_shingles").alias(f"n_{x}"))
     likely = stage_table(spark, pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_bounded(percent), "a long, b long"), "pairs")
-    wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct().join(classes.select("class", "text_key"), "class")
-    sets = stage_table(
-        spark,
-        docs.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]).select("class", "text").mapInArrow(_sets(size), "class long, shingles binary"),
-        "sets",
-    )
+    sets = _whole_sets(docs, classes, likely.select(F.col("a").alias("class")).union(likely.select("b")), size)
     side = lambda x: sets.select(F.col("class").alias(x), F.col("shingles").alias(f"set_{x}"))
     return likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verified(percent), "a long, b long")
 
@@ -293,14 +322,11 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             (F.col("part") > F.col("other")).cast("int").alias("side"),
         )
     )
-    rest = (
-        open_blocks.join(classes.select("class", "n_shingles", "counts").join(earliest, "class"), "class")
-        .repartition("token", "part_a", "part_b")
-        .sortWithinPartitions("token", "part_a", "part_b")
-        .mapInArrow(_block_pairs(percent), "a long, b long")
-        .distinct()
-    )
-    more = stage_table(spark, _exact_links(docs, classes, rest, size, percent), "links")
+    in_blocks = lambda rows: rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+    likely = in_blocks(open_blocks.join(classes.select("class", "n_shingles", "counts").join(earliest, "class"), "class"))
+    likely = stage_table(spark, likely.mapInArrow(_with_likely_partner(percent), "token int, part_a int, part_b int, class long, component long"), "likely")
+    sets = _whole_sets(docs, classes, likely.select("class"), size)
+    more = stage_table(spark, in_blocks(likely.join(sets, "class")).mapInArrow(_joined(percent), "a long, b long").distinct(), "links")
     if not more.isEmpty():
         joined = connected_components(spark, links.union(more))
     return (

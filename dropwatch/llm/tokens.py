@@ -98,13 +98,13 @@ def _count_words(batches: Batches) -> Batches:
     yield report()
 
 
-def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The words of letters after a space that occur most often in all documents, with that space.
+def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> DataFrame:
+    """``word``: those of letters after a space that occur most often in all documents, with that space.
 
     Each task reports those that repeat; long ones are left out.  The choice
     only decides which words are looked up instead of merged.
     """
-    top = (
+    return (
         docs.select("text")
         .mapInArrow(_count_words, "word string, n long")
         .where("length(word) <= 40")
@@ -112,8 +112,19 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
         .limit(most)
+        .select("word")
     )
-    return [r["word"] for r in top.select("word").toLocalIterator()]
+
+
+def _compile(vocabulary) -> Callable[[Batches], Batches]:
+    """Build the lexicon of all words that the task gets, as the content of its file."""
+
+    def run(batches: Batches) -> Batches:
+        rules = vocabulary.value
+        words = sorted(w.encode() for batch in batches for w in batch.column("word").to_pylist() if w not in rules.special)
+        yield pa.RecordBatch.from_arrays([pa.array([lexicon.pack(lexicon.build((w, rules.merge(w.decode())) for w in words))])], ["lexicon"])
+
+    return run
 
 
 def _encode(vocabulary, file: str, names: list[str]) -> Callable[[Batches], Batches]:
@@ -148,10 +159,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    frequent = frequent_words(docs.select(F.col(text_column).alias("text")))
-    entries = sorted((w.encode(), vocabulary.merge(w)) for w in frequent if w not in vocabulary.special)
+    # One task compiles the words, whose number is bounded; the driver only passes the file on.
+    frequent = frequent_words(docs.select(F.col(text_column).alias("text"))).coalesce(1)
+    compiled = frequent.mapInArrow(_compile(shared), "lexicon binary").first()
     with tempfile.NamedTemporaryFile(prefix="lexicon-", delete=False) as f:
-        lexicon.save(lexicon.build(entries), f.name)
+        f.write(compiled["lexicon"] if compiled else lexicon.pack(lexicon.build([])))
     context.addFile(f.name)  # Spark copies it to every executor, now and when one joins later
     first = [text_column, *(c for c in docs.columns if c != text_column)]
     name = new_name(docs, "token_ids")

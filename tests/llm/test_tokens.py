@@ -34,7 +34,7 @@ def test_lexicon_gives_back_its_words(tmp_path, n):
     words = sorted({"".join(rng.choices("abcé", k=rng.randint(1, 9))).encode() for _ in range(n)})
     entries = [(w, [i] * (i % 3 + 1)) for i, w in enumerate(words)]
     built = lexicon.build(entries)
-    lexicon.save(built, str(tmp_path / "words"))
+    (tmp_path / "words").write_bytes(lexicon.pack(built))
     read = lexicon.Lexicon(str(tmp_path / "words"))
     assert [x.tolist() for x in read.look_up(words)] == [ids for _, ids in entries]
     others = [w + b"z" for w in words[:50]] + [b"", b"zz"]
