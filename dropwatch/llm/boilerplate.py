@@ -63,22 +63,22 @@ def remove_shared_lines(docs: DataFrame, site_column: str = "source", text_colum
     """
     spark = docs.sparkSession
     shared = stage_table(spark, shared_lines(docs, site_column, text_column, sites).select("line"), "shared_lines")
-    key, removed = new_name(docs, "text_key"), new_name(docs, "lines_removed")
+    key, removed, found_key, found_lines = (new_name(docs, x) for x in ("text_key", "lines_removed", "found_key", "found_lines"))
     keyed = docs.withColumn(key, F.xxhash64(text_column))
     found = (
         keyed.where(F.col(text_column).isNotNull())
-        .select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(_lines(F.col(text_column)), _hash))).alias("line"))
+        .select(F.col(key).alias(found_key), F.explode(F.array_distinct(F.transform(_lines(F.col(text_column)), _hash))).alias("line"))
         .join(shared, "line")
-        .groupBy("_key")
-        .agg(F.collect_set("line").alias("_shared"))
+        .groupBy(found_key)
+        .agg(F.collect_set("line").alias(found_lines))
     )
     lines = _lines(F.col(text_column))
-    rest = F.filter(lines, lambda x: ~F.array_contains("_shared", _hash(x)))
-    joined = keyed.join(found, keyed[key] == found["_key"], "left").drop("_key", key)
+    rest = F.filter(lines, lambda x: ~F.array_contains(found_lines, _hash(x)))
+    joined = keyed.join(found, keyed[key] == found[found_key], "left").drop(found_key, key)
     return joined.withColumns(
         {
-            removed: F.when(F.col("_shared").isNull(), 0).otherwise(F.size(lines) - F.size(rest)).cast("long"),
-            text_column: F.when(F.col("_shared").isNull(), F.col(text_column)).otherwise(F.array_join(rest, "\n")),
+            removed: F.when(F.col(found_lines).isNull(), 0).otherwise(F.size(lines) - F.size(rest)).cast("long"),
+            text_column: F.when(F.col(found_lines).isNull(), F.col(text_column)).otherwise(F.array_join(rest, "\n")),
         }
     ).select(*docs.columns, removed)
 

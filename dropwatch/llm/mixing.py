@@ -101,15 +101,16 @@ def mix(docs: DataFrame, size_column: str, source_column: str = "source") -> Dat
     sizes = {r[0]: r[1] for r in docs.groupBy(source_column).agg(F.sum(size_column)).collect()}
     targets = source_targets(sizes)
     source_size, target, copies = (new_name(docs, n) for n in ("source_size", "target", "copies"))
+    name = new_name(docs, "mix_source")
     names = {n: new_name(docs, f"mix_{n}") for n in ("chance", "order", "group", "size")}
     schema = f"name {docs.schema[source_column].dataType.simpleString()}, words long, goal double"
     table = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], schema).select(
-        F.col("name").alias("_name"), F.col("words").alias(source_size), F.col("goal").alias(target)
+        F.col("name").alias(name), F.col("words").alias(source_size), F.col("goal").alias(target)
     )
     ratio = F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0)
     rows = (
-        docs.join(F.broadcast(table), docs[source_column].eqNullSafe(F.col("_name")), "left")
-        .drop("_name")
+        docs.join(F.broadcast(table), docs[source_column].eqNullSafe(F.col(name)), "left")
+        .drop(name)
         .withColumn(copies, F.when(F.col(size_column) > 0, F.floor(ratio)).otherwise(1).cast("int"))
         .withColumn(names["chance"], F.when(F.col(size_column) > 0, ratio - F.floor(ratio)).otherwise(0.0))
         .withColumn(names["order"], F.xxhash64(*docs.columns))

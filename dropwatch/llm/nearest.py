@@ -63,7 +63,7 @@ def _pack(size: int) -> Callable[[Batches], Batches]:
                 for start in range(0, len(rows), size):
                     part = batch.take(pa.array(rows[start : start + size]))
                     ids = part.column("id").to_numpy()
-                    numbers = np.floor(256 * part.column("vector").flatten().to_numpy()).reshape(-1, width)
+                    numbers = np.floor(256 * part.column("vector").flatten().to_numpy()).reshape(len(ids), width)
                     if len(np.unique(ids)) < len(ids):
                         once = np.unique(np.column_stack([ids.astype(np.float64), numbers]), axis=0, return_index=True)[1]
                         ids, numbers = ids[once], numbers[once]
@@ -79,7 +79,7 @@ def _pack(size: int) -> Callable[[Batches], Batches]:
 def _unpack(ids: bytes, numbers: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     names = np.frombuffer(ids, np.int64)
     short = len(numbers) == 2 * width * len(names)
-    return names, np.frombuffer(numbers, np.int16 if short else np.float64).reshape(width, -1).astype(np.float64)
+    return names, np.frombuffer(numbers, np.int16 if short else np.float64).reshape(width, len(names)).astype(np.float64)
 
 
 def _search(k: int) -> Callable[[Batches], Batches]:

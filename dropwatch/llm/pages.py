@@ -32,8 +32,11 @@ PARTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page; it ends at their end tag, whatever it holds.
-RAW = frozenset("script style template noscript iframe textarea title svg math object canvas audio video".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+RAW = frozenset("script style template noscript iframe textarea title svg annotation annotation-xml object canvas audio video".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Elements, and whole names in a class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 MARKS = frozenset(

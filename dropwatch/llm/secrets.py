@@ -16,6 +16,7 @@ Everything is Spark SQL on columns.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,19 +52,37 @@ NO_SPANS = "cast(array() as array<struct<start:int,end:int,word:string,value:str
 def spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Each match of ``pattern``, leftmost first: start and end in characters (ends exclusive), text, and the text of ``group``.
 
-    The places follow from the lengths of the matches and of what lies between them.
+    The places follow from the lengths of the matches and of what lies between
+    them.  They are added up in runs of about the root of their number, as adding to
+    one long array copies it each time.
     """
     words, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    matches = F.arrays_zip(words.alias("word"), values.alias("value"), F.split(text, pattern, -1).alias("gap"))
+    matches = F.filter(F.arrays_zip(words.alias("word"), values.alias("value"), F.split(text, pattern, -1).alias("gap")), lambda x: x["word"].isNotNull())
+    length = lambda x: F.length(x["gap"]) + F.length(x["word"])
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["word"])
-        return F.struct(end.alias("at"), F.array_append(done["found"], F.struct(start.alias("start"), end.alias("end"), x["word"].alias("word"), x["value"].alias("value"))).alias("found"))
+        span = F.struct(start.alias("start"), (done["at"] + length(x)).alias("end"), x["word"].alias("word"), x["value"].alias("value"))
+        return F.struct((done["at"] + length(x)).alias("at"), F.array_append(done["found"], span).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("found"))
-    found = F.aggregate(F.filter(matches, lambda x: x["word"].isNotNull()), start, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.expr(NO_SPANS))
+    def place(all_matches: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_matches))).cast("int")
+        runs = F.transform(F.sequence(F.lit(1), F.size(all_matches), size), lambda i: F.slice(all_matches, i, size))
+        return _bind(runs, place_runs)
+
+    def place_runs(runs: Column) -> Column:
+        lengths = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + length(x)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        empty = F.expr(NO_SPANS)
+        placed = F.zip_with(runs, F.slice(starts, 1, F.size(runs)), lambda run, at: F.aggregate(run, F.struct(at.alias("at"), empty.alias("found")), add, lambda done: done["found"]))
+        return F.flatten(placed)
+
+    return F.when(text.rlike(pattern), _bind(matches, place)).otherwise(F.expr(NO_SPANS))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _read(x: Column) -> Column:

@@ -26,3 +26,10 @@ def test_lines_between_the_same_neighbours_count_on_every_site(spark):
     cleaned = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
     want = {i: f"own text {i}\n\n\n" for i in range(5)} | {10 + i: f"start {i}\nend {i}" for i in range(5)} | {r[0]: r[2] for r in rows[-12:]}
     assert {r.doc_id: r.text for r in cleaned.collect()} == want
+
+
+def test_clashing_column_names_stay(spark):
+    rows = [(f"site{i}", f"own {i}\nNotice", i, "a", "b") for i in range(5)]
+    docs = spark.createDataFrame(rows, "source string, text string, text_key int, found_key string, found_lines string")
+    cleaned = remove_shared_lines(docs).orderBy("text_key").collect()
+    assert [tuple(r) for r in cleaned] == [(f"site{i}", f"own {i}", i, "a", "b", 1) for i in range(5)]

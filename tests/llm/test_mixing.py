@@ -44,3 +44,8 @@ def test_documents_are_repeated_as_often_as_taken(spark):
     assert taken.columns == docs.columns
     # y weighs 2 of 3 but stops at three times its ten documents
     assert {r.source: r["count"] for r in taken.where("text IS NOT NULL").groupBy("source").count().collect()} == {"x": 70, "y": 30}
+
+
+def test_clashing_column_names_stay(spark):
+    docs = spark.createDataFrame([("x", 3, "kept", 1)], "source string, size long, mix_source string, target int")
+    assert mix(docs, "size").select("mix_source", "target", "copies").first() == ("kept", 1, 1)

@@ -26,3 +26,9 @@ def test_best_scores_match_all_products(spark):
         want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert got == want
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_empty_vectors_score_zero_with_each_other(spark):
+    table = spark.createDataFrame([(50, []), (2, []), (7, []), (100, [1.0]), (3, [2.0])], "id long, vector array<double>")
+    found = nearest(table, table.where("id % 50 = 0"), 5).collect()
+    assert sorted((r.query_id, r["rank"], r.id, r.score) for r in found) == [(50, 1, 2, 0), (50, 2, 7, 0), (100, 1, 3, 256 * 512)]

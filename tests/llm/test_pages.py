@@ -47,3 +47,8 @@ def test_names_around_an_article_do_not_hide_it():
     comments = "<div id=comments><article class=comment-body>First!</article></div>"
     assert [b.text for b in read_page(f"<main>{article}{comments}</main>")[1]] == ["Text", "More"]
     assert read_page(f"<aside>{article}</aside>")[1] == []
+
+
+def test_formulas_are_part_of_their_line():
+    page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be prime</p></article>"
+    assert [b.text for b in read_page(page)[1]] == ["Let x=2 be prime"]
