@@ -39,19 +39,22 @@ def shared_lines(docs: DataFrame, site_column: str = "source", text_column: str
         .select(F.col(site_column).alias("site"), F.xxhash64(hashes).alias("copy"), F.explode(F.array_distinct(F.transform(worded, _hash))).alias("line"))
         .distinct()
     )
-    places = stage_table(docs.sparkSession, places, "line_places")
+    spark = docs.sparkSession
+    places = stage_table(spark, places, "line_places")
     often = places.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line")
+    # Written before they are aggregated: a join that ends a stage may split a very common line over tasks,
+    # and the aggregation of a table starts where its rows are.
+    chosen = lambda lines: stage_table(spark, places.join(lines, "line"), "chosen_places").groupBy("line")
     estimate = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(REGISTERS)))
     sketched = stage_table(
-        docs.sparkSession,
-        places.join(often, "line")
-        .groupBy("line")
+        spark,
+        chosen(often)
         .agg(estimate("site").alias("n_sites"), estimate("copy").alias("n_texts"))
         .where(F.least("n_sites", "n_texts") >= sites * (1 - BAND)),
         "line_sites",
     )
     near = F.least("n_sites", "n_texts") <= sites * (1 + BAND)
-    exact = places.join(sketched.where(near).select("line"), "line").groupBy("line").agg(F.count_distinct("site").alias("n_sites"), F.count_distinct("copy").alias("n_texts"))
+    exact = chosen(sketched.where(near).select("line")).agg(F.count_distinct("site").alias("n_sites"), F.count_distinct("copy").alias("n_texts"))
     return sketched.where(~near).select("line", "n_sites").union(exact.where(F.least("n_sites", "n_texts") >= sites).select("line", "n_sites"))
 
 
