@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codec import encode_event
+from ..functions.codec import encode_event, encode_file
 from ..functions.rules import BUILTIN_RULES, classify
 from .windows import DEFAULT_WIDTH, with_window
 
@@ -37,24 +37,6 @@ def ordered_files(records: DataFrame, width: str = DEFAULT_WIDTH) -> DataFrame:
     )
 
 
-def to_events(
-    groups: DataFrame, rules: Sequence[tuple[str, str]] = BUILTIN_RULES
-) -> DataFrame:
-    """Classify, count and encode grouped files into event rows.
-
-    Columns: ``name, window_start, window_end, event_type, file_count, payload``.
-    Classification runs once per event, after the aggregation.
-    """
-    return with_event(groups, rules).select(
-        "name",
-        "window_start",
-        "window_end",
-        F.col("event.eventType").alias("event_type"),
-        F.col("event.filelist.size").alias("file_count"),
-        encode_event(F.col("event")).alias("payload"),
-    )
-
-
 def with_event(groups: DataFrame, rules: Sequence[tuple[str, str]] = BUILTIN_RULES) -> DataFrame:
     """Add ``event``: name, type and file list of each group, as a struct."""
     return groups.withColumn(
@@ -72,8 +54,23 @@ def file_events(
     width: str = DEFAULT_WIDTH,
     rules: Sequence[tuple[str, str]] = BUILTIN_RULES,
 ) -> DataFrame:
-    """One event per key and window over the given valid records."""
-    return to_events(ordered_files(records, width), rules)
+    """One event per key and window over the given valid records.
+
+    Columns: ``name, window_start, window_end, event_type, file_count, payload``.
+    Files are encoded where they are read, so the task that owns a window only
+    sorts them and joins their texts, however many there are.
+    """
+    items = F.array_sort(F.collect_list(F.struct("partition", "offset", "topic", encode_file(F.col("file")).alias("json"))))
+    event = F.struct("name", F.col("event_type").alias("eventType"), F.struct(F.col("file_count").alias("size"), F.array().alias("file")).alias("filelist"))
+    frame, end = encode_event(event), "]}}"
+    return (
+        with_window(records, width)
+        .groupBy(F.col("key_text").alias("name"), "window_start", "window_end")
+        .agg(items.alias("_items"))
+        .select("name", "window_start", "window_end", classify(F.col("name"), rules).alias("event_type"), F.size("_items").alias("file_count"), "_items")
+        .withColumn("payload", F.concat(F.left(frame, F.length(frame) - len(end)), F.array_join("_items.json", ","), F.lit(end)))
+        .drop("_items")
+    )
 
 
 def file_counts(records: DataFrame, width: str = DEFAULT_WIDTH) -> DataFrame:

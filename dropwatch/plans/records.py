@@ -246,15 +246,20 @@ def open_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def closed_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered file lists of final events: late records dropped, only windows closed by the largest record time."""
+def _closed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of final events: late ones dropped, only windows closed by the largest record time."""
     kept, valid = _kept_groups(spark, folder, EVENT_COLUMNS)
-    return aggregate.ordered_files(kept.where(closed_condition(as_of(valid), DEFAULT_GRACE)).select(*EVENT_COLUMNS), DEFAULT_WIDTH)
+    return kept.where(closed_condition(as_of(valid), DEFAULT_GRACE)).select(*EVENT_COLUMNS)
+
+
+def closed_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered file lists of final events."""
+    return aggregate.ordered_files(_closed_records(spark, folder), DEFAULT_WIDTH)
 
 
 def closed_file_events(spark: SparkSession, folder: str) -> DataFrame:
     """Final events of the batch job."""
-    return aggregate.to_events(closed_groups(spark, folder))
+    return aggregate.file_events(_closed_records(spark, folder), DEFAULT_WIDTH)
 
 
 def compare_window_settings(spark: SparkSession, folder: str, minutes: tuple[int, ...] = (1, 2, 5, 15, 60)) -> DataFrame:

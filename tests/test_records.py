@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from dropwatch.operators.aggregate import file_events
+from dropwatch.functions.codec import encode_event
+from dropwatch.operators.aggregate import file_events, with_event
 from dropwatch.operators.validate import valid_records
 from dropwatch.operators.windows import as_of, closed_condition, with_late_flag
 from dropwatch.plans import records
@@ -232,3 +233,10 @@ def test_audit_counts_are_readable_as_metrics(spark, data_root):
     metrics = Observation()
     row = records.audit_counts(spark, f"{data_root}/odd", metrics).first()
     assert metrics.get == row.asDict()
+
+
+def test_payloads_are_the_encoded_events(spark, case):
+    folder, _ = case
+    whole = with_event(records.closed_groups(spark, folder)).select("name", "window_start", encode_event(F.col("event")).alias("payload"))
+    got = records.closed_file_events(spark, folder).select(whole.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
