@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from ..workspace import stage_table
 from .components import connected_components
-from .count_tree import CountTree, fold, may_link, overlap_bounds
+from .count_tree import LEAF, CountTree, fold, may_link, overlap_bounds
 from .joining import joining_links
+from .set_parts import part_names
 from .tables import new_name, read_documents, steps
 from .words import mix, shingles
 
@@ -94,8 +95,10 @@ def count_vector(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batches]:
+    """Sets with what they meet at: their rarest shingles by ``frequent``, or without it the names of their parts."""
+
     def run(batches: Batches) -> Batches:
-        common = frequent.value
+        common = np.zeros(0, np.uint64) if frequent is None else frequent.value
         order = np.argsort(common)
         common = common[order]
         for batch in steps(batches):
@@ -108,16 +111,20 @@ def _signatures(size: int, percent: int, frequent) -> Callable[[Batches], Batche
             tokens = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
             names = mix(values ^ np.uint64(0x5851F42D4C957F2D))
             first, classes, counts, prefixes = 0, [], [], []
-            for s in sets:
+            parts = part_names(sets, percent) if frequent is None else None
+            for i, s in enumerate(sets):
                 last = first + len(s)
-                keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                by_rank = np.argsort(rank[first:last], kind="stable")[:keep]
                 classes.append(int(names[first:last].sum().view(np.int64)) if len(s) else 0)
                 counts.append(count_vector(s))
-                prefixes.append(tokens[first:last][by_rank])
+                if parts is None:
+                    keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
+                    by_rank = np.argsort(rank[first:last], kind="stable")[:keep]
+                    prefixes.append(tokens[first:last][by_rank])
+                else:
+                    prefixes.append(parts[i])
                 first = last
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int32)
+            flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int32 if parts is None else np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
@@ -169,6 +176,8 @@ def _verified(percent: int) -> Callable[[Batches], Batches]:
 
 def _first_meeting(token: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether no shingle below ``token`` is in both rows of ``a`` and ``b``, the smallest open shingles of two classes each."""
+    if len(a) <= 64:
+        return ~((a[:, :, None] == b[:, None, :]) & (a[:, :, None] < token)).any(axis=(1, 2))
     found = np.zeros(len(a), bool)
     for column in range(a.shape[1]):
         value = a[:, column, None]
@@ -204,21 +213,29 @@ def _with_likely_partner(percent: int) -> Callable[[Batches], Batches]:
 
     def found(block: pa.Table) -> np.ndarray:
         component = block["component"].to_numpy()
+        likely = np.zeros(len(block), bool)
+        if (component == component[0]).all():
+            return likely
         vectors, sizes = block["counts"].to_pylist(), block["n_shingles"].to_numpy()
-        counts = np.concatenate([fold(np.frombuffer(v, np.uint8)[None], GROUPS) for v in vectors])
         earliest = pa.compute.list_flatten(block["earliest"]).to_numpy().reshape(-1, EARLIEST)
         token = block["token"][0].as_py()
         side = block["side"].to_numpy()
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1)
-        tree = CountTree(counts[left], sizes[left])
-        likely = np.zeros(len(block), bool)
-        for i, j in tree.join(CountTree(counts[right], sizes[right]), percent) if len(right) else tree.join(tree, percent):
+        if len(block) <= LEAF and not len(right):
+            pairs = [np.triu_indices(len(block), 1)]
+        else:
+            counts = np.concatenate([fold(np.frombuffer(v, np.uint8)[None], GROUPS) for v in vectors])
+            tree = CountTree(counts[left], sizes[left])
+            pairs = tree.join(CountTree(counts[right], sizes[right]), percent) if len(right) else tree.join(tree, percent)
+        for i, j in pairs:
             i, j = left[i], (right if len(right) else left)[j]
             new = component[i] != component[j]
             i, j = i[new], j[new]
             new = _first_meeting(token, earliest[i], earliest[j])
             i, j = i[new], j[new]
+            if not len(i):
+                continue
             near = may_link(overlap_bounds([vectors[x] for x in i], [vectors[x] for x in j]), sizes[i], sizes[j], percent)
             likely[i[near]] = likely[j[near]] = True
         return likely
@@ -261,7 +278,9 @@ def _exact_links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: in
     return likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verified(percent), "a long, b long")
 
 
-def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+def similar_texts(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80, known: DataFrame | None = None
+) -> DataFrame:
     """Group documents that are linked by similar shingle sets, directly or through others.
 
     Two documents are linked when the Jaccard similarity of their sets of
@@ -272,30 +291,51 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sequence as its one shingle.  Null, empty and blank texts have no shingle
     and a null ``component``: they belong to no group.  Rows with equal ids are
     separate documents.
+
+    ``known`` has links found before, as two columns of classes (the hashes that
+    name sets).  Only what they leave unconnected is compared, and sets meet at equal
+    parts instead of rare shingles, which few sets do that are not similar.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
+    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size)) if known is None else None
+    token_type, last_token = ("int", (1 << 31) - 1) if known is None else ("long", (1 << 63) - 1)
     id_type = docs.schema["id"].dataType.simpleString()
     signed = stage_table(
         spark,
         docs.mapInArrow(
             _signatures(size, percent, frequent),
-            f"id {id_type}, text_key long, n_shingles long, class long, counts binary, prefix array<int>",
+            f"id {id_type}, text_key long, n_shingles long, class long, counts binary, prefix array<{token_type}>",
         ),
         "signatures",
     )
     classes = stage_table(spark, signed.where("n_shingles > 0").drop("id").dropDuplicates(["class"]), "classes")
 
     at_token = Window.partitionBy("token")
-    met = stage_table(
-        spark,
-        classes.select("class", F.explode("prefix").alias("token"))
-        .select("class", "token", F.min("class").over(at_token).alias("first"), F.count("*").over(at_token).alias("met"))
-        .where("class != first"),
-        "met",
-    )
-    links = stage_table(spark, _exact_links(docs, classes, met.select(F.col("first").alias("a"), F.col("class").alias("b")).distinct(), size, percent), "links")
+    if known is None:
+        met = (
+            classes.select("class", F.explode("prefix").alias("token"))
+            .select("class", "token", F.min("class").over(at_token).alias("first"), F.count("*").over(at_token).alias("met"))
+            .where("class != first")
+        )
+    else:
+        known = connected_components(spark, known)
+        met = (
+            classes.join(known.withColumnRenamed("node", "class"), "class", "left")
+            .select("class", F.coalesce("component", "class").alias("group"), F.explode("prefix").alias("token"))
+            .select(
+                "class", "group", "token",
+                F.min(F.struct("class", "group")).over(at_token).alias("least"), F.count("*").over(at_token).alias("met"),
+                (F.min("group").over(at_token) != F.max("group").over(at_token)).alias("many"),
+            )
+            .where("many AND class != least.class")
+            .select("class", "token", F.col("least.class").alias("first"), "met", (F.col("group") != F.col("least.group")).alias("apart"))
+        )
+    met = stage_table(spark, met, "met")
+    pairs = (met if known is None else met.where("apart")).select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
+    links = stage_table(spark, _exact_links(docs, classes, pairs, size, percent), "links")
+    if known is not None:
+        links = links.union(known)
     joined = connected_components(spark, links)
 
     # Blocks of three classes and more, as far as they are not connected yet; the first class has met all others.
@@ -309,7 +349,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .select("token", "class", "component", "met"),
         "open",
     )
-    none = F.array_repeat(F.lit((1 << 31) - 1), EARLIEST)
+    none = F.array_repeat(F.lit(last_token).cast(token_type), EARLIEST)
     earliest = open_rows.groupBy("class").agg(F.slice(F.concat(F.array_sort(F.collect_set("token")), none), 1, EARLIEST).alias("earliest"))
     open_blocks = (
         open_rows
@@ -324,7 +364,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     in_blocks = lambda rows: rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
     likely = in_blocks(open_blocks.join(classes.select("class", "n_shingles", "counts").join(earliest, "class"), "class"))
-    likely = stage_table(spark, likely.mapInArrow(_with_likely_partner(percent), "token int, part_a int, part_b int, class long, component long"), "likely")
+    likely = stage_table(spark, likely.mapInArrow(_with_likely_partner(percent), f"token {token_type}, part_a int, part_b int, class long, component long"), "likely")
     sets = _whole_sets(docs, classes, likely.select("class"), size)
     more = stage_table(spark, in_blocks(likely.join(sets, "class")).mapInArrow(_joined(percent), "a long, b long").distinct(), "links")
     if not more.isEmpty():

@@ -9,6 +9,7 @@ import pytest
 from dropwatch.llm import chosen_paths
 from dropwatch.llm.chosen_paths import near_copies, near_copy_groups
 from dropwatch.llm.joining import joining_links
+from dropwatch.llm.set_parts import part_names
 
 
 def shingle_set(text):
@@ -62,6 +63,19 @@ def test_large_nodes_are_branched_and_then_dealt_into_tied_parts(spark, texts, m
     assert _rows(spark, texts) == least_linked(texts)
 
 
+def test_pairs_dealt_into_different_parts_of_a_node_are_linked(spark, monkeypatch):
+    """All texts resemble each other, but each is similar enough to one other only."""
+    monkeypatch.setattr(chosen_paths, "SMALL", 1)
+    monkeypatch.setattr(chosen_paths, "PART", 2)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(900)]
+    base, texts = rng.choices(words, k=100), []
+    for _ in range(100):
+        one = edited(rng, base, words, 15).split()
+        texts += [" ".join(one), edited(rng, one, words, 4)]
+    assert _rows(spark, texts) == least_linked(texts)
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     rows = [(None, "some words here", 1), (3, "some words here", 2), (3, "other text", 3), (2, None, 4), (None, None, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class int")
@@ -70,6 +84,21 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_similar_sets_share_the_name_of_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 200, 1111]:
+        one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        for _ in range(8):
+            lost = rng.integers(0, size * (100 - percent) // 100 + 1)
+            kept = rng.permutation(one)[lost:]
+            most = max(0, 100 * len(kept) // percent - size)
+            other = np.unique(np.append(kept, rng.integers(0, 1 << 63, rng.integers(0, most + 1)).astype(np.uint64)))
+            assert 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other))
+            a, b = part_names([one, np.zeros(0, np.uint64), other], percent)[::2]
+            assert len(np.intersect1d(a, b))
+
+
 def test_joining_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 62, 60)
