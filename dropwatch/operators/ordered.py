@@ -34,6 +34,7 @@ def running_max(
     out: str,
     inclusive: bool = False,
     frame: str = "range",
+    parts: int | None = None,
 ) -> DataFrame:
     """Add ``out``: max of ``value`` over earlier rows of the same ``by`` group.
 
@@ -42,6 +43,9 @@ def running_max(
     rows with an equal order value count as the same instant: they are all
     excluded (``inclusive=False``) or all included (``inclusive=True``).  With
     ``frame="rows"`` the order must be unique within a group.
+
+    ``parts`` fixes over how many tasks the buckets are spread.  By default
+    Spark merges small tasks, so that each sorts more rows in a larger input.
     """
     by = list(by)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -60,8 +64,9 @@ def running_max(
         .withColumn("_rm_before", F.max("_rm_bucket_max").over(earlier))
         .select(*by, "_rm_bucket", "_rm_before")
     )
+    spread = with_bucket.repartition(parts, *by, "_rm_bucket") if parts else with_bucket
     return (
-        with_bucket.withColumn("_rm_within", F.max("_rm_value").over(spec))
+        spread.withColumn("_rm_within", F.max("_rm_value").over(spec))
         .join(summary, [*by, "_rm_bucket"], "left")
         .withColumn(out, F.greatest("_rm_within", "_rm_before"))
         .drop("_rm_bucket", "_rm_value", "_rm_within", "_rm_before")

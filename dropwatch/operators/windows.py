@@ -26,8 +26,9 @@ from .ordered import running_max
 
 DEFAULT_WIDTH = "1 minute"
 DEFAULT_GRACE = "1 minute"
-# Offsets per ordered bucket of a log partition: the most rows one task sorts.
-DEFAULT_BUCKET_OFFSETS = 1 << 20
+# Offsets per ordered bucket of a log partition.  A bucket stays whole, so small
+# ones spread evenly over tasks; each costs one row of the summary.
+DEFAULT_BUCKET_OFFSETS = 1 << 16
 
 
 def with_window(df: DataFrame, width: str = DEFAULT_WIDTH, ts: str = "timestamp") -> DataFrame:
@@ -52,6 +53,7 @@ def with_stream_time(
         value="timestamp",
         bucket=F.floor(F.col("offset") / F.lit(bucket_offsets)),
         out="stream_time",
+        parts=int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
 
 

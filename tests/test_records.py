@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from dropwatch.functions.codec import encode_event
 from dropwatch.operators.aggregate import file_events, with_event
-from dropwatch.operators.validate import valid_records
+from dropwatch.operators.validate import distinct_positions, valid_records
 from dropwatch.operators.windows import as_of, closed_condition, with_late_flag
 from dropwatch.plans import records
+from dropwatch.schemas import LOG_SCHEMA
 from dropwatch.sources.tables import read_record_log
 
 from . import brute
@@ -240,3 +241,19 @@ def test_payloads_are_the_encoded_events(spark, case):
     whole = with_event(records.closed_groups(spark, folder)).select("name", "window_start", encode_event(F.col("event")).alias("payload"))
     got = records.closed_file_events(spark, folder).select(whole.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark, capsys):
+    log = spark.createDataFrame([(b"k", b"v", "t", 0, 1, None)] * 2 + [(b"k", b"w", "t", 0, 2, None)], LOG_SCHEMA)
+    found = distinct_positions(log)
+    assert sorted((r["offset"], bytes(r["value"])) for r in found.collect()) == [(1, b"v"), (2, b"w")]
+    found.explain()
+    after_shuffle, exchange, before_shuffle = capsys.readouterr().out.rpartition("Exchange")
+    assert exchange and "Aggregate" in after_shuffle
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_a_log_partition_spreads_over_tasks(spark):
+    ticks = spark.range(0, 400_000, 1, 4).selectExpr("0 AS partition", "id AS offset", "timestamp_ntz'2026-02-02' + make_interval(0, 0, 0, 0, 0, 0, id) AS timestamp")
+    largest = with_late_flag(ticks).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 400_000
