@@ -12,13 +12,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators import delivery as delivery_ops
 from ..operators.validate import flat_file_columns
 from ..sources.listing import arrival_records, arrivals
 from ..schemas import LOG_SCHEMA
-from ..sources.logs import LOG_COLUMNS, to_log_rows, write_log
+from ..sources.logs import to_log_rows, write_log
 from ..sources.tables import read_dir_entries, read_record_log, table_path
 from ..streaming import counts
 from ..streaming import delivery as delivery_stream
@@ -76,11 +75,9 @@ def _delivered_in_slices(spark: SparkSession, log: DataFrame, root: str, source:
     # The power moves the cuts of each partition: some deliver most of their records early, others late.
     index = F.floor(F.pow(share, 1 + F.col("partition") % 3) * slices)
     index = F.when(F.col("partition") % 2 == 1, F.greatest(index, F.lit(1))).otherwise(index).cast("int")
-    log.join(ends, "partition").withColumn("slice", index).select(*LOG_COLUMNS, "slice").write.partitionBy("slice").parquet(f"{root}/sliced")
-    with_slice = StructType([*log.schema, StructField("slice", IntegerType())])
+    in_slices = log.join(F.broadcast(ends), "partition")
     for i in range(slices):
-        rows = spark.read.schema(with_slice).parquet(f"{root}/sliced").where(F.col("slice") == i).select(*LOG_COLUMNS)
-        rows.write.parquet(f"{root}/arriving/{i}")
+        write_log(in_slices.where(index == i), f"{root}/arriving/{i}")
         move_folder(spark, f"{root}/arriving/{i}", f"{source}/{i}")
         yield i
 

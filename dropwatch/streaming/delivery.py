@@ -19,7 +19,7 @@ from ..functions.codec import encode_event, with_decoded_event
 from ..functions.text import key_text
 from ..operators import delivery as dl
 from ..workspace import path_exists, staged
-from .ingest import first_reads
+from .ingest import first_reads, start_on_arrivals
 
 #: How long a posted event is remembered, to leave out copies of it that arrive later.
 REMEMBER = "7 days"
@@ -69,7 +69,7 @@ def start_delivery(
 
     writer = first_reads(event_log_stream, remember).writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_on_arrivals(writer, spark)
 
 
 def stored_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:

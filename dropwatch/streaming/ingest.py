@@ -11,8 +11,9 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.codec import FILE_DDL
 from ..functions.timing import add_duration, diff_millis, from_epoch_micros
@@ -52,6 +53,21 @@ def first_reads(log: DataFrame, remember: str) -> DataFrame:
     )
 
 
+def start_on_arrivals(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query over :func:`first_reads` that runs a micro-batch only when rows have arrived.
+
+    By default Spark follows each with an empty one, which goes through all
+    remembered positions just to forget old ones; the next rows do that too.
+    """
+    name = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # the query keeps the settings it is started with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def validated_batch(batch: DataFrame, number: int, quarantine: bool = True) -> DataFrame:
     """Every record of a batch with its class; rejected ones keep their raw bytes.
 

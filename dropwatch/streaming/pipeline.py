@@ -37,7 +37,7 @@ from ..operators.windows import DEFAULT_GRACE, DEFAULT_WIDTH
 from ..schemas import LOG_SCHEMA
 from ..workspace import file_names, move_folder, new_work_folder, path_exists, read_text, remove_folder, write_text
 from .aggregate import EVENTS_DDL, closed_events
-from .ingest import LATE_COLUMNS, LATE_DDL, TIMED_DDL, VALIDATED_DDL, first_reads, timed_records, validated_batch
+from .ingest import LATE_COLUMNS, LATE_DDL, TIMED_DDL, VALIDATED_DDL, first_reads, start_on_arrivals, timed_records, validated_batch
 
 PROGRESS_DDL = "batch bigint, closed_until bigint, records bigint, quarantined bigint, late bigint, events bigint"
 #: How long a log position is remembered, to drop copies of it that arrive later.
@@ -233,7 +233,7 @@ def start_pipeline(
 
     log = first_reads(log, remember)
     writer = (_with_ticks(log) if idle else log).writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_on_arrivals(_trigger(writer, available_now, interval), spark)
 
 
 def _publish(spark, paths: PipelinePaths, state: State, until: int | None, width: str, grace: str, run: int, name: str, own_folders: set[str]) -> None:

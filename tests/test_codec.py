@@ -150,3 +150,19 @@ def test_last_of_repeated_file_lists_counts(spark):
     found = df.select("d.event.filelist").first()["filelist"]
     assert found["size"] == 2
     assert [f["filename"] for f in found["file"]] == ["y", "z"]
+
+
+def test_compact_values_need_no_checks(spark):
+    """What the encoders write is decided by a plain parse; every other value goes to the strict checks."""
+    file = '{"directory":"/d","filename":"{\\"a\\":1}","lastModifiedTime":null,"creationTime":"é","size":7}'
+    others = [file.replace("7", "7.0"), file.replace("7", '"7"'), file.replace(",", ", "), file + "x", file.replace('"/d"', "{}"), file.replace("é", "\\u00e9")]
+    event = f'{{"name":"n","eventType":"none","filelist":{{"size":1,"file":[{file},null]}}}}'
+    for value, ddl, decode, checked in (
+        (file, codec.FILE_DDL, codec.with_decoded_file, codec._with_checked_file),
+        (event, codec.EVENT_DDL, codec.with_decoded_event, codec._with_checked_event),
+    ):
+        values = [value, *(value.replace(file, o) for o in others), "null", ""]
+        df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "i int, value binary")
+        rest = codec._with_plain_parse(df, "value", ddl, "read", "rest").where("rest IS NULL")
+        assert [r["i"] for r in rest.collect()] == [0]
+        assert decode(df, "value", "d").orderBy("i").collect() == checked(df, "value", "d").orderBy("i").collect()

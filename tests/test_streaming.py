@@ -340,3 +340,9 @@ def test_service_job_gives_the_batch_events_of_five_minutes(spark, data_root):
     got = streams.stream_and_deliver_events(spark, folder)
     assert got.where("ok").count() == got.select("partition", "offset").distinct().count() == batch.count()
     assert rows_of_df(got.select(batch.columns)) == rows_of_df(batch)
+
+
+def test_no_micro_batch_without_new_records(spark, tmp_path):
+    paths, source = pl.PipelinePaths(str(tmp_path / "p")), str(tmp_path / "in")
+    _feed(spark, paths, source, [RECORDS[:5], RECORDS[5:]])
+    assert sorted(n for n in os.listdir(paths.state) if n.isdigit()) == ["0", "1"]
